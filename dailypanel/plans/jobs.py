@@ -8,10 +8,27 @@ columns and pushes filters into the scans; jobs that store data say so.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, growth, peaks, quality, ranking, risk, rollups
+from ..config import RAW_ZONE
+from ..operators import (
+    cleaning,
+    clustering,
+    consistency,
+    growth,
+    peaks,
+    quality,
+    ranking,
+    risk,
+    rollups,
+    series,
+    validation,
+)
+from ..sources import storage
 from ..sources.feed import Sources, ingest_by_prefix, load_sources
+from . import pipeline
 
 
 def _raw(src: Sources) -> DataFrame:
@@ -254,3 +271,124 @@ def peak_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_month_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.active_month_stats(_monthly(load_sources(spark, data_dir)))
+
+
+# Jobs that store data. They write under the storage root derived from the
+# session's shared checkpoint folder and the input folder.
+
+def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the in-scope feed rows as the raw CSV zone (replacing it) and
+    return the zone as read back with the declared schema."""
+    root = storage.storage_root(spark, data_dir)
+    pipeline.ingest_raw(load_sources(spark, data_dir), root)
+    return storage.read_raw_zone(spark, os.path.join(root, RAW_ZONE))
+
+
+def export_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw zone and the nine tables, export them as CSV and return
+    the export manifest."""
+    root = storage.storage_root(spark, data_dir)
+    src = load_sources(spark, data_dir)
+    pipeline.ingest_raw(src, root)
+    pipeline.store_tables(spark, src, root)
+    return storage.export_all(spark, root)
+
+
+def audit_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the refresh and return the read-back audit of its 19 datasets."""
+    root = storage.storage_root(spark, data_dir)
+    return pipeline.refresh(spark, data_dir, root).audit
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every stage and return the row counts of the nine stored tables."""
+    root = storage.storage_root(spark, data_dir)
+    return pipeline.table_counts(spark, pipeline.refresh(spark, data_dir, root))
+
+
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.stage_counts(load_sources(spark, data_dir))
+
+
+# Feed validation and skew diagnostics over the whole feed.
+
+def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return validation.reason_counts(src.feed, src.countries, src.locations)
+
+
+def orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return validation.orphan_locations(src.feed, src.countries, src.locations)
+
+
+def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.hot_keys(load_sources(spark, data_dir).feed)
+
+
+def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return validation.approx_distinct_locations(src.feed, src.countries)
+
+
+# Sub-national rollups and consistency checks.
+
+def province_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return consistency.province_monthly_rollup(src.feed, src.countries)
+
+
+def district_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return consistency.district_monthly_rollup(src.feed, src.countries)
+
+
+def location_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return consistency.location_reconciliation(
+        _monthly(src), consistency.province_monthly_rollup(src.feed, src.countries)
+    )
+
+
+def rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return consistency.rollup_consistency(_monthly(src), _quarterly(src), _yearly(src))
+
+
+def cumulative_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return consistency.cumulative_consistency(_clean(load_sources(spark, data_dir)))
+
+
+# Daily-series analytics.
+
+def rolling_week_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.rolling_week_cases(_clean(load_sources(spark, data_dir)))
+
+
+def approx_case_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.approx_case_quantiles(_clean(load_sources(spark, data_dir)))
+
+
+def monotone_cumulative_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.monotone_cumulative_repair(_clean(load_sources(spark, data_dir)))
+
+
+def anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.anomaly_days(_clean(load_sources(spark, data_dir)))
+
+
+def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.epidemic_waves(_clean(load_sources(spark, data_dir)))
+
+
+def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.reproduction_number(_clean(load_sources(spark, data_dir)))
+
+
+def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.case_forecast(_clean(load_sources(spark, data_dir)))
+
+
+def country_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    storage.ensure_checkpoint_dir(spark)
+    return clustering.country_curve_clusters(_monthly(load_sources(spark, data_dir)))

@@ -134,3 +134,10 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def append_raw_batch(batch: DataFrame, countries: DataFrame, zone: str, batch_id: str) -> int:
+    """Filter one delivered feed batch as the raw zone is filtered and store
+    it in ``zone`` under its batch id; returns rows written. A retried
+    batch replaces its own folder, so it is stored once."""
+    return storage.append_csv(ingest_by_prefix(batch, countries), zone, batch_id)

@@ -1,8 +1,8 @@
 """Scans of the feed and its two dimensions, and the in-scope filter.
 
 The feed is read with its declared schema (no inference pass); the country
-dimension is a fixed 25-row table, the only side this library broadcasts
-by name.
+dimension is the only side this library broadcasts by name, and only after
+its row count has been checked against a fixed bound.
 """
 
 from __future__ import annotations
@@ -56,10 +56,27 @@ def load_sources(spark: SparkSession, data_dir: str) -> Sources:
     )
 
 
+# Most rows the in-scope country list may hold and still be broadcast; a
+# two-column row of this size is well under a megabyte all told.
+BROADCAST_MAX_ROWS = 10000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of ``df``. A larger side
+    is returned unmarked, so the join is planned from statistics (a
+    shuffled sort-merge join unless adaptive execution measures it small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def region_codes(countries: DataFrame) -> DataFrame:
-    """``country_code, country_name`` of the in-scope countries, marked for
-    broadcast: the dimension has one row per country code, a fixed bound."""
-    return F.broadcast(
+    """``country_code, country_name`` of the in-scope countries, broadcast
+    when the list is within the checked bound."""
+    return bounded_broadcast(
         countries.where(F.col("in_region")).select("country_code", "country_name")
     )
 

@@ -5,8 +5,19 @@ from __future__ import annotations
 
 import pytest
 
-from dailypanel.operators import cleaning, growth, peaks, quality, ranking, risk, rollups
+from dailypanel.operators import (
+    cleaning,
+    consistency,
+    growth,
+    peaks,
+    quality,
+    ranking,
+    risk,
+    rollups,
+    validation,
+)
 from dailypanel.plans import jobs
+from dailypanel.sources import feed
 
 from .compare import compare_frames
 from .conftest import duck_for
@@ -62,6 +73,14 @@ PAIRS = {
     "alert_months": (jobs.alert_months, peaks.ALERT_MONTHS_SQL),
     "peak_comparison": (jobs.peak_comparison, peaks.PEAK_COMPARISON_SQL),
     "active_month_stats": (jobs.active_month_stats, peaks.ACTIVE_MONTH_STATS_SQL),
+    "raw_ingest": (jobs.raw_ingest, feed.RAW_ZONE_SQL),
+    "feed_validation": (jobs.feed_validation, validation.FEED_VALIDATION_SQL),
+    "orphan_locations": (jobs.orphan_locations, validation.ORPHAN_LOCATIONS_SQL),
+    "hot_keys": (jobs.hot_keys, validation.HOT_KEYS_SQL),
+    "province_monthly_rollup": (jobs.province_monthly_rollup, consistency.PROVINCE_MONTHLY_ROLLUP_SQL),
+    "district_monthly_rollup": (jobs.district_monthly_rollup, consistency.DISTRICT_MONTHLY_ROLLUP_SQL),
+    "location_reconciliation": (jobs.location_reconciliation, consistency.LOCATION_RECONCILIATION_SQL),
+    "cumulative_consistency": (jobs.cumulative_consistency, consistency.CUMULATIVE_CONSISTENCY_SQL),
 }
 
 

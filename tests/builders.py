@@ -7,11 +7,14 @@ corrections, falling running totals, single days and a silent stretch.
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from dailypanel.config import COUNTRY_SCHEMA, FEED_SCHEMA
+
 CLEAN_SCHEMA = T.StructType(
     [
         T.StructField("location_key", T.StringType()),
@@ -92,3 +95,42 @@ def by_key(rows: list[tuple]) -> dict[str, list[tuple]]:
     for k in out:
         out[k].sort(key=lambda r: r[2])
     return out
+
+
+COUNTRY_ROWS = [("AA", "Alpha", True), ("BB", "Beta", True), ("ZZ", "Zeta", False)]
+
+
+def feed_rows(seed: int = 11, days: int = 75) -> list[tuple]:
+    """Made-up raw feed rows: two in-scope countries, an out-of-scope one,
+    province keys, re-sent days with revised or missing counts, NULL keys,
+    malformed and impossible dates."""
+    rnd = random.Random(seed)
+    rows = []
+    for key in ("AA", "BB", "ZZ", "AA_01", "BB_02_3"):
+        cum = 0
+        for n in range(days):
+            if rnd.random() < 0.08:
+                continue
+            new = rnd.randint(-5, 4000)
+            cum += new
+            d = (START + dt.timedelta(days=n)).isoformat()
+            measures = [new, rnd.randint(0, 40), None, rnd.randint(0, 9000), cum, cum // 50, None, None]
+            rows.append((d, key, *measures))
+            if rnd.random() < 0.15:
+                revised = list(measures)
+                revised[0] = None if rnd.random() < 0.3 else new + rnd.randint(-3, 3)
+                rows.append((d, key, *revised))
+    rows.append((None, "AA", 1, 1, 1, 1, 1, 1, 1, 1))
+    rows.append(("2021-01-10", None, 5, 0, 0, 0, 5, 0, 0, 0))
+    rows.append(("2021-02-30", "AA", 9, 0, 0, 0, 9, 0, 0, 0))
+    rows.append(("2021/01/12", "BB", 9, 0, 0, 0, 9, 0, 0, 0))
+    rows.append(("2021-01-12 ", "BB", 9, 0, 0, 0, 9, 0, 0, 0))
+    return rows
+
+
+def feed_frame(spark: SparkSession, rows: list[tuple] | None = None) -> DataFrame:
+    return spark.createDataFrame(rows if rows is not None else feed_rows(), FEED_SCHEMA)
+
+
+def country_frame(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(COUNTRY_ROWS, COUNTRY_SCHEMA)

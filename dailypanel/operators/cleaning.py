@@ -78,7 +78,8 @@ def scope_keys(feed: DataFrame, countries: DataFrame, level: str = "country") ->
 
     Country keys must equal a code exactly; province and district keys must
     begin with a code followed by ``_`` and have two or three parts. The
-    country list is broadcast after a size check, so this is a map-side join.
+    country list is broadcast when the planner measures it small, so this is
+    a map-side join.
     """
     codes = region_codes(countries)
     if level == "country":

@@ -75,6 +75,26 @@ def yearly_rollup(clean: DataFrame) -> DataFrame:
     return agg.select(*YEARLY_COLUMNS[:-1], rate_pct("deaths", "cases").alias("cfr_pct"))
 
 
+def weekly_rollup(clean: DataFrame) -> DataFrame:
+    """One row per location and week (weeks start on Monday, ``week_start``
+    is that Monday): three sums, the running case maximum, reported days,
+    the fatality rate and mean daily cases over the reported days. A week
+    spanning a year end is one row."""
+    week = F.date_trunc("week", F.col("date")).cast("date")
+    agg = clean.groupBy("location_key", "country_name", week.alias("week_start")).agg(
+        F.sum("new_confirmed").alias("cases"),
+        F.sum("new_deceased").alias("deaths"),
+        F.sum("new_recovered").alias("recovered"),
+        F.max("cumulative_confirmed").alias("cum_cases"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    return agg.select(
+        "location_key", "country_name", "week_start", "cases", "deaths", "recovered", "cum_cases", "days",
+        rate_pct("deaths", "cases").alias("cfr_pct"),
+        F.round(F.col("cases") / F.col("days"), 0).alias("avg_daily_cases"),
+    )
+
+
 def region_by_quarter(quarterly: DataFrame) -> DataFrame:
     """Cases and deaths summed over countries per year and quarter."""
     return (
@@ -203,6 +223,17 @@ YEARLY_CTE = f"""yearly AS (
   FROM clean GROUP BY location_key, country_name, year
 )"""
 
+WEEKLY_CTE = f"""weekly AS (
+  SELECT location_key, country_name, CAST(date_trunc('week', date) AS DATE) AS week_start,
+         CAST(sum(new_confirmed) AS BIGINT) AS cases, CAST(sum(new_deceased) AS BIGINT) AS deaths,
+         CAST(sum(new_recovered) AS BIGINT) AS recovered, max(cumulative_confirmed) AS cum_cases,
+         count(*) AS days,
+         {ratio_pct('sum(new_deceased)', 'sum(new_confirmed)')} AS cfr_pct,
+         {half_up('CAST(sum(new_confirmed) AS DOUBLE) / CAST(count(*) AS DOUBLE)', 0)} AS avg_daily_cases
+  FROM clean GROUP BY location_key, country_name, CAST(date_trunc('week', date) AS DATE)
+)"""
+
+WEEKLY_ROLLUP_SQL = with_ctes(CLEAN_CTES, WEEKLY_CTE, "SELECT * FROM weekly")
 MONTHLY_ROLLUP_SQL = with_ctes(CLEAN_CTES, MONTHLY_CTE, "SELECT * FROM monthly")
 QUARTERLY_ROLLUP_SQL = with_ctes(CLEAN_CTES, QUARTERLY_CTE, "SELECT * FROM quarterly")
 YEARLY_ROLLUP_SQL = with_ctes(CLEAN_CTES, YEARLY_CTE, "SELECT * FROM yearly")

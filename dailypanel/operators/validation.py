@@ -8,14 +8,17 @@ result with the location index, instead of joining every feed row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..config import DATE, KEY
+from ..config import DATE, FEED_SCHEMA, KEY
 from ..functions import country_prefix, valid_date
 from ..functions.sqltext import valid_day, with_ctes
 from ..sources.feed import region_codes
 
+CLASSIFIED_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("reason", T.StringType())])
+
 REASONS = ("missing_key", "out_of_scope", "missing_date", "bad_date", "unknown_location", "valid")
 
 
@@ -88,6 +91,27 @@ def classify_feed(feed: DataFrame, countries: DataFrame, locations: DataFrame) -
     return joined.withColumn("reason", reason).select(*feed.columns, "reason")
 
 
+def store_classified(classified: DataFrame, path: str) -> None:
+    """Replace ``path`` with the classified feed partitioned by ``reason``.
+
+    One pass over the feed writes both outputs: ``reason=valid`` holds the
+    valid rows unchanged, the rejection reasons form the quarantine. Each
+    task writes at most one file per reason it meets.
+    """
+    classified.write.mode("overwrite").partitionBy("reason").parquet(path)
+
+
+def read_classified(spark: SparkSession, path: str) -> DataFrame:
+    """The stored classified feed; readers filtering on ``reason`` read only
+    that reason's folder."""
+    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(path)
+
+
+def stored_reason_counts(classified: DataFrame) -> DataFrame:
+    """``reason, rows`` of a classified feed, by reason."""
+    return classified.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).orderBy("reason")
+
+
 def quarantine(classified: DataFrame) -> DataFrame:
     """Rejected rows (neither valid nor simply out of scope), with reason."""
     return classified.where(~F.col("reason").isin("valid", "out_of_scope"))
@@ -154,9 +178,8 @@ def approx_distinct_locations(feed: DataFrame, countries: DataFrame,
 
 _IN_SCOPE = "substr(location_key, 1, 2) IN (SELECT country_code FROM countries WHERE in_region)"
 
-FEED_VALIDATION_SQL = f"""
-SELECT reason, count(*) AS rows FROM (
-  SELECT CASE
+CLASSIFIED_CTE = f"""classified AS (
+  SELECT e.*, CASE
     WHEN e.location_key IS NULL THEN 'missing_key'
     WHEN substr(e.location_key, 1, 2) NOT IN (SELECT country_code FROM countries WHERE in_region)
       THEN 'out_of_scope'
@@ -164,7 +187,12 @@ SELECT reason, count(*) AS rows FROM (
     WHEN {valid_day('e.date')} IS NULL THEN 'bad_date'
     WHEN e.location_key NOT IN (SELECT location_key FROM locations) THEN 'unknown_location'
     ELSE 'valid' END AS reason
-  FROM epidemiology AS e) GROUP BY reason"""
+  FROM epidemiology AS e)"""
+
+FEED_VALIDATION_SQL = with_ctes(CLASSIFIED_CTE, "SELECT reason, count(*) AS rows FROM classified GROUP BY reason")
+
+QUARANTINED_ROWS_SQL = with_ctes(
+    CLASSIFIED_CTE, "SELECT * FROM classified WHERE reason NOT IN ('valid', 'out_of_scope')")
 
 ORPHAN_LOCATIONS_SQL = f"""
 SELECT location_key, count(*) AS rows FROM epidemiology

@@ -30,6 +30,8 @@ from ..sources import storage
 from ..sources.feed import Sources, ingest_by_prefix, load_sources
 from . import pipeline
 
+VALIDATED_FEED = "validated_feed"
+
 
 def _raw(src: Sources) -> DataFrame:
     return ingest_by_prefix(src.feed, src.countries)
@@ -143,6 +145,10 @@ def yearly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _yearly(load_sources(spark, data_dir))
 
 
+def weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.weekly_rollup(_clean(load_sources(spark, data_dir)))
+
+
 def region_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.region_by_quarter(_quarterly(load_sources(spark, data_dir)))
 
@@ -312,9 +318,24 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Feed validation and skew diagnostics over the whole feed.
 
-def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def _validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every feed row and store the valid rows and the quarantine
+    (rows with a rejection reason) under ``validated_feed`` in the storage
+    root; returns the stored classified feed."""
     src = load_sources(spark, data_dir)
-    return validation.reason_counts(src.feed, src.countries, src.locations)
+    path = os.path.join(storage.storage_root(spark, data_dir), VALIDATED_FEED)
+    validation.store_classified(validation.classify_feed(src.feed, src.countries, src.locations), path)
+    return validation.read_classified(spark, path)
+
+
+def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and store the feed; rows per reason, read back from storage."""
+    return validation.stored_reason_counts(_validate(spark, data_dir))
+
+
+def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and store the feed; the quarantined rows with their reason."""
+    return validation.quarantine(_validate(spark, data_dir))
 
 
 def orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:

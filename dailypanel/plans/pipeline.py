@@ -35,6 +35,7 @@ from ..config import (
     YEARLY_TABLE,
 )
 from ..operators import cleaning, growth, peaks, ranking, risk, rollups
+from ..session import build_session
 from ..sources import storage
 from ..sources.feed import Sources, ingest_by_prefix, load_sources
 
@@ -51,18 +52,24 @@ def store_tables(spark: SparkSession, src: Sources, root: str) -> dict[str, int]
     raw = storage.read_raw_zone(spark, os.path.join(root, RAW_ZONE))
     counts[CLEAN_TABLE] = storage.write_table(cleaning.clean_feed(raw, src.countries), root, CLEAN_TABLE)
 
+    # Tables of one level depend only on the stored level before them, so
+    # each level's writes are submitted together.
     clean = storage.read_table(spark, root, CLEAN_TABLE)
-    counts[MONTHLY_TABLE] = storage.write_table(rollups.monthly_rollup(clean), root, MONTHLY_TABLE)
-    counts[QUARTERLY_TABLE] = storage.write_table(rollups.quarterly_rollup(clean), root, QUARTERLY_TABLE)
-    counts[YEARLY_TABLE] = storage.write_table(rollups.yearly_rollup(clean), root, YEARLY_TABLE)
+    counts.update(storage.run_concurrently({
+        MONTHLY_TABLE: lambda: storage.write_table(rollups.monthly_rollup(clean), root, MONTHLY_TABLE),
+        QUARTERLY_TABLE: lambda: storage.write_table(rollups.quarterly_rollup(clean), root, QUARTERLY_TABLE),
+        YEARLY_TABLE: lambda: storage.write_table(rollups.yearly_rollup(clean), root, YEARLY_TABLE),
+    }))
 
     monthly = storage.read_table(spark, root, MONTHLY_TABLE)
     yearly = storage.read_table(spark, root, YEARLY_TABLE)
-    counts[RISK_TABLE] = storage.write_table(risk.risk_mart(monthly), root, RISK_TABLE)
-    counts[GROWTH_TABLE] = storage.write_table(growth.growth_mart(monthly), root, GROWTH_TABLE)
-    counts[RANKING_TABLE] = storage.write_table(ranking.rank_countries(monthly), root, RANKING_TABLE)
-    counts[YEARLY_MART_TABLE] = storage.write_table(yearly, root, YEARLY_MART_TABLE)
-    counts[PEAK_TABLE] = storage.write_table(peaks.peak_month(monthly), root, PEAK_TABLE)
+    counts.update(storage.run_concurrently({
+        RISK_TABLE: lambda: storage.write_table(risk.risk_mart(monthly), root, RISK_TABLE),
+        GROWTH_TABLE: lambda: storage.write_table(growth.growth_mart(monthly), root, GROWTH_TABLE),
+        RANKING_TABLE: lambda: storage.write_table(ranking.rank_countries(monthly), root, RANKING_TABLE),
+        YEARLY_MART_TABLE: lambda: storage.write_table(yearly, root, YEARLY_MART_TABLE),
+        PEAK_TABLE: lambda: storage.write_table(peaks.peak_month(monthly), root, PEAK_TABLE),
+    }))
     return counts
 
 
@@ -119,13 +126,18 @@ def stage_counts(src: Sources) -> DataFrame:
     return out
 
 
+def append_raw_batch(batch: DataFrame, countries: DataFrame, zone: str, batch_id: str) -> int:
+    """Filter one delivered feed batch as the raw zone is filtered and store
+    it in ``zone`` under its batch id; returns rows written. A retried
+    batch replaces its own folder, so it is stored once."""
+    return storage.append_csv(ingest_by_prefix(batch, countries), zone, batch_id)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Refresh every stored table from the feed.")
     parser.add_argument("--data", required=True, help="folder with epidemiology/countries/locations Parquet")
     parser.add_argument("--root", required=True, help="storage root URI for zones and tables")
     args = parser.parse_args(argv)
-    from ..session import build_session
-
     spark = build_session("dailypanel-refresh")
     result = refresh(spark, args.data, args.root)
     table_counts(spark, result).show(truncate=False)
@@ -134,10 +146,3 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
-
-
-def append_raw_batch(batch: DataFrame, countries: DataFrame, zone: str, batch_id: str) -> int:
-    """Filter one delivered feed batch as the raw zone is filtered and store
-    it in ``zone`` under its batch id; returns rows written. A retried
-    batch replaces its own folder, so it is stored once."""
-    return storage.append_csv(ingest_by_prefix(batch, countries), zone, batch_id)

@@ -1,8 +1,9 @@
 """Scans of the feed and its two dimensions, and the in-scope filter.
 
-The feed is read with its declared schema (no inference pass); the country
-dimension is the only side this library broadcasts by name, and only after
-its row count has been checked against a fixed bound.
+The feed is read with its declared schema (no inference pass). The country
+dimension is joined without a broadcast hint: the planner broadcasts it
+from its measured size and falls back to a shuffled join beyond the
+threshold.
 """
 
 from __future__ import annotations
@@ -56,37 +57,25 @@ def load_sources(spark: SparkSession, data_dir: str) -> Sources:
     )
 
 
-# Most rows the in-scope country list may hold and still be broadcast; a
-# two-column row of this size is well under a megabyte all told.
-BROADCAST_MAX_ROWS = 10000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+def region_codes(countries: DataFrame) -> DataFrame:
+    """``country_code, country_name`` of the in-scope countries.
 
-    The check reads at most ``max_rows + 1`` rows of ``df``. A larger side
-    is returned unmarked, so the join is planned from statistics (a
-    shuffled sort-merge join unless adaptive execution measures it small).
+    No broadcast hint is given: the planner broadcasts this side when its
+    estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` (a
+    country list is a few kilobytes), adaptive execution re-checks the
+    measured size at run time, and a list beyond the threshold is joined by
+    a shuffled sort-merge join instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def region_codes(countries: DataFrame) -> DataFrame:
-    """``country_code, country_name`` of the in-scope countries, broadcast
-    when the list is within the checked bound."""
-    return bounded_broadcast(
-        countries.where(F.col("in_region")).select("country_code", "country_name")
-    )
+    return countries.where(F.col("in_region")).select("country_code", "country_name")
 
 
 def ingest_by_prefix(feed: DataFrame, countries: DataFrame) -> DataFrame:
     """Feed rows of every level whose key begins with an in-scope country code.
 
     The test is exact (case and white space matter) and NULL keys are
-    dropped; kept rows are not changed. A broadcast semi join on the key's
-    two-character prefix streams the feed once, with no shuffle.
+    dropped; kept rows are not changed. A semi join on the key's
+    two-character prefix, planned as a broadcast join for a list of
+    ordinary size, streams the feed once with no shuffle.
     """
     codes = region_codes(countries).select("country_code")
     return feed.join(codes, country_prefix(feed[KEY]) == codes["country_code"], "left_semi")

@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +22,8 @@ from pyspark.sql import types as T
 
 from ..config import EXPORT_SUFFIX, FEED_SCHEMA, RAW_ZONE, STORED_TABLES
 
+T_ = TypeVar("T_")
+
 # CSV options that keep every text exactly: no trimming of surrounding
 # spaces, NULL written as nothing and an empty text as "", quotes escaped
 # by doubling, and records allowed to span lines when a text holds one.
@@ -31,6 +35,10 @@ CSV_WRITE = {
     "nullValue": "",
     "emptyValue": '""',
 }
+# Reading maps a bare empty field to NULL. A quoted empty field ("") first
+# reads as EMPTY_MARK, a text no real value holds, and is turned back into
+# the empty text right after the scan, so NULL and "" stay apart.
+EMPTY_MARK = "\u0000"
 CSV_READ = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -38,11 +46,45 @@ CSV_READ = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARK,
     "mode": "FAILFAST",
 }
 
 
+def _restore_empty(df: DataFrame) -> DataFrame:
+    """Text columns with EMPTY_MARK replaced by the empty text."""
+    cols = [
+        F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A headered CSV folder written with ``CSV_WRITE``, with ``schema`` or
+    every column as text."""
+    reader = spark.read.options(**CSV_READ)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return _restore_empty(reader.csv(path))
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T_]], max_workers: int = 8) -> dict[str, T_]:
+    """Run independent Spark actions from driver threads and return their
+    results by name, in the order given.
+
+    Each action is its own Spark job; submitted together, small jobs fill
+    the executors side by side instead of one after another. The first
+    exception raised by an action is raised here.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: fut.result() for name, fut in futures.items()}
+
+
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
@@ -109,19 +151,19 @@ def append_csv(batch: DataFrame, zone: str, batch_id: str) -> int:
 
 def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
     """The raw zone with the declared feed schema (no inference)."""
-    df = spark.read.schema(FEED_SCHEMA).options(**CSV_READ).csv(path)
+    df = read_csv(spark, path, FEED_SCHEMA)
     return df.select(*FEED_SCHEMA.fieldNames())
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV folder with every column as text."""
-    return spark.read.options(**CSV_READ).csv(path)
+    return read_csv(spark, path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV folder with inferred types, for exploration only: the
     inference is an extra pass over the files."""
-    return spark.read.options(**CSV_READ).option("inferSchema", "true").csv(path)
+    return _restore_empty(spark.read.options(**CSV_READ).option("inferSchema", "true").csv(path))
 
 
 def write_table(df: DataFrame, root: str, name: str) -> int:
@@ -135,19 +177,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, name))
 
 
-def export_csv(df: DataFrame, path: str, order_by: Iterable[str] = ()) -> int:
-    """Replace ``path`` with one headered CSV part of ``df``; returns rows.
+def export_csv(df: DataFrame, path: str, order_by: Iterable[str] = (), single_part: bool = False) -> int:
+    """Replace ``path`` with headered CSV parts of ``df``; returns rows.
 
-    For the stored tables of this pipeline, which hold one row per location
-    and day at most: a single part is what downstream readers expect. The
-    upstream plan keeps its own parallelism; only the final exchange lands
-    on one task.
+    By default the parts keep the plan's own parallelism, so no task writes
+    the whole table; the folder reads back as one table. ``single_part``
+    writes one part, for tables whose size has a fixed bound (the stored
+    tables of the refresh hold at most one row per country and day): the
+    upstream plan keeps its parallelism and only the final exchange lands on
+    one task. With ``order_by`` the rows are sorted first; with several parts
+    the sort is range-partitioned and part files follow each other in order.
     """
-    one = df.repartition(1)
     order = list(order_by)
-    if order:
-        one = one.sortWithinPartitions(*order)
-    counted, obs = _counted(one, "export")
+    if single_part:
+        out = df.repartition(1)
+        out = out.sortWithinPartitions(*order) if order else out
+    else:
+        out = df.orderBy(*order) if order else df
+    counted, obs = _counted(out, "export")
     counted.write.mode("overwrite").options(**CSV_WRITE).csv(path)
     return int(obs.get["rows"])
 
@@ -178,14 +225,17 @@ def export_all(spark: SparkSession, root: str, names: Iterable[str] = STORED_TAB
     ``status`` is ``ok``, ``missing`` (no such table) or ``error``; one
     failure does not stop the rest. The manifest has one row per table.
     """
-    rows = []
-    for name in names:
+    def export_one(name: str) -> tuple:
         try:
-            count = export_csv(read_table(spark, root, name), os.path.join(root, name + EXPORT_SUFFIX))
-            rows.append((name, "ok", count, None))
+            count = export_csv(read_table(spark, root, name), os.path.join(root, name + EXPORT_SUFFIX),
+                               single_part=True)
+            return (name, "ok", count, None)
         except Exception as err:  # reported in the manifest, never raised
             status = "missing" if _is_missing(err) else "error"
-            rows.append((name, status, None, f"{type(err).__name__}: {str(err).splitlines()[0][:500]}"))
+            return (name, status, None, f"{type(err).__name__}: {str(err).splitlines()[0][:500]}")
+
+    names = list(dict.fromkeys(names))
+    rows = list(run_concurrently({n: (lambda n=n: export_one(n)) for n in names}).values())
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
@@ -215,10 +265,13 @@ def audit_storage(spark: SparkSession, root: str, names: Iterable[str] = STORED_
          (lambda n=n: read_csv_text(spark, os.path.join(root, n + EXPORT_SUFFIX))))
         for n in names
     ]
-    rows = []
-    for zone, name, reader in targets:
+    def count_one(zone: str, name: str, reader: Callable[[], DataFrame]) -> tuple:
         try:
-            rows.append((zone, name, "ok", reader().count()))
+            return (zone, name, "ok", reader().count())
         except Exception as err:  # reported in the audit, never raised
-            rows.append((zone, name, "missing" if _is_missing(err) else "error", None))
+            return (zone, name, "missing" if _is_missing(err) else "error", None)
+
+    jobs = {f"{zone}/{name}": (lambda z=zone, n=name, r=reader: count_one(z, n, r))
+            for zone, name, reader in targets}
+    rows = list(run_concurrently(jobs).values())
     return spark.createDataFrame(rows, AUDIT_SCHEMA)

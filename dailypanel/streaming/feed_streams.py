@@ -45,8 +45,9 @@ def start_raw_ingest(stream: DataFrame, countries: DataFrame, zone: str, checkpo
                      available_now: bool = True) -> StreamingQuery:
     """Append in-scope feed rows, unchanged, to the CSV raw zone ``zone``.
 
-    The scope test is a stream-static semi join with the broadcast list of
-    in-region codes, so each micro-batch is filtered map-side.
+    The scope test is a stream-static semi join with the list of in-region
+    codes, which the planner broadcasts from its measured size, so each
+    micro-batch is filtered map-side.
     """
     raw = ingest_by_prefix(stream, countries)
     writer = (

@@ -75,6 +75,8 @@ PAIRS = {
     "active_month_stats": (jobs.active_month_stats, peaks.ACTIVE_MONTH_STATS_SQL),
     "raw_ingest": (jobs.raw_ingest, feed.RAW_ZONE_SQL),
     "feed_validation": (jobs.feed_validation, validation.FEED_VALIDATION_SQL),
+    "quarantined_rows": (jobs.quarantined_rows, validation.QUARANTINED_ROWS_SQL),
+    "weekly_rollup": (jobs.weekly_rollup, rollups.WEEKLY_ROLLUP_SQL),
     "orphan_locations": (jobs.orphan_locations, validation.ORPHAN_LOCATIONS_SQL),
     "hot_keys": (jobs.hot_keys, validation.HOT_KEYS_SQL),
     "province_monthly_rollup": (jobs.province_monthly_rollup, consistency.PROVINCE_MONTHLY_ROLLUP_SQL),

@@ -265,24 +265,27 @@ def reproduction_number(clean: DataFrame, window_days: int = R_WINDOW_DAYS,
     are a normal approximation of its 95% interval. R is NULL while the
     window holds no pressure.
 
-    Each day's cases are spread forward to the next ``len(weights)`` days
-    (a fixed fan-out per row) and summed per key and day: an aggregate
-    with a map-side partial step, then a join on (key, day).
+    Each day's cases are spread to itself (weight 0, carrying the day's own
+    incidence) and to the next ``len(weights)`` days, a fixed fan-out per
+    row, then summed per key and day in one aggregate; days nobody reported
+    are dropped after it. One pass, no join.
     """
     w = list(weights) if weights is not None else serial_weights()
     incidence = clean.select(KEY, "country_name", DATE,
                              F.greatest(F.col("new_confirmed"), F.lit(0)).alias("incidence"))
     lags = F.explode(F.arrays_zip(
-        F.sequence(F.lit(1), F.lit(len(w))).alias("lag"),
-        F.array(*[F.lit(float(x)) for x in w]).alias("weight"),
+        F.sequence(F.lit(0), F.lit(len(w))).alias("lag"),
+        F.array(F.lit(0.0), *[F.lit(float(x)) for x in w]).alias("weight"),
     )).alias("_lw")
-    spread = incidence.select(KEY, DATE, "incidence", lags).select(
-        KEY,
+    spread = incidence.select(KEY, "country_name", DATE, "incidence", lags).select(
+        KEY, "country_name",
         F.date_add(F.col(DATE), F.col("_lw.lag")).alias(DATE),
+        F.when(F.col("_lw.lag") == 0, F.col("incidence")).alias("_own"),
         (F.col("incidence") * F.col("_lw.weight")).alias("pressure"),
     )
-    pressure = spread.groupBy(KEY, DATE).agg(F.sum("pressure").alias("pressure"))
-    days = incidence.join(pressure, on=[KEY, DATE], how="left").fillna(0.0, subset=["pressure"])
+    days = spread.groupBy(KEY, "country_name", DATE).agg(
+        F.max("_own").alias("incidence"), F.sum("pressure").alias("pressure")
+    ).where(F.col("incidence").isNotNull())
     win = _by_key_days(-(window_days - 1), 0)
     sum_i = F.sum("incidence").over(win)
     sum_p = F.sum("pressure").over(win)

@@ -140,13 +140,18 @@ def hot_keys(feed: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Keys holding at least ``min_share`` of all feed rows (NULL-key rows
     count in the total), with their rows and unrounded share.
 
-    The total is a scalar subquery over the feed, evaluated once and inlined
-    into the filter; nothing is gathered in one partition.
+    The feed is counted once per key (a partial aggregate per task; NULL
+    keys form one group). The total is a scalar subquery summing those
+    per-key counts, so it reads the same shuffled aggregate rather than the
+    feed again; nothing is gathered in one partition.
     """
-    total = feed.select(F.count(F.lit(1))).scalar()
-    per_key = feed.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
+    per_key = feed.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
+    total = per_key.select(F.sum("rows")).scalar()
+    # One predicate over the key and the count: it cannot be pushed below
+    # the aggregate, so the query and its total share one shuffle.
+    hot = F.when(F.col(KEY).isNull(), F.lit(False)).otherwise(F.col("rows") >= total * F.lit(min_share))
     return (
-        per_key.where(F.col("rows") >= total * F.lit(min_share))
+        per_key.where(hot)
         .select(KEY, "rows", (F.col("rows") / total).alias("share"))
         .orderBy(F.desc("rows"), KEY)
     )

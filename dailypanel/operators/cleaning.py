@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import CLEAN_COLUMNS, DATE, KEY, MEASURES
@@ -23,13 +23,17 @@ from ..functions.sqltext import valid_day, with_ctes
 from ..sources.feed import region_codes
 
 
-def filter_level(df: DataFrame, level: str = "country") -> DataFrame:
-    """Rows of one key level: ``country`` (two characters), ``province`` (two
-    ``_``-separated parts) or ``district`` (three parts)."""
+def level_condition(key: Column | str, level: str) -> Column:
+    """Whether a key is of one level: ``country`` (two characters),
+    ``province`` (two ``_``-separated parts) or ``district`` (three parts)."""
     if level == "country":
-        return df.where(is_country_key(KEY))
-    parts = {"province": 2, "district": 3}[level]
-    return df.where(key_parts(KEY) == parts)
+        return is_country_key(key)
+    return key_parts(key) == {"province": 2, "district": 3}[level]
+
+
+def filter_level(df: DataFrame, level: str = "country") -> DataFrame:
+    """Rows of one key level (see :func:`level_condition`)."""
+    return df.where(level_condition(KEY, level))
 
 
 def parse_dates(df: DataFrame) -> DataFrame:
@@ -72,9 +76,9 @@ def add_calendar(df: DataFrame) -> DataFrame:
     )
 
 
-def scope_keys(feed: DataFrame, countries: DataFrame, level: str = "country") -> DataFrame:
-    """Feed rows of one level whose key belongs to an in-scope country, with
-    ``country_name`` attached.
+def scope_keys(feed: DataFrame, countries: DataFrame, level: str | Sequence[str] = "country") -> DataFrame:
+    """Feed rows of one level (or several) whose key belongs to an in-scope
+    country, with ``country_name`` attached.
 
     Country keys must equal a code exactly; province and district keys must
     begin with a code followed by ``_`` and have two or three parts. The
@@ -83,18 +87,22 @@ def scope_keys(feed: DataFrame, countries: DataFrame, level: str = "country") ->
     """
     codes = region_codes(countries)
     if level == "country":
-        cond = feed[KEY] == codes["country_code"]
-        rows = feed
-    else:
-        cond = (country_prefix(feed[KEY]) == codes["country_code"]) & (
-            F.substring(feed[KEY], 3, 1) == F.lit("_")
+        return feed.join(codes, feed[KEY] == codes["country_code"], "inner").drop("country_code")
+    levels = [level] if isinstance(level, str) else list(level)
+    key = feed[KEY]
+    wanted = None
+    for lv in levels:
+        cond = is_country_key(key) if lv == "country" else (
+            (F.substring(key, 3, 1) == F.lit("_")) & level_condition(key, lv)
         )
-        rows = filter_level(feed, level)
-    return rows.join(codes, cond, "inner").drop("country_code")
+        wanted = cond if wanted is None else wanted | cond
+    rows = feed.where(wanted)
+    return rows.join(codes, country_prefix(rows[KEY]) == codes["country_code"], "inner").drop("country_code")
 
 
-def clean_level(feed: DataFrame, countries: DataFrame, level: str = "country") -> DataFrame:
-    """Clean table of one key level (see the module steps)."""
+def clean_level(feed: DataFrame, countries: DataFrame, level: str | Sequence[str] = "country") -> DataFrame:
+    """Clean table of one key level, or of several levels in one pass (see
+    the module steps); a key's level follows from the key itself."""
     scoped = scope_keys(feed, countries, level)
     parsed = drop_null_keys(parse_dates(scoped))
     best = deduplicate(parsed)

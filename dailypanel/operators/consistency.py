@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DATE, KEY
-from ..functions import country_prefix
+from ..functions import country_prefix, is_country_key
 from ..functions.sqltext import with_ctes
 from .cleaning import clean_level, clean_sql_ctes
 from .rollups import MONTHLY_CTE, monthly_rollup
@@ -51,6 +51,27 @@ def location_reconciliation(monthly: DataFrame, province_monthly: DataFrame) ->
     )
 
 
+def reconcile_levels(feed: DataFrame, countries: DataFrame) -> DataFrame:
+    """:func:`location_reconciliation` straight from the feed, in one pass.
+
+    Country and province rows are cleaned together (one scan, one
+    deduplication) and rolled up by month; a second aggregate per country
+    and month then sums the country row and the province rows side by side.
+    A side without rows sums to NULL, as the full join of the two tables
+    would leave it, and no join is needed.
+    """
+    monthly = monthly_rollup(clean_level(feed, countries, ("country", "province")))
+    is_country = is_country_key(KEY)
+    sums = monthly.groupBy(country_prefix(KEY).alias(KEY), "year", "month").agg(
+        F.sum(F.when(is_country, F.col("cases"))).alias("country_cases"),
+        F.sum(F.when(~is_country, F.col("cases"))).alias("province_cases"),
+    )
+    return sums.select(
+        KEY, "year", "month", "country_cases", "province_cases",
+        (F.col("country_cases") - F.col("province_cases")).alias("difference"),
+    )
+
+
 def rollup_consistency(monthly: DataFrame, quarterly: DataFrame, yearly: DataFrame) -> DataFrame:
     """Per key and year: case totals of the months, of the quarters and of
     the yearly row, and whether all three agree."""

@@ -366,9 +366,7 @@ def district_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     src = load_sources(spark, data_dir)
-    return consistency.location_reconciliation(
-        _monthly(src), consistency.province_monthly_rollup(src.feed, src.countries)
-    )
+    return consistency.reconcile_levels(src.feed, src.countries)
 
 
 def rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,11 @@ STORING = {"raw_ingest", "export_all", "audit_storage", "full_refresh", "feed_va
 # Fitting k-means runs Spark jobs while the plan is built; it is covered elsewhere.
 EAGER = {"country_curve_clusters"}
 GROUPED_PANDAS = {"monotone_cumulative_repair"}
-# Jobs that need more than one pass over the feed: country and province
-# levels, three independent period rollups, five stage counts. The total
-# of hot_keys is a scalar subquery listed in the plan next to the query; at
-# run time it reuses the query's shuffle (checked below).
-MULTI_SCAN = {"location_reconciliation", "rollup_consistency", "stage_counts", "hot_keys"}
+# Jobs whose plans list more than one feed scan: three independent period
+# rollups and five stage counts (the shared cleaning shuffle is reused at
+# run time), and hot_keys, whose total is a scalar subquery that reuses the
+# query's shuffle at run time (checked below).
+MULTI_SCAN = {"rollup_consistency", "stage_counts", "hot_keys"}
 
 READ_ONLY = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)

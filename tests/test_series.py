@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from dailypanel.operators import clustering, series
 
-from .builders import by_key, clean_frame, clean_rows, half_up
+from .builders import by_key, clean_frame, clean_rows, day, half_up
 
 KEY, NAME, DATE, NEW, CUM = range(5)
 
@@ -247,3 +247,36 @@ def test_country_curve_clusters(spark):
         assert got[k].distance == pytest.approx(0.0, abs=1e-6)
         assert got[k].peak_year == 2021
     assert got["E2"].peak_month == 3 and got["L3"].peak_month == 7
+
+
+def test_case_forecast_held_out_weeks(spark):
+    # Made-up series whose weekly totals grow by half each week; the last
+    # four weeks are held out and must be forecast from the weeks before.
+    weekly = [round(700 * 1.5 ** w) for w in range(14)]
+    rows, cum = [], 0
+    for w, total in enumerate(weekly):
+        for d in range(7):
+            n = total // 7 + (1 if d < total % 7 else 0)
+            cum += n
+            rows.append(("GR", "Growth", day(w * 7 + d), n, cum))
+    history = [r for r in rows if r[DATE] < day(10 * 7)]
+    got = {r.horizon: r for r in series.case_forecast(clean_frame(spark, history)).collect()}
+    assert sorted(got) == [1, 2, 3, 4]
+    for h in range(1, 5):
+        actual = weekly[9 + h]
+        assert got[h].week_start == day((9 + h) * 7)
+        assert abs(got[h].forecast_cases - actual) / actual < 0.02
+    assert got[1].weekly_growth == pytest.approx(1.5, rel=0.01)
+
+
+def test_reproduction_number_of_steady_and_growing_curves(spark):
+    # Made-up curves: a flat one (R near 1) and one doubling every week
+    # (R above 1 by the renewal equation's Euler-Lotka relation).
+    weights = series.serial_weights()
+    growth = math.log(2) / 7
+    rows = [("FL", "Flat", day(n), 1000, 1000 * (n + 1)) for n in range(60)]
+    rows += [("UP", "Up", day(n), round(100 * math.exp(growth * n)), 0) for n in range(60)]
+    got = {(r.location_key, r.date): r.r_eff for r in series.reproduction_number(clean_frame(spark, rows)).collect()}
+    assert got[("FL", day(59))] == pytest.approx(1.0, abs=0.01)
+    expected = 1 / sum(w * math.exp(-growth * k) for k, w in enumerate(weights, start=1))
+    assert got[("UP", day(59))] == pytest.approx(expected, rel=0.02)

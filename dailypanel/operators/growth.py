@@ -21,7 +21,7 @@ from ..functions import exact_mean
 from ..functions.sqltext import exact_mean as sql_exact_mean
 from ..functions.sqltext import half_up, with_ctes
 from .cleaning import CLEAN_CTES
-from .rollups import MONTHLY_CTE
+from .rollups import MONTHLY_CTE, WEEKLY_CTE
 
 
 def add_previous(monthly: DataFrame) -> DataFrame:
@@ -58,6 +58,14 @@ def add_trend(df: DataFrame) -> DataFrame:
     return df.withColumn("trend", expr.otherwise(F.lit(TREND_DEFAULT)))
 
 
+def weekly_growth_mart(weekly: DataFrame) -> DataFrame:
+    """Every weekly row with the previous weekly row's cases, week-over-week
+    growth and the trend label, by the month-over-month rules. Weekly counts
+    react faster to a turning wave than monthly ones."""
+    w = Window.partitionBy("location_key").orderBy("week_start")
+    return add_trend(add_growth(weekly.withColumn("prev_cases", F.lag("cases", 1).over(w))))
+
+
 def growth_mart(monthly: DataFrame) -> DataFrame:
     """Every monthly row with previous cases, growth and trend."""
     return add_trend(add_growth(add_previous(monthly)))
@@ -119,9 +127,10 @@ def _sql_trend(g: str) -> str:
     return "CASE " + " ".join(parts) + f" ELSE '{TREND_DEFAULT}' END"
 
 
-GROWTH_CTE = f"""previous AS (
-  SELECT *, lag(cases) OVER (PARTITION BY location_key ORDER BY year, month) AS prev_cases
-  FROM monthly
+def _growth_ctes(source: str, order: str) -> str:
+    return f"""previous AS (
+  SELECT *, lag(cases) OVER (PARTITION BY location_key ORDER BY {order}) AS prev_cases
+  FROM {source}
 ),
 growth_values AS (
   SELECT *, CASE WHEN prev_cases IS NOT NULL AND prev_cases <> 0 THEN
@@ -130,9 +139,14 @@ growth_values AS (
   FROM previous
 ),
 growth AS (SELECT *, {_sql_trend('growth_pct')} AS trend FROM growth_values)"""
+
+
+GROWTH_CTE = _growth_ctes("monthly", "year, month")
 _GROWTH = (CLEAN_CTES, MONTHLY_CTE, GROWTH_CTE)
 
 GROWTH_MART_SQL = with_ctes(*_GROWTH, "SELECT * FROM growth")
+WEEKLY_GROWTH_MART_SQL = with_ctes(CLEAN_CTES, WEEKLY_CTE, _growth_ctes("weekly", "week_start"),
+                                   "SELECT * FROM growth")
 TREND_DISTRIBUTION_SQL = with_ctes(*_GROWTH, "SELECT trend, count(*) AS months FROM growth GROUP BY trend")
 TOP_SURGES_SQL = with_ctes(*_GROWTH, f"""
 SELECT country_name, year, month, prev_cases, cases, growth_pct, trend

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import LEADERBOARD_MONTH, LEADERBOARD_YEAR, REPORT_YEARS, TOP_K
+from ..functions import country_prefix
 from ..functions.sqltext import with_ctes
-from .cleaning import CLEAN_CTES
+from .cleaning import CLEAN_CTES, clean_sql_ctes
 from .rollups import MONTHLY_CTE
 
 
@@ -20,6 +21,17 @@ def rank_countries(monthly: DataFrame) -> DataFrame:
     return monthly.withColumn("case_rank", F.rank().over(w))
 
 
+def rank_provinces(province_monthly: DataFrame) -> DataFrame:
+    """``case_rank`` of each province among the provinces of its country in
+    the same month, by cases, with the rules of :func:`rank_countries`.
+
+    The window partitions by country and month, so one task ranks one
+    country's provinces of one month.
+    """
+    w = Window.partitionBy(country_prefix("location_key"), "year", "month").orderBy(F.desc("cases"))
+    return province_monthly.withColumn("case_rank", F.rank().over(w))
+
+
 def top_ranked(ranking: DataFrame, k: int = TOP_K) -> DataFrame:
     """All ranking rows with ``case_rank <= k``; ties can give more rows."""
     return ranking.where(F.col("case_rank") <= k).orderBy("year", "month", "case_rank", "location_key")
@@ -77,6 +89,10 @@ RANKING_CTE = """ranking AS (
 _RANKING = (CLEAN_CTES, MONTHLY_CTE, RANKING_CTE)
 
 RANKING_MART_SQL = with_ctes(*_RANKING, "SELECT * FROM ranking")
+PROVINCE_RANKING_SQL = with_ctes(clean_sql_ctes("province"), MONTHLY_CTE, """
+SELECT *, CAST(rank() OVER (PARTITION BY substr(location_key, 1, 2), year, month ORDER BY cases DESC)
+              AS INTEGER) AS case_rank
+FROM monthly""")
 TOP_RANKED_SQL = with_ctes(*_RANKING, f"SELECT * FROM ranking WHERE case_rank <= {TOP_K}")
 TOP_RANKED_IN_YEAR_SQL = with_ctes(*_RANKING, f"""
 SELECT year, month, case_rank, country_name, cases, deaths, cfr_pct FROM ranking

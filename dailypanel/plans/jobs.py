@@ -235,6 +235,10 @@ def growth_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.growth_series(_growth(load_sources(spark, data_dir)))
 
 
+def weekly_growth_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.weekly_growth_mart(rollups.weekly_rollup(_clean(load_sources(spark, data_dir))))
+
+
 def ranking_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranking(load_sources(spark, data_dir))
 
@@ -359,6 +363,11 @@ def province_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.province_monthly_rollup(src.feed, src.countries)
 
 
+def province_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return ranking.rank_provinces(consistency.province_monthly_rollup(src.feed, src.countries))
+
+
 def district_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     src = load_sources(spark, data_dir)
     return consistency.district_monthly_rollup(src.feed, src.countries)

@@ -77,6 +77,8 @@ PAIRS = {
     "feed_validation": (jobs.feed_validation, validation.FEED_VALIDATION_SQL),
     "quarantined_rows": (jobs.quarantined_rows, validation.QUARANTINED_ROWS_SQL),
     "weekly_rollup": (jobs.weekly_rollup, rollups.WEEKLY_ROLLUP_SQL),
+    "weekly_growth_mart": (jobs.weekly_growth_mart, growth.WEEKLY_GROWTH_MART_SQL),
+    "province_ranking": (jobs.province_ranking, ranking.PROVINCE_RANKING_SQL),
     "orphan_locations": (jobs.orphan_locations, validation.ORPHAN_LOCATIONS_SQL),
     "hot_keys": (jobs.hot_keys, validation.HOT_KEYS_SQL),
     "province_monthly_rollup": (jobs.province_monthly_rollup, consistency.PROVINCE_MONTHLY_ROLLUP_SQL),

@@ -6,6 +6,8 @@ reads only the partitions the batch touches (the semi join on the
 partition columns lets Spark prune the others), computes their new
 content, stages it, and replaces just those partitions with a dynamic
 partition overwrite; files of untouched partitions are left as they were.
+Each table has one staging folder that every merge replaces, so staging
+holds one batch's touched partitions, not a copy per batch.
 
 The chosen row of a day and key is the maximum of an ordered struct of the
 reported measures, an associative and idempotent choice, so merging batches
@@ -94,11 +96,14 @@ def _filled(reported: str = "reported") -> list:
 
 
 def merge_clean_batch(spark: SparkSession, batch: DataFrame, countries: DataFrame,
-                      table: str, staging: str, batch_id: str) -> DataFrame:
+                      table: str, staging: str) -> DataFrame:
     """Merge one delivered batch into the clean table at ``table``.
 
     Returns the (location_key, year, month) groups whose chosen row changed,
-    read from the staged merge result, for the monthly refresh.
+    read from the staged merge result, for the monthly refresh. The staging
+    folder ``staging/clean`` is replaced by every merge, so staging never
+    grows with the number of batches; the returned groups are valid until
+    the next merge into the same staging folder.
     """
     incoming = batch_best_rows(batch, countries)
     stored = _read_or_empty(spark, table, MERGED_SCHEMA)
@@ -118,7 +123,7 @@ def merge_clean_batch(spark: SparkSession, batch: DataFrame, countries: DataFram
         chosen.alias("reported"),
         changed.alias("_changed"),
     )
-    staged_path = os.path.join(staging, f"clean_batch={batch_id}")
+    staged_path = os.path.join(staging, "clean")
     merged.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     rows = staged.select(
@@ -136,7 +141,7 @@ def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def refresh_monthly(spark: SparkSession, clean_table: str, monthly_table: str,
-                    staging: str, batch_id: str, changed: DataFrame) -> None:
+                    staging: str, changed: DataFrame) -> None:
     """Recompute the monthly rows of the ``changed`` groups and replace only
     the month partitions holding them; rows of other keys in those months
     are carried over unchanged."""
@@ -150,7 +155,7 @@ def refresh_monthly(spark: SparkSession, clean_table: str, monthly_table: str,
     )
     cols = [f.name for f in MONTHLY_SCHEMA.fields]
     updated = kept.select(*cols).unionByName(recomputed.select(*cols))
-    staged_path = os.path.join(staging, f"monthly_batch={batch_id}")
+    staged_path = os.path.join(staging, "monthly")
     updated.write.mode("overwrite").parquet(staged_path)
     _replace_partitions(spark.read.parquet(staged_path), monthly_table)
 
@@ -177,14 +182,14 @@ def refresh_marts(spark: SparkSession, monthly_table: str, root: str) -> dict[st
 
 
 def merge_and_refresh(spark: SparkSession, batch: DataFrame, countries: DataFrame,
-                      root: str, batch_id: str, marts: bool = True) -> DataFrame:
+                      root: str, marts: bool = True) -> DataFrame:
     """One incremental step: merge the batch, refresh the changed months
     and (optionally) the marts. Returns the changed groups."""
     clean_table = os.path.join(root, "clean")
     monthly_table = os.path.join(root, "monthly")
     staging = os.path.join(root, "_staging")
-    changed = merge_clean_batch(spark, batch, countries, clean_table, staging, batch_id)
-    refresh_monthly(spark, clean_table, monthly_table, staging, batch_id, changed)
+    changed = merge_clean_batch(spark, batch, countries, clean_table, staging)
+    refresh_monthly(spark, clean_table, monthly_table, staging, changed)
     if marts:
         refresh_marts(spark, monthly_table, root)
     return changed

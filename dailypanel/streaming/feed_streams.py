@@ -101,11 +101,9 @@ def start_clean_stream(stream: DataFrame, countries: DataFrame, root: str, check
     alert_path = os.path.join(root, "alerts")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = incremental.merge_clean_batch(
-            spark, batch, countries, clean_table, staging, str(batch_id)
-        )
+        changed = incremental.merge_clean_batch(spark, batch, countries, clean_table, staging)
         if monthly or alerts:
-            incremental.refresh_monthly(spark, clean_table, monthly_table, staging, str(batch_id), changed)
+            incremental.refresh_monthly(spark, clean_table, monthly_table, staging, changed)
         if alerts:
             emit_alerts(spark, monthly_table, alert_path, batch_id, changed, min_cases)
 

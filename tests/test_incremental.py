@@ -30,26 +30,27 @@ def test_merge_in_any_order_equals_single_pass(spark, scratch):
     rows = feed_rows()
     countries = country_frame(spark)
     batches = _batches(rows)
-    for step, i in enumerate([2, 0, 1, 0]):
-        incremental.merge_and_refresh(spark, feed_frame(spark, batches[i]), countries, scratch, str(step))
+    for i in [2, 0, 1, 0]:
+        incremental.merge_and_refresh(spark, feed_frame(spark, batches[i]), countries, scratch)
     clean = cleaning.clean_feed(feed_frame(spark, rows), countries)
     monthly = rollups.monthly_rollup(clean)
     _same(incremental.read_clean_table(spark, os.path.join(scratch, "clean")), clean)
     _same(incremental.read_monthly_table(spark, os.path.join(scratch, "monthly")), monthly)
     _same(spark.read.parquet(os.path.join(scratch, "mart_risk")), risk.risk_mart(monthly))
     _same(spark.read.parquet(os.path.join(scratch, "mart_peak")), peaks.peak_month(monthly))
+    # Staging holds the last merge only, whatever the number of batches.
+    assert sorted(os.listdir(os.path.join(scratch, "_staging"))) == ["clean", "monthly"]
 
 
 def test_merge_reports_only_changed_months(spark, scratch):
     rows = feed_rows()
     countries = country_frame(spark)
-    incremental.merge_and_refresh(spark, feed_frame(spark, rows), countries, scratch, "0", marts=False)
-    again = incremental.merge_and_refresh(spark, feed_frame(spark, rows), countries, scratch, "1", marts=False)
+    incremental.merge_and_refresh(spark, feed_frame(spark, rows), countries, scratch, marts=False)
+    again = incremental.merge_and_refresh(spark, feed_frame(spark, rows), countries, scratch, marts=False)
     assert again.count() == 0
     # A made-up revision raising one day's count changes exactly its month.
     revision = [("2021-02-03", "AA", 10 ** 9, 0, 0, 0, 10 ** 9, 0, 0, 0)]
-    changed = incremental.merge_and_refresh(spark, feed_frame(spark, revision), countries, scratch, "2",
-                                            marts=False)
+    changed = incremental.merge_and_refresh(spark, feed_frame(spark, revision), countries, scratch, marts=False)
     assert [tuple(r) for r in changed.collect()] == [("AA", 2021, 2)]
 
 

@@ -99,7 +99,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_sql_statement(spark, folder, name):
     path, con = folder
     job, sql = PAIRS[name]
     df = job(spark, path)

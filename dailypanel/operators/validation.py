@@ -44,7 +44,7 @@ def _reason(key: Column, in_scope: Column, date_state: Column, known: Column) ->
 def _key_facts(keys: DataFrame, countries: DataFrame, locations: DataFrame) -> DataFrame:
     """Per distinct feed key: in scope (prefix is an in-region code) and known
     (listed in the location index). ``keys`` has one row per key."""
-    codes = region_codes(countries).select(F.col("country_code").alias("_code"))
+    codes = region_codes(countries).select(F.col("country_code").alias("_code")).distinct()
     listed = locations.select(F.col("location_key").alias("_listed")).distinct()
     return (
         keys.join(codes, country_prefix(keys[KEY]) == codes["_code"], "left")
@@ -78,15 +78,22 @@ def reason_counts(feed: DataFrame, countries: DataFrame, locations: DataFrame) -
 
 def classify_feed(feed: DataFrame, countries: DataFrame, locations: DataFrame) -> DataFrame:
     """Every feed row with its ``reason``, for splitting into valid rows and
-    a quarantine. The per-key facts are computed on the distinct keys and
-    joined back by key; the join is planned adaptively (broadcast when the
-    key table is small, sort-merge with skew splitting otherwise)."""
-    keys = feed.select(KEY).where(F.col(KEY).isNotNull()).distinct()
-    facts = _key_facts(keys, countries, locations)
-    joined = feed.join(facts, on=KEY, how="left")
+    a quarantine, in one pass over the feed.
+
+    Each row is looked up by key prefix in the distinct region codes and by
+    key in the distinct location index (left joins, so no row is lost or
+    doubled). Both sides are small next to the feed: the planner broadcasts
+    them when their measured size allows, and otherwise shuffles the feed
+    into a sort-merge join whose skewed partitions adaptive execution splits.
+    """
+    codes = region_codes(countries).select(F.col("country_code").alias("_code")).distinct()
+    listed = locations.select(F.col("location_key").alias("_listed")).distinct()
+    joined = (
+        feed.join(codes, country_prefix(feed[KEY]) == codes["_code"], "left")
+        .join(listed, feed[KEY] == listed["_listed"], "left")
+    )
     reason = _reason(
-        F.col(KEY), F.coalesce(F.col("in_scope"), F.lit(False)), _date_state(F.col(DATE)),
-        F.coalesce(F.col("known"), F.lit(False)),
+        F.col(KEY), F.col("_code").isNotNull(), _date_state(F.col(DATE)), F.col("_listed").isNotNull(),
     )
     return joined.withColumn("reason", reason).select(*feed.columns, "reason")
 

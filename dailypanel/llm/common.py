@@ -41,13 +41,14 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
 
-def map_columns(df: DataFrame, prepare: Callable[[], Callable], schema: str) -> DataFrame:
+def map_columns(df: DataFrame, prepare: Callable[[], Callable], schema: str, rows: int = 1000) -> DataFrame:
     """Run a Python function over ``df`` in Arrow batches.
 
     ``prepare`` runs once per task and returns the function, which takes the
     batch's columns as lists and returns the output columns as lists or
     arrays in the order of ``schema``. It may return more or fewer rows than
-    it was given.
+    it was given. It sees at most ``rows`` rows at a time, which bounds the
+    Python objects alive in a task.
     """
     pickle_package_by_value()
     out = to_arrow_schema(T.StructType.fromDDL(schema))
@@ -55,10 +56,9 @@ def map_columns(df: DataFrame, prepare: Callable[[], Callable], schema: str) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = prepare()
         for batch in batches:
-            columns = function(*(c.to_pylist() for c in batch.columns))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=f.type) for c, f in zip(columns, out)], schema=out
-            )
+            for first in range(0, batch.num_rows, rows):
+                columns = function(*(c.to_pylist() for c in batch.slice(first, rows).columns))
+                yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, out)], schema=out)
 
     return df.mapInArrow(run, schema)
 

@@ -98,7 +98,7 @@ def _merge(batches):
 def repeated_cells(rows: DataFrame, window: int, bits: int) -> np.ndarray:
     """The merged sketch as bits: which counters reached 2."""
     schema = "segment long, once binary, twice binary"
-    parts = map_columns(rows.select("text"), _sketcher(window, bits), schema)
+    parts = map_columns(rows.select("text"), _sketcher(window, bits), schema, rows=10_000)
     # First among a few tasks a segment, then one task a segment.
     some = parts.repartition("segment", F.pmod(F.hash("once"), F.lit(16))).mapInArrow(_merge, schema)
     merged = some.repartition("segment").mapInArrow(_merge, schema).select("segment", "twice")

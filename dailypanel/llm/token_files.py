@@ -20,9 +20,9 @@ from .token_coder import decode_ids, encode_ids
 from .tokenizing import RunEncoder, default_tokenizer
 
 #: A block closes with the document that brings it to so many ids.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
 #: Distinct runs whose ids a task remembers; beyond it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 
 def _writer(tokenizer: str, end_id: int):
@@ -74,7 +74,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0
     ordered = rows.repartitionByRange(shards, "doc_id", "key").sortWithinPartitions("doc_id", "key").select("doc_id", "text")
     id_type = rows.schema["doc_id"].dataType.simpleString()
     schema = f"shard int, start long, doc_ids array<{id_type}>, lengths array<long>, ids binary"
-    map_columns(ordered, _writer(tokenizer, end_id), schema).write.parquet(path)
+    map_columns(ordered, _writer(tokenizer, end_id), schema, rows=2000).write.parquet(path)
 
 
 def _reader(with_ids: bool):

@@ -7,7 +7,6 @@ distinct run needs encoding only once.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from collections.abc import Iterable
@@ -27,14 +26,15 @@ class RunEncoder:
 
     def __init__(self, path: str, joined: int = 256):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer, self.joined = Tokenizer.from_file(path), joined
-        settings = json.loads(self.tokenizer.to_str())
-        splitter = settings.get("pre_tokenizer") or {}
-        if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex") or settings.get("normalizer"):
+        splitter = self.tokenizer.pre_tokenizer
+        if not isinstance(splitter, ByteLevel) or not splitter.use_regex or self.tokenizer.normalizer:
             raise ValueError(f"{path} is not a plain byte-level tokenizer; its texts can't be cut at spaces")
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self.special = [t["content"] for t in settings["added_tokens"]]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def runs(self, text: str | None) -> list[str]:
         """The runs of a text, which joined give the text. A text that holds

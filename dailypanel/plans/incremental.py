@@ -9,6 +9,13 @@ partition overwrite; files of untouched partitions are left as they were.
 Each table has one staging folder that every merge replaces, so staging
 holds one batch's touched partitions, not a copy per batch.
 
+A merge may stop at any step and be run again. The staged partitions are
+marked as pending until they are in place, and the next merge puts pending
+ones in place first, so a stop in the middle of a replacement loses no row.
+The monthly refresh covers every month the batch touches, whether or not this
+attempt changed it, so a repeated batch also finishes what the first attempt
+left out.
+
 The chosen row of a day and key is the maximum of an ordered struct of the
 reported measures, an associative and idempotent choice, so merging batches
 in any order, or one batch twice, gives the table a single pass over all
@@ -82,6 +89,32 @@ def _replace_partitions(df: DataFrame, path: str) -> None:
     )
 
 
+def _set_pending(spark: SparkSession, staging: str, name: str, pending: bool) -> None:
+    state = spark.createDataFrame([(pending,)], "pending boolean").coalesce(1)
+    state.write.mode("overwrite").parquet(f"{staging}_state/{name}")
+
+
+def _put_in_place(spark: SparkSession, staging: str, name: str, table: str) -> None:
+    """Replace the partitions of ``table`` that ``staging/name`` holds."""
+    staged = spark.read.parquet(os.path.join(staging, name))
+    _replace_partitions(staged.drop("_changed", "_touched"), table)
+    _set_pending(spark, staging, name, False)
+
+
+def _finish_pending(spark: SparkSession, staging: str, name: str, table: str) -> None:
+    """Complete the replacement that an earlier merge left half-way. Without
+    a mark (none yet, or stopped while writing it) the table is whole."""
+    state = _read_or_empty(spark, f"{staging}_state/{name}", T.StructType([T.StructField("pending", T.BooleanType())]))
+    if state.where("pending").take(1):
+        _put_in_place(spark, staging, name, table)
+
+
+def _replace_staged(spark: SparkSession, df: DataFrame, staging: str, name: str, table: str) -> None:
+    df.write.mode("overwrite").parquet(os.path.join(staging, name))
+    _set_pending(spark, staging, name, True)
+    _put_in_place(spark, staging, name, table)
+
+
 def batch_best_rows(batch: DataFrame, countries: DataFrame) -> DataFrame:
     """Per (date, country key) of a batch: the best reported row, as the
     clean table's rule chooses it, with calendar columns. An aggregate with
@@ -105,6 +138,7 @@ def merge_clean_batch(spark: SparkSession, batch: DataFrame, countries: DataFram
     grows with the number of batches; the returned groups are valid until
     the next merge into the same staging folder.
     """
+    _finish_pending(spark, staging, "clean", table)
     incoming = batch_best_rows(batch, countries)
     stored = _read_or_empty(spark, table, MERGED_SCHEMA)
     parts = incoming.select(*PARTITIONS).distinct()
@@ -122,17 +156,21 @@ def merge_clean_batch(spark: SparkSession, batch: DataFrame, countries: DataFram
         F.coalesce(F.col("_new_name"), F.col("_old_name")).alias("country_name"),
         chosen.alias("reported"),
         changed.alias("_changed"),
+        F.col("_new").isNotNull().alias("_touched"),
     )
-    staged_path = os.path.join(staging, "clean")
-    merged.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    rows = staged.select(
+    rows = merged.select(
         DATE, KEY, *_filled(), "country_name",
         F.concat(F.lit("Q"), F.quarter(DATE).cast("string")).alias("quarter"),
-        "reported", *PARTITIONS,
+        "reported", *PARTITIONS, "_changed", "_touched",
     )
-    _replace_partitions(rows, table)
-    return staged.where("_changed").select(*MONTH_GROUP).distinct()
+    _replace_staged(spark, rows, staging, "clean", table)
+    return spark.read.parquet(os.path.join(staging, "clean")).where("_changed").select(*MONTH_GROUP).distinct()
+
+
+def touched_groups(spark: SparkSession, staging: str) -> DataFrame:
+    """The (location_key, year, month) groups that the last merged batch has
+    rows for: what the monthly refresh and the alerts must look at."""
+    return spark.read.parquet(os.path.join(staging, "clean")).where("_touched").select(*MONTH_GROUP).distinct()
 
 
 def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
@@ -145,6 +183,7 @@ def refresh_monthly(spark: SparkSession, clean_table: str, monthly_table: str,
     """Recompute the monthly rows of the ``changed`` groups and replace only
     the month partitions holding them; rows of other keys in those months
     are carried over unchanged."""
+    _finish_pending(spark, staging, "monthly", monthly_table)
     clean = read_clean_table(spark, clean_table)
     rows = clean.join(changed, on=list(MONTH_GROUP), how="left_semi")
     recomputed = rollups.monthly_rollup(rows)
@@ -155,9 +194,7 @@ def refresh_monthly(spark: SparkSession, clean_table: str, monthly_table: str,
     )
     cols = [f.name for f in MONTHLY_SCHEMA.fields]
     updated = kept.select(*cols).unionByName(recomputed.select(*cols))
-    staged_path = os.path.join(staging, "monthly")
-    updated.write.mode("overwrite").parquet(staged_path)
-    _replace_partitions(spark.read.parquet(staged_path), monthly_table)
+    _replace_staged(spark, updated, staging, "monthly", monthly_table)
 
 
 def read_monthly_table(spark: SparkSession, monthly_table: str) -> DataFrame:
@@ -189,7 +226,7 @@ def merge_and_refresh(spark: SparkSession, batch: DataFrame, countries: DataFram
     monthly_table = os.path.join(root, "monthly")
     staging = os.path.join(root, "_staging")
     changed = merge_clean_batch(spark, batch, countries, clean_table, staging)
-    refresh_monthly(spark, clean_table, monthly_table, staging, changed)
+    refresh_monthly(spark, clean_table, monthly_table, staging, touched_groups(spark, staging))
     if marts:
         refresh_marts(spark, monthly_table, root)
     return changed

@@ -289,7 +289,7 @@ def active_month_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the in-scope feed rows as the raw CSV zone (replacing it) and
     return the zone as read back with the declared schema."""
-    root = storage.storage_root(spark, data_dir)
+    root = storage.storage_root(spark, data_dir, "raw_ingest")
     pipeline.ingest_raw(load_sources(spark, data_dir), root)
     return storage.read_raw_zone(spark, os.path.join(root, RAW_ZONE))
 
@@ -297,7 +297,7 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw zone and the nine tables, export them as CSV and return
     the export manifest."""
-    root = storage.storage_root(spark, data_dir)
+    root = storage.storage_root(spark, data_dir, "export_all")
     src = load_sources(spark, data_dir)
     pipeline.ingest_raw(src, root)
     pipeline.store_tables(spark, src, root)
@@ -306,13 +306,13 @@ def export_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the refresh and return the read-back audit of its 19 datasets."""
-    root = storage.storage_root(spark, data_dir)
+    root = storage.storage_root(spark, data_dir, "audit_storage")
     return pipeline.refresh(spark, data_dir, root).audit
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage and return the row counts of the nine stored tables."""
-    root = storage.storage_root(spark, data_dir)
+    root = storage.storage_root(spark, data_dir, "full_refresh")
     return pipeline.table_counts(spark, pipeline.refresh(spark, data_dir, root))
 
 
@@ -322,24 +322,24 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Feed validation and skew diagnostics over the whole feed.
 
-def _validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def _validate(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """Classify every feed row and store the valid rows and the quarantine
-    (rows with a rejection reason) under ``validated_feed`` in the storage
-    root; returns the stored classified feed."""
+    (rows with a rejection reason) under ``validated_feed`` in the job's
+    storage root; returns the stored classified feed."""
     src = load_sources(spark, data_dir)
-    path = os.path.join(storage.storage_root(spark, data_dir), VALIDATED_FEED)
+    path = os.path.join(storage.storage_root(spark, data_dir, job), VALIDATED_FEED)
     validation.store_classified(validation.classify_feed(src.feed, src.countries, src.locations), path)
     return validation.read_classified(spark, path)
 
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and store the feed; rows per reason, read back from storage."""
-    return validation.stored_reason_counts(_validate(spark, data_dir))
+    return validation.stored_reason_counts(_validate(spark, data_dir, "feed_validation"))
 
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and store the feed; the quarantined rows with their reason."""
-    return validation.quarantine(_validate(spark, data_dir))
+    return validation.quarantine(_validate(spark, data_dir, "quarantined_rows"))
 
 
 def orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,12 +114,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_base(spark), "checkpoints"))
 
 
-def storage_root(spark: SparkSession, data_dir: str) -> str:
-    """Storage root of the pipeline run over one input folder: a sub-folder
-    of the shared checkpoint folder, named after the input folder so runs
-    over different inputs never overwrite each other."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
-    return os.path.join(checkpoint_base(spark), "dailypanel", digest)
+def storage_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Storage root of one job over one input folder: a sub-folder of the
+    shared checkpoint folder, named after both, so that runs of other jobs or
+    over other inputs never overwrite what a reader still needs."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return os.path.join(checkpoint_base(spark), "dailypanel", job, digest)
 
 
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:

@@ -5,9 +5,10 @@
   restarts (a batch read of the zone reads committed files only).
 * :func:`start_clean_stream` merges every micro-batch into the stored clean
   table and, when asked, refreshes the changed monthly rows and emits
-  alerts for months that first reach the alert threshold. The merge is
-  idempotent (see :mod:`dailypanel.plans.incremental`), so a micro-batch
-  replayed after a failure changes nothing; no row is dropped for
+  alerts for months that first reach the alert threshold. A micro-batch
+  stopped at any step is replayed in full: the merge completes what was left
+  half-way (see :mod:`dailypanel.plans.incremental`), and months and alerts
+  follow from all months the batch touches; no row is dropped for
   lateness, since a revision of any old day simply merges into its month.
 
 Both take the caller's streaming DataFrame and a checkpoint folder on
@@ -73,7 +74,7 @@ def _alert_log(spark: SparkSession, path: str) -> DataFrame | None:
 def emit_alerts(spark: SparkSession, monthly_table: str, alerts: str, batch_id: int,
                 changed: DataFrame, min_cases: int = ALERT_MIN_CASES) -> None:
     """Append alerts for country-months that reach ``min_cases`` for the
-    first time. Only changed months are examined; months alerted by an
+    first time. Only the given months are examined; months alerted by an
     earlier batch are not alerted again. The alerts of a batch replace any
     left by an earlier attempt of the same batch."""
     monthly = incremental.read_monthly_table(spark, monthly_table)
@@ -101,11 +102,12 @@ def start_clean_stream(stream: DataFrame, countries: DataFrame, root: str, check
     alert_path = os.path.join(root, "alerts")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = incremental.merge_clean_batch(spark, batch, countries, clean_table, staging)
+        incremental.merge_clean_batch(spark, batch, countries, clean_table, staging)
+        touched = incremental.touched_groups(spark, staging)
         if monthly or alerts:
-            incremental.refresh_monthly(spark, clean_table, monthly_table, staging, changed)
+            incremental.refresh_monthly(spark, clean_table, monthly_table, staging, touched)
         if alerts:
-            emit_alerts(spark, monthly_table, alert_path, batch_id, changed, min_cases)
+            emit_alerts(spark, monthly_table, alert_path, batch_id, touched, min_cases)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

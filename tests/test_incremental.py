@@ -5,6 +5,9 @@ order, with a batch delivered twice, and across a stream restart."""
 from __future__ import annotations
 
 import os
+import shutil
+
+import pytest
 
 from dailypanel.operators import cleaning, peaks, risk, rollups
 from dailypanel.plans import incremental
@@ -54,6 +57,55 @@ def test_merge_reports_only_changed_months(spark, scratch):
     assert [tuple(r) for r in changed.collect()] == [("AA", 2021, 2)]
 
 
+@pytest.mark.parametrize("stop_at", range(1, 8))
+def test_merge_stopped_anywhere_and_run_again(spark, scratch, monkeypatch, stop_at):
+    """Stop the second batch at its ``stop_at``-th write (staging, mark or
+    replacement), after the old partitions are gone but before the new ones are
+    in place; running the batch again gives the single-pass tables and alerts."""
+    rows, countries = feed_rows(), country_frame(spark)
+    batches = _batches(rows, 2)
+    tables = [os.path.join(scratch, t) for t in ("clean", "monthly")]
+    staging, alerts = os.path.join(scratch, "_staging"), os.path.join(scratch, "alerts")
+
+    def merge(number):
+        incremental.merge_clean_batch(spark, feed_frame(spark, batches[number]), countries, tables[0], staging)
+        touched = incremental.touched_groups(spark, staging)
+        incremental.refresh_monthly(spark, *tables, staging, touched)
+        feed_streams.emit_alerts(spark, tables[1], alerts, number, touched, 50000)
+
+    merge(0)
+    writes = []
+
+    def stopping(write, loses_partitions):
+        def run(*args):
+            writes.append(write)
+            if len(writes) == stop_at:
+                if loses_partitions:
+                    for r in args[0].select("year", "month").distinct().collect():
+                        shutil.rmtree(os.path.join(args[1], f"year={r[0]}", f"month={r[1]}"), ignore_errors=True)
+                raise RuntimeError("stopped")
+            return write(*args)
+
+        return run
+
+    with monkeypatch.context() as patch:
+        for name in ("_set_pending", "_replace_partitions"):
+            patch.setattr(incremental, name, stopping(getattr(incremental, name), name == "_replace_partitions"))
+        if stop_at < 7:
+            with pytest.raises(RuntimeError):
+                merge(1)
+        else:
+            merge(1)  # stopped after its last write: everything is there, and runs again
+    merge(1)
+    clean = cleaning.clean_feed(feed_frame(spark, rows), countries)
+    monthly = rollups.monthly_rollup(clean)
+    _same(incremental.read_clean_table(spark, tables[0]), clean)
+    _same(incremental.read_monthly_table(spark, tables[1]), monthly)
+    alerted = feed_streams.read_alerts(spark, scratch).select("country_name", "year", "month")
+    final = peaks.alert_months(monthly, 50000).select("country_name", "year", "month")
+    assert alerted.count() == alerted.distinct().count() and final.subtract(alerted).count() == 0
+
+
 def _deliver(spark, rows, source):
     feed_frame(spark, rows).write.mode("append").parquet(source)
 

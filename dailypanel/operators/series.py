@@ -199,7 +199,7 @@ def epidemic_waves(clean: DataFrame, threshold: float = WAVE_THRESHOLD,
     A day is active when the smoothed value is at least ``threshold`` times
     the key's highest smoothed value. Active days closer than
     ``min_gap_days`` belong to the same wave; a wave spanning fewer than
-    ``min_days`` days is dropped as noise. Per wave: start, peak (first day
+    ``min_days`` days is marked ``brief``. Per wave: start, peak (first day
     of the highest smoothed value) and end date, the peak's smoothed value,
     the positive cases inside and the span in days, numbered in time order.
     """
@@ -222,11 +222,12 @@ def epidemic_waves(clean: DataFrame, threshold: float = WAVE_THRESHOLD,
         F.sum(F.greatest(F.col("new_confirmed"), F.lit(0))).alias("wave_cases"),
     )
     span = F.datediff("end_date", "start_date") + 1
-    kept = waves.withColumn("days", span).where(F.col("days") >= min_days)
+    kept = waves.withColumn("days", span)
     number = F.row_number().over(Window.partitionBy(KEY).orderBy("start_date"))
     return kept.select(
         KEY, "country_name", number.alias("wave"), "start_date", "peak_date", "end_date",
         F.round("peak_smoothed", 1).alias("peak_smoothed"), "wave_cases", "days",
+        (F.col("days") < min_days).alias("brief"),
     )
 
 
@@ -238,6 +239,8 @@ SERIAL_MAX_DAYS = 20
 R_WINDOW_DAYS = 7
 R_PRIOR_SHAPE = 1.0
 R_PRIOR_SCALE = 5.0
+#: A report covers the days since the one before, at most so many.
+REPORT_MAX_DAYS = 28
 
 
 def serial_weights(mean: float = SERIAL_MEAN_DAYS, sd: float = SERIAL_SD_DAYS,
@@ -254,50 +257,61 @@ def serial_weights(mean: float = SERIAL_MEAN_DAYS, sd: float = SERIAL_SD_DAYS,
 def reproduction_number(clean: DataFrame, window_days: int = R_WINDOW_DAYS,
                         weights: Sequence[float] | None = None,
                         prior_shape: float = R_PRIOR_SHAPE,
-                        prior_scale: float = R_PRIOR_SCALE) -> DataFrame:
+                        prior_scale: float = R_PRIOR_SCALE,
+                        max_report_days: int = REPORT_MAX_DAYS) -> DataFrame:
     """Daily effective reproduction number per key, by the renewal equation.
 
-    Infection pressure on day t is the sum over k of w_k * I_(t-k), with I
-    the daily new cases (negative corrections as 0, missing days as 0) and
-    w the serial-interval weights. Over the last ``window_days`` calendar
-    days, R is the posterior mean of a gamma prior (shape, scale):
+    A country that reports every few days reports the cases of all days since
+    its last report, so each report's cases are spread evenly over those days
+    (``max_report_days`` at most, which then hold all of them); negative
+    corrections count as 0. Infection pressure on day t is the sum over k of
+    w_k * I_(t-k), with I the cases of a day and w the serial-interval
+    weights. Over the last ``window_days`` calendar days, R is the posterior
+    mean of a gamma prior (shape, scale):
     ``(shape + sum I) / (1 / scale + sum pressure)``; ``r_low``/``r_high``
     are a normal approximation of its 95% interval. R is NULL while the
-    window holds no pressure.
+    window holds no pressure. There is a row per reported day.
 
-    Each day's cases are spread to itself (weight 0, carrying the day's own
-    incidence) and to the next ``len(weights)`` days, a fixed fan-out per
-    row, then summed per key and day in one aggregate; days nobody reported
-    are dropped after it. One pass, no join.
+    Each covered day's cases go to itself and, weighted, to the next
+    ``len(weights)`` days, a bounded fan-out per row, and are summed per key
+    and day in one aggregate; days without a report are dropped last.
     """
     w = list(weights) if weights is not None else serial_weights()
-    incidence = clean.select(KEY, "country_name", DATE,
-                             F.greatest(F.col("new_confirmed"), F.lit(0)).alias("incidence"))
+    gap = F.datediff(DATE, F.lag(DATE).over(Window.partitionBy(KEY).orderBy(DATE)))
+    reports = clean.select(
+        KEY, "country_name", DATE, F.greatest(F.col("new_confirmed"), F.lit(0)).alias("_reported"),
+        F.when(gap.isNull(), 1).otherwise(F.least(gap, F.lit(max_report_days))).alias("_days"),
+    )
+    covered = reports.select("*", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)).alias("_back")).select(
+        KEY, "country_name", F.date_sub(DATE, F.col("_back")).alias(DATE),
+        F.when(F.col("_back") == 0, F.col("_reported")).alias("_reported"),
+        (F.col("_reported") / F.col("_days")).alias("incidence"),
+    )
     lags = F.explode(F.arrays_zip(
         F.sequence(F.lit(0), F.lit(len(w))).alias("lag"),
         F.array(F.lit(0.0), *[F.lit(float(x)) for x in w]).alias("weight"),
     )).alias("_lw")
-    spread = incidence.select(KEY, "country_name", DATE, "incidence", lags).select(
-        KEY, "country_name",
-        F.date_add(F.col(DATE), F.col("_lw.lag")).alias(DATE),
-        F.when(F.col("_lw.lag") == 0, F.col("incidence")).alias("_own"),
+    own = F.col("_lw.lag") == 0
+    days = covered.select("*", lags).select(
+        KEY, "country_name", F.date_add(F.col(DATE), F.col("_lw.lag")).alias(DATE),
+        F.when(own, F.col("_reported")).alias("_reported"),
+        F.when(own, F.col("incidence")).otherwise(0.0).alias("incidence"),
         (F.col("incidence") * F.col("_lw.weight")).alias("pressure"),
+    ).groupBy(KEY, "country_name", DATE).agg(
+        F.max("_reported").alias("_reported"), F.sum("incidence").alias("incidence"), F.sum("pressure").alias("pressure")
     )
-    days = spread.groupBy(KEY, "country_name", DATE).agg(
-        F.max("_own").alias("incidence"), F.sum("pressure").alias("pressure")
-    ).where(F.col("incidence").isNotNull())
     win = _by_key_days(-(window_days - 1), 0)
-    sum_i = F.sum("incidence").over(win)
-    sum_p = F.sum("pressure").over(win)
-    framed = days.select(KEY, "country_name", DATE, "incidence",
-                         sum_i.alias("cases_window"), sum_p.alias("pressure_window"))
+    framed = days.select(
+        KEY, "country_name", DATE, "_reported",
+        F.sum("incidence").over(win).alias("cases_window"), F.sum("pressure").over(win).alias("pressure_window"),
+    ).where(F.col("_reported").isNotNull())
     shape = F.lit(prior_shape) + F.col("cases_window")
     rate = F.lit(1.0 / prior_scale) + F.col("pressure_window")
     r = F.when(F.col("pressure_window") > 0, shape / rate)
     sd = F.when(F.col("pressure_window") > 0, F.sqrt(shape) / rate)
     return framed.select(
-        KEY, "country_name", DATE, F.col("incidence").alias("new_confirmed"),
-        "cases_window", F.round("pressure_window", 3).alias("pressure_window"),
+        KEY, "country_name", DATE, F.col("_reported").alias("new_confirmed"),
+        F.round("cases_window", 3).alias("cases_window"), F.round("pressure_window", 3).alias("pressure_window"),
         F.round(r, 4).alias("r_eff"),
         F.round(F.greatest(r - sd * 1.96, F.lit(0.0)), 4).alias("r_low"),
         F.round(r + sd * 1.96, 4).alias("r_high"),
@@ -306,7 +320,10 @@ def reproduction_number(clean: DataFrame, window_days: int = R_WINDOW_DAYS,
 
 # Four-week case forecast from the recent weekly trend.
 
-FORECAST_FIT_WEEKS = 8
+#: A week's weight in the fit halves with every so many weeks of age.
+FORECAST_HALF_LIFE_WEEKS = 3.0
+#: Days of one country this long after most countries' last report are mistyped.
+LATEST_REPORT_DAYS = 180
 FORECAST_HORIZON_WEEKS = 4
 
 
@@ -323,37 +340,45 @@ def weekly_cases(clean: DataFrame) -> DataFrame:
     ).select(KEY, "country_name", "week_start", "cases")
 
 
-def case_forecast(clean: DataFrame, fit_weeks: int = FORECAST_FIT_WEEKS,
+def plausible_days(clean: DataFrame, slack_days: int = LATEST_REPORT_DAYS) -> DataFrame:
+    """Clean rows up to ``slack_days`` after the day that half of the keys'
+    series have ended by: mistyped years far in the future end one series, not
+    most. One date reaches the driver."""
+    ends = clean.groupBy(KEY).agg(F.max(_day_number()).alias("end"))
+    middle = ends.agg(F.percentile_approx("end", 0.5)).first()[0]
+    return clean if middle is None else clean.where(_day_number() <= middle + slack_days)
+
+
+def case_forecast(clean: DataFrame, half_life_weeks: float = FORECAST_HALF_LIFE_WEEKS,
                   horizon_weeks: int = FORECAST_HORIZON_WEEKS) -> DataFrame:
     """Weekly case forecast for the ``horizon_weeks`` weeks after each key's
     last complete week.
 
-    The model is a log-linear trend: ``ln(1 + weekly cases)`` regressed on
-    the week number over the last ``fit_weeks`` complete weeks, with the
-    built-in least-squares aggregates, so each key's fit is one grouped
-    aggregation. ``weekly_growth`` is the fitted factor from one week to the
-    next; forecasts are never negative.
+    The model is a log-linear trend: ``ln(1 + weekly cases)`` regressed on the
+    week number over all complete weeks, whose weights halve with every
+    ``half_life_weeks`` of age, so each key's fit is one grouped aggregation.
+    ``weekly_growth`` is the fitted factor from one week to the next; forecasts
+    are never negative. Days with a mistyped future year take no part.
     """
-    weeks = weekly_cases(clean)
-    recent = Window.partitionBy(KEY).orderBy(F.desc("week_start"))
-    idx = (F.datediff("week_start", F.lit("1970-01-05")) / 7).cast("int")
-    tail = weeks.withColumn("_age", F.row_number().over(recent)).where(
-        F.col("_age") <= fit_weeks
-    ).withColumn("_t", idx).withColumn("_y", F.log1p(F.greatest(F.col("cases"), F.lit(0))))
-    fit = tail.groupBy(KEY, "country_name").agg(
-        F.regr_slope("_y", "_t").alias("_slope"),
-        F.regr_intercept("_y", "_t").alias("_icept"),
-        F.avg("_y").alias("_ybar"),
-        F.max("_t").alias("_last_t"),
-        F.max("week_start").alias("last_week"),
-        F.count(F.lit(1)).alias("fit_weeks"),
+    weeks = weekly_cases(plausible_days(clean))
+    age = F.datediff(F.max("week_start").over(Window.partitionBy(KEY)), F.col("week_start")) / 7
+    weighted = weeks.select(
+        "*", (-age).alias("_t"), F.log1p(F.greatest(F.col("cases"), F.lit(0))).alias("_y"),
+        F.pow(F.lit(0.5), age / half_life_weeks).alias("_w"),
+    )
+    total = lambda *x: F.sum(F.expr(" * ".join(x)))
+    sums = weighted.groupBy(KEY, "country_name").agg(
+        total("_w").alias("w"), total("_w", "_t").alias("wt"), total("_w", "_y").alias("wy"),
+        total("_w", "_t", "_t").alias("wtt"), total("_w", "_t", "_y").alias("wty"),
+        F.max("week_start").alias("last_week"), F.count(F.lit(1)).alias("fit_weeks"),
     )
-    slope = F.coalesce(F.col("_slope"), F.lit(0.0))
-    icept = F.coalesce(F.col("_icept"), F.col("_ybar"))
+    fit = sums.withColumn(
+        "_slope", F.expr("CASE WHEN fit_weeks > 1 THEN (w * wty - wt * wy) / (w * wtt - wt * wt) ELSE 0D END")
+    ).withColumn("_icept", F.expr("(wy - _slope * wt) / w"))
+    slope, icept = F.col("_slope"), F.col("_icept")
     horizon = F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("horizon")
     ahead = fit.select("*", horizon)
-    t = F.col("_last_t") + F.col("horizon")
-    value = F.greatest(F.expm1(icept + slope * t), F.lit(0.0))
+    value = F.greatest(F.expm1(icept + slope * F.col("horizon")), F.lit(0.0))
     return ahead.select(
         KEY, "country_name", "horizon",
         F.date_add("last_week", F.col("horizon") * 7).alias("week_start"),

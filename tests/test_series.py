@@ -151,17 +151,15 @@ def test_epidemic_waves(spark):
         for w in waves:
             start, end = w[0][0][DATE], w[-1][0][DATE]
             span = (end - start).days + 1
-            if span < 14:
-                continue
             number += 1
             peak_s = max(s for _, s in w)
             peak_d = min(r[DATE] for r, s in w if s == peak_s)
             cases = sum(max(r[NEW], 0) for r, _ in w)
             want.append((key, rows[0][NAME], number, start, peak_d, end,
-                         half_up(peak_s, 1), cases, span))
+                         half_up(peak_s, 1), cases, span, span < 14))
     want.sort()
     assert got == want
-    assert sum(1 for w in want if w[0] == "BB") == 2
+    assert sum(1 for w in want if w[0] == "BB" and not w[-1]) == 2
 
 
 def test_reproduction_number(spark):
@@ -170,19 +168,27 @@ def test_reproduction_number(spark):
     got = {(r.location_key, r.date): r for r in series.reproduction_number(clean_frame(spark)).collect()}
     assert len(got) == len(clean_rows())
     for key, rows in by_key(clean_rows()).items():
-        incidence = {r[DATE]: max(r[NEW], 0) for r in rows}
+        # A report's cases belong evenly to the days since the one before.
+        incidence, before = {}, None
+        for r in rows:
+            covered = min((r[DATE] - before).days, 28) if before else 1
+            for k in range(covered):
+                incidence[r[DATE] - dt.timedelta(days=k)] = max(r[NEW], 0) / covered
+            before = r[DATE]
+        first, last = min(incidence), max(incidence)
         pressure = {}
-        for d in incidence:
+        for n in range((last - first).days + 1):
+            d = first + dt.timedelta(days=n)
             pressure[d] = sum(w * incidence.get(d - dt.timedelta(days=k), 0)
                               for k, w in enumerate(weights, start=1))
         for r in rows:
             d = r[DATE]
             span = [x for x in incidence if 0 <= (d - x).days <= 6]
             cases_w = sum(incidence[x] for x in span)
-            press_w = sum(pressure[x] for x in span)
+            press_w = sum(p for x, p in pressure.items() if 0 <= (d - x).days <= 6)
             row = got[(key, d)]
-            assert row.new_confirmed == incidence[d]
-            assert row.cases_window == cases_w
+            assert row.new_confirmed == max(r[NEW], 0)
+            assert math.isclose(row.cases_window, cases_w, abs_tol=1e-3)
             assert math.isclose(row.pressure_window, press_w, rel_tol=1e-9, abs_tol=1e-3)
             if press_w > 1e-12:
                 shape, rate = 1.0 + cases_w, 0.2 + press_w
@@ -204,14 +210,14 @@ def test_case_forecast(spark):
         for r in rows:
             ws = r[DATE] - dt.timedelta(days=r[DATE].weekday())
             weeks[ws] = weeks.get(ws, 0) + r[NEW]
-        complete = sorted(w for w in weeks if w + dt.timedelta(days=6) <= last_day)[-8:]
+        complete = sorted(w for w in weeks if w + dt.timedelta(days=6) <= last_day)
         if not complete:
             continue
         want_keys.add(key)
         t = np.array([(w - epoch_monday).days // 7 for w in complete], dtype="float64")
         y = np.log1p(np.maximum([weeks[w] for w in complete], 0))
         if len(t) >= 2:
-            slope, icept = np.polyfit(t, y, 1)
+            slope, icept = np.polyfit(t, y, 1, w=0.5 ** ((t[-1] - t) / 6))  # polyfit squares the weights
         else:
             slope, icept = 0.0, float(y.mean())
         for h in range(1, 5):
@@ -280,3 +286,28 @@ def test_reproduction_number_of_steady_and_growing_curves(spark):
     assert got[("FL", day(59))] == pytest.approx(1.0, abs=0.01)
     expected = 1 / sum(w * math.exp(-growth * k) for k, w in enumerate(weights, start=1))
     assert got[("UP", day(59))] == pytest.approx(expected, rel=0.02)
+
+
+@pytest.mark.parametrize("every", [1, 2, 4, 7])
+def test_reproduction_number_of_sparse_reports(spark, every):
+    # A made-up flat epidemic of 100 cases a day, reported every few days.
+    rows = [("FL", "Flat", day(n), 100 * every, 0) for n in range(0, 120, every)]
+    got = series.reproduction_number(clean_frame(spark, rows)).orderBy("date").collect()
+    assert all(r.r_eff == pytest.approx(1.0, abs=0.05) for r in got if r.date >= day(50))
+
+
+def test_mistyped_year_does_not_move_the_forecast(spark):
+    rows = [(k, k, day(n), 100 + n, 0) for k in ("AA", "BB", "CC") for n in range(90)]
+    typo = [("AA", "AA", dt.date(2202, 6, 1), 5, 0)]
+    forecast = lambda r: sorted(map(tuple, series.case_forecast(clean_frame(spark, r)).collect()))
+    assert forecast(rows + typo) == forecast(rows)
+
+
+def test_mistyped_year_does_not_move_the_clusters(spark):
+    curves = {"AA": range(1, 13), "BB": range(2, 14), "CC": range(12, 0, -1)}
+    rows = [(k, k, 2021, m, 10 * c) for k, cases in curves.items() for m, c in enumerate(cases, 1)]
+    schema = "location_key string, country_name string, year int, month int, cases long"
+    clusters = lambda r: sorted(
+        map(tuple, clustering.country_curve_clusters(spark.createDataFrame(r, schema), k=2).drop("distance").collect())
+    )
+    assert clusters(rows + [("AA", "AA", 2202, 6, 5)]) == clusters(rows)

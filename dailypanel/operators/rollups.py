@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import (
+    KEY,
     MONTHLY_COLUMNS,
     QUARTER_SERIES_KEY,
     QUARTERLY_COLUMNS,
@@ -95,6 +96,18 @@ def weekly_rollup(clean: DataFrame) -> DataFrame:
     )
 
 
+def incidence_per_100k(monthly: DataFrame, population: DataFrame) -> DataFrame:
+    """Monthly cases and deaths per 100,000 inhabitants, so that countries of
+    different size compare. A month of a country without a positive population
+    figure keeps its row with NULL rates."""
+    inhabitants = population.groupBy(F.col("country_code").alias(KEY)).agg(F.max("population").alias("population"))
+    rate = lambda count: F.when(F.col("population") > 0, F.col(count) / F.col("population") * 100000)
+    return monthly.join(inhabitants, KEY, "left").select(
+        KEY, "country_name", "year", "month", "cases", "deaths", "population",
+        rate("cases").alias("cases_per_100k"), rate("deaths").alias("deaths_per_100k"),
+    )
+
+
 def region_by_quarter(quarterly: DataFrame) -> DataFrame:
     """Cases and deaths summed over countries per year and quarter."""
     return (
@@ -238,6 +251,13 @@ MONTHLY_ROLLUP_SQL = with_ctes(CLEAN_CTES, MONTHLY_CTE, "SELECT * FROM monthly")
 QUARTERLY_ROLLUP_SQL = with_ctes(CLEAN_CTES, QUARTERLY_CTE, "SELECT * FROM quarterly")
 YEARLY_ROLLUP_SQL = with_ctes(CLEAN_CTES, YEARLY_CTE, "SELECT * FROM yearly")
 
+INCIDENCE_PER_100K_SQL = with_ctes(CLEAN_CTES, MONTHLY_CTE, """
+SELECT location_key, country_name, year, month, cases, deaths, population,
+       CASE WHEN population > 0 THEN cases / population * 100000 END AS cases_per_100k,
+       CASE WHEN population > 0 THEN deaths / population * 100000 END AS deaths_per_100k
+FROM monthly LEFT JOIN (SELECT country_code, max(population) AS population FROM population GROUP BY country_code)
+  ON country_code = location_key""")
+
 REGION_BY_QUARTER_SQL = with_ctes(CLEAN_CTES, QUARTERLY_CTE, """
 SELECT year, quarter, CAST(sum(cases) AS BIGINT) AS cases, CAST(sum(deaths) AS BIGINT) AS deaths
 FROM quarterly GROUP BY year, quarter""")

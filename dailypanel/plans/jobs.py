@@ -173,6 +173,12 @@ def yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.yearly_series(_yearly(load_sources(spark, data_dir)))
 
 
+def incidence_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rates per 100,000 inhabitants, from the feed and the population table."""
+    population = spark.read.parquet(f"{data_dir}/population.parquet")
+    return rollups.incidence_per_100k(_monthly(load_sources(spark, data_dir)), population)
+
+
 def top_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.top_quarters(_quarterly(load_sources(spark, data_dir)))
 

@@ -15,7 +15,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-INPUT_TABLES = ("epidemiology", "countries", "locations")
+INPUT_TABLES = ("epidemiology", "countries", "locations", "population")
 
 
 def data_root() -> str:

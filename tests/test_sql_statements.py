@@ -42,6 +42,7 @@ PAIRS = {
     "quarterly_rollup": (jobs.quarterly_rollup, rollups.QUARTERLY_ROLLUP_SQL),
     "yearly_rollup": (jobs.yearly_rollup, rollups.YEARLY_ROLLUP_SQL),
     "yearly_mart": (jobs.yearly_mart, rollups.YEARLY_ROLLUP_SQL),
+    "incidence_per_100k": (jobs.incidence_per_100k, rollups.INCIDENCE_PER_100K_SQL),
     "region_by_quarter": (jobs.region_by_quarter, rollups.REGION_BY_QUARTER_SQL),
     "region_by_year": (jobs.region_by_year, rollups.REGION_BY_YEAR_SQL),
     "country_totals": (jobs.country_totals, rollups.COUNTRY_TOTALS_SQL),

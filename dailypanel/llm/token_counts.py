@@ -47,7 +47,7 @@ def piece_counts(rows: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                 frequent: int = 200_000) -> DataFrame:
+                 frequent: int = 600_000) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every document.
 
     ``tokenizer`` is the path of a byte-level ``tokenizers`` file that every

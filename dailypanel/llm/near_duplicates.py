@@ -48,8 +48,9 @@ def set_key(shingles: np.ndarray) -> bytes | None:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """For each coordinate the smallest hash under its own hash function."""
-    return np.array([(shingles * f).min() >> np.uint64(32) for f in _FACTORS], np.uint32)
+    """For each coordinate the smallest hash under its own hash function, with
+    the coordinate in the upper bits: each value names one posting list."""
+    return np.array([k << 32 | int((shingles * f).min() >> np.uint64(32)) for k, f in enumerate(_FACTORS)], np.int64)
 
 
 def shared_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
@@ -156,37 +157,41 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     signed = stored(
         map_columns(rows, _signer(width), "doc_id long, n_shingles long, set_key binary, signature array<long>"), "signatures"
     )
-    # One entry per distinct set, named after its smallest document.
+    # One entry per distinct set, named after its smallest document. Posts carry
+    # a short key; sets that share one would only be compared once more.
     entries = stored(
         signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
-        .agg(F.min("doc_id").alias("entry"), F.first("signature").alias("signature")), "entries",
+        .agg(F.min("doc_id").alias("entry"), F.first("signature").alias("signature"))
+        .withColumn("key", F.xxhash64("set_key")), "entries",
     )
-    posts = entries.select("set_key", F.posexplode("signature").alias("coordinate", "value"))
-    lists = ("coordinate", "value")
-    shared = posts.groupBy(*lists).count().where("count > 1").drop("count")
+    posts = entries.select("key", F.explode("signature").alias("list"))
+    shared = posts.groupBy("list").count().where("count > 1").drop("count")
     colliding = stored(
-        posts.join(shared, list(lists)).groupBy("set_key").count().where(F.col("count") >= LEAST_MATCHES)
-        .drop("count").join(entries, "set_key"), "colliding",
+        posts.join(shared, "list").groupBy("key").count().where(F.col("count") >= LEAST_MATCHES)
+        .drop("count").join(entries, "key"), "colliding",
     )
-    posts = colliding.select("set_key", F.posexplode(F.slice("signature", 1, PREFIX)).alias(*lists))
+    posts = colliding.select("key", F.explode(F.slice("signature", 1, PREFIX)).alias("list"))
     # Lists with the same members (equal counts and sums of hashes) are merged once.
-    members = posts.groupBy(*lists).agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("members")
+    members = posts.groupBy("list").agg(
+        F.count("*").alias("n"), F.sum(F.col("key").cast("decimal(38,0)")).alias("members")
     ).where("n > 1")
-    merged = members.groupBy("n", "members").agg(F.min(F.struct(*lists)).alias("list")).select("list.*", "n")
+    merged = members.groupBy("n", "members").agg(F.min("list").alias("list")).select("list", "n")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     pieces = (
-        posts.join(merged, list(lists)).withColumn("own", F.pmod(F.xxhash64("set_key"), blocks).cast("int"))
+        posts.join(merged, "list").withColumn("own", F.pmod("key", blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("set_key", F.xxhash64(*lists, F.least("own", "other"), F.greatest("own", "other")).alias("piece"))
+        .select("key", F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other")).alias("piece"))
     )
     # The full sets of the entries that are left, made again from their texts.
-    texts = rows.join(colliding.select(F.col("entry").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # Their ids are stored first: the planner then knows how few they are and
+    # leaves the texts where they lie, unless there are too many to broadcast.
+    left = stored(colliding.select(F.col("entry").alias("doc_id")).distinct(), "colliding-ids")
+    texts = rows.join(left, "doc_id", "left_semi")
     sets = map_columns(texts, _set_maker(width), "set_key binary, shingles binary").dropDuplicates(["set_key"])
     ready = stored(colliding.join(sets, "set_key"), "shingle-sets")
     pickle_package_by_value()
     links = (
-        pieces.join(ready, "set_key").select("piece", "entry", "signature", "shingles")
+        pieces.join(ready, "key").select("piece", "entry", "signature", "shingles")
         .repartition("piece").sortWithinPartitions("piece").mapInArrow(_linker(percent), "a long, b long")
     )
     found = connected_components(links).withColumnRenamed("id", "entry")

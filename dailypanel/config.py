@@ -115,6 +115,7 @@ STORED_TABLES = (
 )
 RAW_ZONE = "raw"
 EXPORT_SUFFIX = "_csv"
+TOP_RANKED_EXPORT = "datamart_3_ranking_top_csv"
 
 # Report parameters used by the published reports.
 SERIES_KEYS = ("VN", "ID")

@@ -100,13 +100,16 @@ def scope_keys(feed: DataFrame, countries: DataFrame, level: str | Sequence[str]
     return rows.join(codes, country_prefix(rows[KEY]) == codes["country_code"], "inner").drop("country_code")
 
 
+def reported_rows(feed: DataFrame, countries: DataFrame, level: str | Sequence[str] = "country") -> DataFrame:
+    """One row per valid date and key of a level, measures as reported: those
+    missing are still NULL."""
+    return deduplicate(drop_null_keys(parse_dates(scope_keys(feed, countries, level))))
+
+
 def clean_level(feed: DataFrame, countries: DataFrame, level: str | Sequence[str] = "country") -> DataFrame:
     """Clean table of one key level, or of several levels in one pass (see
     the module steps); a key's level follows from the key itself."""
-    scoped = scope_keys(feed, countries, level)
-    parsed = drop_null_keys(parse_dates(scoped))
-    best = deduplicate(parsed)
-    return add_calendar(fill_measures(best)).select(*CLEAN_COLUMNS)
+    return add_calendar(fill_measures(reported_rows(feed, countries, level))).select(*CLEAN_COLUMNS)
 
 
 def clean_feed(feed: DataFrame, countries: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ result with the location index, instead of joining every feed row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,87 +41,49 @@ def _reason(key: Column, in_scope: Column, date_state: Column, known: Column) ->
     )
 
 
-def _key_facts(keys: DataFrame, countries: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per distinct feed key: in scope (prefix is an in-region code) and known
-    (listed in the location index). ``keys`` has one row per key."""
-    codes = region_codes(countries).select(F.col("country_code").alias("_code")).distinct()
-    listed = locations.select(F.col("location_key").alias("_listed")).distinct()
-    return (
-        keys.join(codes, country_prefix(keys[KEY]) == codes["_code"], "left")
-        .join(listed, keys[KEY] == listed["_listed"], "left")
-        .select(
-            KEY,
-            F.col("_code").isNotNull().alias("in_scope"),
-            F.col("_listed").isNotNull().alias("known"),
-        )
-    )
-
-
-def reason_counts(feed: DataFrame, countries: DataFrame, locations: DataFrame) -> DataFrame:
-    """Number of feed rows per validation reason; rows add up to the feed.
-
-    The feed is reduced to counts per (key, date state) before the join with
-    the location index, whose size grows with the data.
-    """
-    per_key = feed.groupBy(KEY, _date_state(F.col(DATE)).alias("date_state")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    keys = per_key.select(KEY).where(F.col(KEY).isNotNull()).distinct()
-    facts = _key_facts(keys, countries, locations)
-    joined = per_key.join(facts, on=KEY, how="left")
-    reason = _reason(
-        F.col(KEY), F.coalesce(F.col("in_scope"), F.lit(False)), F.col("date_state"),
-        F.coalesce(F.col("known"), F.lit(False)),
-    )
-    return joined.groupBy(reason.alias("reason")).agg(F.sum("rows").alias("rows")).orderBy("reason")
-
+def classify_feed(feed: DataFrame, countries: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Every feed row with its ``reason``, in one pass over the feed.
 
-def classify_feed(feed: DataFrame, countries: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every feed row with its ``reason``, for splitting into valid rows and
-    a quarantine, in one pass over the feed.
-
-    Each row is looked up by key prefix in the distinct region codes and by
-    key in the distinct location index (left joins, so no row is lost or
-    doubled). Both sides are small next to the feed: the planner broadcasts
-    them when their measured size allows, and otherwise shuffles the feed
-    into a sort-merge join whose skewed partitions adaptive execution splits.
+    ``unknown`` lists the in-scope keys without an entry in the location index
+    (see :func:`orphan_locations`), each once. That list is short, while the
+    index grows with the data: stored before it is joined, it is measured
+    small by the planner and the feed's rows stay where they are.
     """
     codes = region_codes(countries).select(F.col("country_code").alias("_code")).distinct()
-    listed = locations.select(F.col("location_key").alias("_listed")).distinct()
+    unlisted = unknown.select(F.col(KEY).alias("_unlisted"))
     joined = (
         feed.join(codes, country_prefix(feed[KEY]) == codes["_code"], "left")
-        .join(listed, feed[KEY] == listed["_listed"], "left")
+        .join(unlisted, feed[KEY] == unlisted["_unlisted"], "left")
     )
     reason = _reason(
-        F.col(KEY), F.col("_code").isNotNull(), _date_state(F.col(DATE)), F.col("_listed").isNotNull(),
+        F.col(KEY), F.col("_code").isNotNull(), _date_state(F.col(DATE)), F.col("_unlisted").isNull(),
     )
     return joined.withColumn("reason", reason).select(*feed.columns, "reason")
 
 
-def store_classified(classified: DataFrame, path: str) -> None:
-    """Replace ``path`` with the classified feed partitioned by ``reason``.
+def store_classified(classified: DataFrame, path: str) -> dict[str, int]:
+    """Replace ``path`` with the valid and the rejected rows, partitioned by
+    ``reason``, and return the feed's rows per reason that occurs.
 
-    One pass over the feed writes both outputs: ``reason=valid`` holds the
-    valid rows unchanged, the rejection reasons form the quarantine. Each
-    task writes at most one file per reason it meets.
+    Rows out of scope are counted in the same pass but not stored.
+    ``reason=valid`` holds the valid rows unchanged, the rejection reasons
+    form the quarantine.
     """
-    classified.write.mode("overwrite").partitionBy("reason").parquet(path)
+    counts = Observation("feed_validation")
+    counted = classified.observe(counts, *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
+    counted.where(F.col("reason") != "out_of_scope").write.mode("overwrite").partitionBy("reason").parquet(path)
+    return {reason: n for reason, n in sorted(counts.get.items()) if n}
 
 
 def read_classified(spark: SparkSession, path: str) -> DataFrame:
-    """The stored classified feed; readers filtering on ``reason`` read only
-    that reason's folder."""
+    """The stored valid and rejected rows; readers filtering on ``reason``
+    read only that reason's folder."""
     return spark.read.schema(CLASSIFIED_SCHEMA).parquet(path)
 
 
-def stored_reason_counts(classified: DataFrame) -> DataFrame:
-    """``reason, rows`` of a classified feed, by reason."""
-    return classified.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).orderBy("reason")
-
-
 def quarantine(classified: DataFrame) -> DataFrame:
-    """Rejected rows (neither valid nor simply out of scope), with reason."""
-    return classified.where(~F.col("reason").isin("valid", "out_of_scope"))
+    """Rejected rows, with reason."""
+    return classified.where(F.col("reason") != "valid")
 
 
 def valid_rows(classified: DataFrame) -> DataFrame:

@@ -12,7 +12,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import RAW_ZONE
+from ..config import (
+    CLEAN_TABLE,
+    GROWTH_TABLE,
+    MONTHLY_TABLE,
+    PEAK_TABLE,
+    QUARTERLY_TABLE,
+    RANKING_TABLE,
+    RAW_ZONE,
+    RISK_TABLE,
+    YEARLY_MART_TABLE,
+    YEARLY_TABLE,
+)
 from ..operators import (
     cleaning,
     clustering,
@@ -21,6 +32,7 @@ from ..operators import (
     peaks,
     quality,
     ranking,
+    reporting,
     risk,
     rollups,
     series,
@@ -31,6 +43,7 @@ from ..sources.feed import Sources, ingest_by_prefix, load_sources
 from . import pipeline
 
 VALIDATED_FEED = "validated_feed"
+UNKNOWN_LOCATIONS = "unknown_locations"
 
 
 def _raw(src: Sources) -> DataFrame:
@@ -42,31 +55,36 @@ def _clean(src: Sources) -> DataFrame:
 
 
 def _monthly(src: Sources) -> DataFrame:
-    return rollups.monthly_rollup(_clean(src))
+    return pipeline.from_feed(src, MONTHLY_TABLE)
 
 
 def _quarterly(src: Sources) -> DataFrame:
-    return rollups.quarterly_rollup(_clean(src))
+    return pipeline.from_feed(src, QUARTERLY_TABLE)
 
 
 def _yearly(src: Sources) -> DataFrame:
-    return rollups.yearly_rollup(_clean(src))
+    return pipeline.from_feed(src, YEARLY_TABLE)
 
 
 def _risk(src: Sources) -> DataFrame:
-    return risk.risk_mart(_monthly(src))
+    return pipeline.from_feed(src, RISK_TABLE)
 
 
 def _growth(src: Sources) -> DataFrame:
-    return growth.growth_mart(_monthly(src))
+    return pipeline.from_feed(src, GROWTH_TABLE)
 
 
 def _ranking(src: Sources) -> DataFrame:
-    return ranking.rank_countries(_monthly(src))
+    return pipeline.from_feed(src, RANKING_TABLE)
 
 
 def _peak(src: Sources) -> DataFrame:
-    return peaks.peak_month(_monthly(src))
+    return pipeline.from_feed(src, PEAK_TABLE)
+
+
+def _deliver(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Store one table (and export it, if it is a mart) and return it as stored."""
+    return pipeline.deliver(load_sources(spark, data_dir), storage.storage_root(spark, data_dir, name), name).table
 
 
 # Profiling of the raw zone.
@@ -130,19 +148,21 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 # Clean table and rollups.
 
 def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(load_sources(spark, data_dir))
+    """Store the clean table and return it as stored."""
+    root = storage.storage_root(spark, data_dir, CLEAN_TABLE)
+    return pipeline.store_clean(spark, load_sources(spark, data_dir), root).table
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _monthly(load_sources(spark, data_dir))
+    return _deliver(spark, data_dir, MONTHLY_TABLE)
 
 
 def quarterly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _quarterly(load_sources(spark, data_dir))
+    return _deliver(spark, data_dir, QUARTERLY_TABLE)
 
 
 def yearly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _yearly(load_sources(spark, data_dir))
+    return _deliver(spark, data_dir, YEARLY_TABLE)
 
 
 def weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,13 +212,13 @@ def yearly_leader(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _yearly(load_sources(spark, data_dir))
+    return _deliver(spark, data_dir, YEARLY_MART_TABLE)
 
 
 # Marts and their reports.
 
 def risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _risk(load_sources(spark, data_dir))
+    return _deliver(spark, data_dir, RISK_TABLE)
 
 
 def spread_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +242,7 @@ def worst_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def growth_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _growth(load_sources(spark, data_dir))
+    return _deliver(spark, data_dir, GROWTH_TABLE)
 
 
 def trend_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +266,7 @@ def weekly_growth_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ranking(load_sources(spark, data_dir))
+    return _deliver(spark, data_dir, RANKING_TABLE)
 
 
 def top_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +290,7 @@ def month_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _peak(load_sources(spark, data_dir))
+    return _deliver(spark, data_dir, PEAK_TABLE)
 
 
 def top_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,13 +333,13 @@ def export_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the refresh and return the read-back audit of its 19 datasets."""
     root = storage.storage_root(spark, data_dir, "audit_storage")
-    return pipeline.refresh(spark, data_dir, root).audit
+    return pipeline.refresh(spark, load_sources(spark, data_dir), root).audit
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage and return the row counts of the nine stored tables."""
     root = storage.storage_root(spark, data_dir, "full_refresh")
-    return pipeline.table_counts(spark, pipeline.refresh(spark, data_dir, root))
+    return pipeline.table_counts(spark, pipeline.refresh(spark, load_sources(spark, data_dir), root))
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,24 +348,26 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Feed validation and skew diagnostics over the whole feed.
 
-def _validate(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """Classify every feed row and store the valid rows and the quarantine
-    (rows with a rejection reason) under ``validated_feed`` in the job's
-    storage root; returns the stored classified feed."""
-    src = load_sources(spark, data_dir)
-    path = os.path.join(storage.storage_root(spark, data_dir, job), VALIDATED_FEED)
-    validation.store_classified(validation.classify_feed(src.feed, src.countries, src.locations), path)
-    return validation.read_classified(spark, path)
+def _validate(spark: SparkSession, data_dir: str, job: str) -> tuple[dict[str, int], DataFrame]:
+    """Classify every feed row and store the valid rows and the quarantine in
+    the job's storage root; returns the rows per reason and what was stored."""
+    src, root = load_sources(spark, data_dir), storage.storage_root(spark, data_dir, job)
+    storage.write_table(validation.orphan_locations(src.feed, src.countries, src.locations), root, UNKNOWN_LOCATIONS)
+    unknown = storage.read_table(spark, root, UNKNOWN_LOCATIONS)
+    path = os.path.join(root, VALIDATED_FEED)
+    counts = validation.store_classified(validation.classify_feed(src.feed, src.countries, unknown), path)
+    return counts, validation.read_classified(spark, path)
 
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and store the feed; rows per reason, read back from storage."""
-    return validation.stored_reason_counts(_validate(spark, data_dir, "feed_validation"))
+    """Validate and store the feed; rows per reason."""
+    counts, _ = _validate(spark, data_dir, "feed_validation")
+    return spark.createDataFrame(list(counts.items()), "reason string, rows bigint")
 
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and store the feed; the quarantined rows with their reason."""
-    return validation.quarantine(_validate(spark, data_dir, "quarantined_rows"))
+    return validation.quarantine(_validate(spark, data_dir, "quarantined_rows")[1])
 
 
 def orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,6 +415,26 @@ def cumulative_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.cumulative_consistency(_clean(load_sources(spark, data_dir)))
 
 
+# How countries report.
+
+def reporting_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.reporting_delay_profile(_clean(load_sources(spark, data_dir)))
+
+
+def gap_free_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.gap_free_daily_series(_clean(load_sources(spark, data_dir)))
+
+
+def test_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return reporting.test_positivity(src.feed, src.countries)
+
+
+def epidemic_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return reporting.epidemic_arrival(src.feed, src.countries, src.locations)
+
+
 # Daily-series analytics.
 
 def rolling_week_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,10 @@ from pyspark.sql import types as T
 
 from ..config import (
     CLEAN_TABLE,
+    DATE,
+    EXPORT_SUFFIX,
     GROWTH_TABLE,
+    KEY,
     MONTHLY_TABLE,
     PEAK_TABLE,
     QUARTERLY_TABLE,
@@ -31,52 +35,141 @@ from ..config import (
     RAW_ZONE,
     RISK_TABLE,
     STORED_TABLES,
+    TOP_RANKED_EXPORT,
     YEARLY_MART_TABLE,
     YEARLY_TABLE,
 )
-from ..operators import cleaning, growth, peaks, ranking, risk, rollups
+from ..functions import valid_date
+from ..operators import cleaning, growth, peaks, quality, ranking, risk, rollups
 from ..session import build_session
 from ..sources import storage
 from ..sources.feed import Sources, ingest_by_prefix, load_sources
 
 
+@dataclass(frozen=True)
+class Stage:
+    """How one stored table follows from another, and its reports."""
+
+    source: str
+    build: Callable[[DataFrame], DataFrame]
+    reports: dict[str, Callable[[DataFrame], DataFrame]]
+
+
+STAGES = {
+    MONTHLY_TABLE: Stage(CLEAN_TABLE, rollups.monthly_rollup, {"monthly_series": rollups.monthly_series}),
+    QUARTERLY_TABLE: Stage(CLEAN_TABLE, rollups.quarterly_rollup, {
+        "quarterly_series": rollups.quarterly_series,
+        "region_by_quarter": rollups.region_by_quarter,
+        "top_quarters": rollups.top_quarters,
+    }),
+    YEARLY_TABLE: Stage(CLEAN_TABLE, rollups.yearly_rollup, {
+        "yearly_series": rollups.yearly_series,
+        "region_by_year": rollups.region_by_year,
+        "country_totals": rollups.country_totals,
+    }),
+    RISK_TABLE: Stage(MONTHLY_TABLE, risk.risk_mart, {
+        "spread_distribution": risk.spread_distribution,
+        "fatality_distribution": risk.fatality_distribution,
+        "severe_months": risk.severe_months,
+        "fatality_stats": risk.fatality_stats,
+        "worst_month": risk.worst_month,
+    }),
+    GROWTH_TABLE: Stage(MONTHLY_TABLE, growth.growth_mart, {
+        "trend_distribution": growth.trend_distribution,
+        "top_surges": growth.top_surges,
+        "growth_stats": growth.growth_stats,
+        "growth_series": growth.growth_series,
+    }),
+    RANKING_TABLE: Stage(MONTHLY_TABLE, ranking.rank_countries, {
+        "top_ranked_in_year": ranking.top_ranked_in_year,
+        "months_ranked_first": ranking.months_ranked_first,
+        "months_in_top": ranking.months_in_top,
+        "month_leaderboard": ranking.month_leaderboard,
+    }),
+    YEARLY_MART_TABLE: Stage(YEARLY_TABLE, lambda yearly: yearly, {
+        "yearly_summary": rollups.yearly_summary,
+        "yearly_leader": rollups.yearly_leader,
+        "yearly_series": rollups.yearly_series,
+    }),
+    PEAK_TABLE: Stage(MONTHLY_TABLE, peaks.peak_month, {"peak_comparison": peaks.peak_comparison}),
+}
+MARTS = (RISK_TABLE, GROWTH_TABLE, RANKING_TABLE, YEARLY_MART_TABLE, PEAK_TABLE)
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table as stored, the rows written and its reports by name (lazy)."""
+
+    table: DataFrame
+    rows: int
+    reports: dict[str, DataFrame]
+
+
 def ingest_raw(src: Sources, root: str) -> int:
     """Store the in-scope feed rows as the raw zone; returns rows written."""
     return storage.write_raw_zone(ingest_by_prefix(src.feed, src.countries), os.path.join(root, RAW_ZONE))
 
 
-def store_tables(spark: SparkSession, src: Sources, root: str) -> dict[str, int]:
-    """Build and store the nine tables from the stored raw zone; returns the
-    rows written per table."""
-    counts: dict[str, int] = {}
-    raw = storage.read_raw_zone(spark, os.path.join(root, RAW_ZONE))
-    counts[CLEAN_TABLE] = storage.write_table(cleaning.clean_feed(raw, src.countries), root, CLEAN_TABLE)
+def store_clean(spark: SparkSession, src: Sources, root: str) -> StoredTable:
+    """Replace the stored clean table, built from the feed itself, which prunes
+    columns and splits files where the CSV zone can't. Its reports are the
+    cleaning funnel and the check for NULLs that are left."""
+    rows = storage.write_table(cleaning.clean_feed(src.feed, src.countries), root, CLEAN_TABLE)
+    clean = storage.read_table(spark, root, CLEAN_TABLE)
+    raw = ingest_by_prefix(src.feed, src.countries)
+    return StoredTable(clean, rows, {
+        "cleaning_funnel": quality.cleaning_funnel(raw), "check_not_null": quality.check_not_null(clean),
+    })
+
+
+def store_stage(source: DataFrame, root: str, name: str) -> StoredTable:
+    """Build the table ``name`` from its source table and replace it."""
+    stage = STAGES[name]
+    rows = storage.write_table(stage.build(source), root, name)
+    table = storage.read_table(source.sparkSession, root, name)
+    return StoredTable(table, rows, {report: build(table) for report, build in stage.reports.items()})
+
+
+def export_top_ranked(ranked: DataFrame, root: str) -> int:
+    """Export the top three countries of every month as one headered CSV part."""
+    return storage.export_csv(ranking.top_ranked(ranked), os.path.join(root, TOP_RANKED_EXPORT), single_part=True)
+
+
+def from_feed(src: Sources, name: str) -> DataFrame:
+    """A stored table's rows as one lazy plan over the feed."""
+    if name == CLEAN_TABLE:
+        return cleaning.clean_feed(src.feed, src.countries)
+    return STAGES[name].build(from_feed(src, STAGES[name].source))
 
+
+def deliver(src: Sources, root: str, name: str) -> StoredTable:
+    """Bring one table up to date by itself: build it from the feed, store it
+    and, if it is a mart, export it as CSV (of the ranking, the top three)."""
+    stored = store_stage(from_feed(src, STAGES[name].source), root, name)
+    if name == RANKING_TABLE:
+        export_top_ranked(stored.table, root)
+    elif name in MARTS:
+        storage.export_csv(stored.table, os.path.join(root, name + EXPORT_SUFFIX), single_part=True)
+    return stored
+
+
+def store_tables(spark: SparkSession, src: Sources, root: str) -> dict[str, StoredTable]:
+    """Build and store the nine tables, each from the stored one before it."""
+    done = {CLEAN_TABLE: store_clean(spark, src, root)}
     # Tables of one level depend only on the stored level before them, so
     # each level's writes are submitted together.
-    clean = storage.read_table(spark, root, CLEAN_TABLE)
-    counts.update(storage.run_concurrently({
-        MONTHLY_TABLE: lambda: storage.write_table(rollups.monthly_rollup(clean), root, MONTHLY_TABLE),
-        QUARTERLY_TABLE: lambda: storage.write_table(rollups.quarterly_rollup(clean), root, QUARTERLY_TABLE),
-        YEARLY_TABLE: lambda: storage.write_table(rollups.yearly_rollup(clean), root, YEARLY_TABLE),
-    }))
-
-    monthly = storage.read_table(spark, root, MONTHLY_TABLE)
-    yearly = storage.read_table(spark, root, YEARLY_TABLE)
-    counts.update(storage.run_concurrently({
-        RISK_TABLE: lambda: storage.write_table(risk.risk_mart(monthly), root, RISK_TABLE),
-        GROWTH_TABLE: lambda: storage.write_table(growth.growth_mart(monthly), root, GROWTH_TABLE),
-        RANKING_TABLE: lambda: storage.write_table(ranking.rank_countries(monthly), root, RANKING_TABLE),
-        YEARLY_MART_TABLE: lambda: storage.write_table(yearly, root, YEARLY_MART_TABLE),
-        PEAK_TABLE: lambda: storage.write_table(peaks.peak_month(monthly), root, PEAK_TABLE),
-    }))
-    return counts
+    for level in ((MONTHLY_TABLE, QUARTERLY_TABLE, YEARLY_TABLE), MARTS):
+        done.update(storage.run_concurrently({
+            name: lambda name=name: store_stage(done[STAGES[name].source].table, root, name) for name in level
+        }))
+    return done
 
 
 @dataclass(frozen=True)
 class RefreshResult:
     raw_rows: int
-    table_rows: dict[str, int]
+    raw_preview: DataFrame
+    tables: dict[str, StoredTable]
     manifest: DataFrame
     audit: DataFrame
 
@@ -86,44 +179,46 @@ TABLE_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def refresh(spark: SparkSession, data_dir: str, root: str) -> RefreshResult:
+def refresh(spark: SparkSession, src: Sources, root: str) -> RefreshResult:
     """Run every stage in dependency order and return what each wrote."""
-    src = load_sources(spark, data_dir)
     raw_rows = ingest_raw(src, root)
-    table_rows = store_tables(spark, src, root)
+    raw_preview = quality.preview(storage.read_raw_zone(spark, os.path.join(root, RAW_ZONE)))
+    tables = store_tables(spark, src, root)
     manifest = storage.export_all(spark, root, STORED_TABLES)
+    export_top_ranked(tables[RANKING_TABLE].table, root)
     audit = storage.audit_storage(spark, root, STORED_TABLES)
-    return RefreshResult(raw_rows, table_rows, manifest, audit)
+    return RefreshResult(raw_rows, raw_preview, tables, manifest, audit)
 
 
 def table_counts(spark: SparkSession, result: RefreshResult) -> DataFrame:
     """``table_name, row_count`` of the nine stored tables."""
-    rows = [(name, result.table_rows[name]) for name in STORED_TABLES]
+    rows = [(name, result.tables[name].rows) for name in STORED_TABLES]
     return spark.createDataFrame(rows, TABLE_COUNTS_SCHEMA)
 
 
 def stage_counts(src: Sources) -> DataFrame:
     """Row counts of raw zone, clean table, monthly and yearly tables and
-    peak mart as one lazy plan: five global counts united, so the shared
-    clean subtree is planned once and its exchange reused."""
-    raw = ingest_by_prefix(src.feed, src.countries)
-    clean = cleaning.clean_feed(src.feed, src.countries)
-    monthly = rollups.monthly_rollup(clean)
-    stages = [
-        ("raw", raw),
-        ("clean", clean),
-        ("monthly", monthly),
-        ("yearly", rollups.yearly_rollup(clean)),
-        ("peak", peaks.peak_month(monthly)),
-    ]
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-        for name, df in stages
-    ]
-    out = counts[0]
-    for df in counts[1:]:
-        out = out.unionByName(df)
-    return out
+    peak mart, from one scan of two feed columns.
+
+    A clean row is a country's distinct valid day, so the other tables have a
+    row per distinct month, year and key of these days. Rows of other levels
+    and invalid days fall into one group that only adds to the raw count.
+    """
+    day = F.when(cleaning.level_condition(KEY, "country"), valid_date(DATE))
+    days = (
+        ingest_by_prefix(src.feed, src.countries)
+        .groupBy(F.when(day.isNotNull(), F.col(KEY)).alias("key"), day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    counts = {
+        "raw": F.coalesce(F.sum("rows"), F.lit(0)),
+        "clean": F.count("day"),
+        "monthly": F.count_distinct("key", F.trunc("day", "month")),
+        "yearly": F.count_distinct("key", F.year("day")),
+        "peak": F.count_distinct("key"),
+    }
+    one = days.agg(*[n.alias(stage) for stage, n in counts.items()])
+    return one.unpivot([], list(counts), "stage", "row_count")
 
 
 def append_raw_batch(batch: DataFrame, countries: DataFrame, zone: str, batch_id: str) -> int:
@@ -136,10 +231,14 @@ def append_raw_batch(batch: DataFrame, countries: DataFrame, zone: str, batch_id
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Refresh every stored table from the feed.")
     parser.add_argument("--data", required=True, help="folder with epidemiology/countries/locations Parquet")
+    parser.add_argument("--feed-csv", help="folder of headered CSV files to take the feed from instead")
     parser.add_argument("--root", required=True, help="storage root URI for zones and tables")
     args = parser.parse_args(argv)
     spark = build_session("dailypanel-refresh")
-    result = refresh(spark, args.data, args.root)
+    result = refresh(spark, load_sources(spark, args.data, args.feed_csv), args.root)
+    result.raw_preview.show(truncate=False)
+    for report in result.tables[CLEAN_TABLE].reports.values():
+        report.show(truncate=False)
     table_counts(spark, result).show(truncate=False)
     result.audit.show(50, truncate=False)
 

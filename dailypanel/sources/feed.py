@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..config import COUNTRY_SCHEMA, FEED_COLUMNS, FEED_SCHEMA, KEY, LOCATION_SCHEMA
 from ..functions import country_prefix
+from .storage import read_csv_feed
 
 FEED_TABLE = "epidemiology"
 COUNTRY_TABLE = "countries"
@@ -48,10 +49,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def load_sources(spark: SparkSession, data_dir: str) -> Sources:
-    """Lazy scans of ``epidemiology``, ``countries`` and ``locations``."""
+def load_sources(spark: SparkSession, data_dir: str, feed_csv: str | None = None) -> Sources:
+    """Lazy scans of ``epidemiology``, ``countries`` and ``locations``; with
+    ``feed_csv`` the feed is that folder of headered CSV files instead."""
     return Sources(
-        feed=read_feed(spark, table_path(data_dir, FEED_TABLE)),
+        feed=read_csv_feed(spark, feed_csv) if feed_csv else read_feed(spark, table_path(data_dir, FEED_TABLE)),
         countries=read_countries(spark, table_path(data_dir, COUNTRY_TABLE)),
         locations=read_locations(spark, table_path(data_dir, LOCATION_TABLE)),
     )

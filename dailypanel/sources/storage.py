@@ -35,6 +35,9 @@ CSV_WRITE = {
     "nullValue": "",
     "emptyValue": '""',
 }
+# Records may span lines, so a file is read by one task: zones of any size are
+# written in files of at most so many rows.
+ROWS_PER_FILE = 2_000_000
 # Reading maps a bare empty field to NULL. A quoted empty field ("") first
 # reads as EMPTY_MARK, a text no real value holds, and is turned back into
 # the empty text right after the scan, so NULL and "" stay apart.
@@ -127,11 +130,11 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def write_raw_zone(raw: DataFrame, path: str) -> int:
-    """Replace the raw zone at ``path`` with headered CSV parts of ``raw``;
-    returns the number of rows written."""
+def write_raw_zone(raw: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Replace the raw zone at ``path`` with headered CSV parts of ``raw``, at
+    most ``rows_per_file`` rows each; returns the number of rows written."""
     counted, obs = _counted(raw, "raw_zone")
-    counted.write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    counted.write.mode("overwrite").options(**CSV_WRITE, maxRecordsPerFile=rows_per_file).csv(path)
     return int(obs.get["rows"])
 
 
@@ -145,7 +148,7 @@ def append_csv(batch: DataFrame, zone: str, batch_id: str) -> int:
     """
     counted, obs = _counted(batch, f"batch_{batch_id}")
     target = os.path.join(zone, f"batch={batch_id}")
-    counted.write.mode("overwrite").options(**CSV_WRITE).csv(target)
+    counted.write.mode("overwrite").options(**CSV_WRITE, maxRecordsPerFile=ROWS_PER_FILE).csv(target)
     return int(obs.get["rows"])
 
 
@@ -155,6 +158,14 @@ def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*FEED_SCHEMA.fieldNames())
 
 
+def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A delivered feed of headered CSV files with the declared schema.
+
+    Columns are matched by name, in any order; further columns are ignored."""
+    text = read_csv(spark, path)
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields])
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV folder with every column as text."""
     return read_csv(spark, path)

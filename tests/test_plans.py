@@ -16,15 +16,17 @@ from dailypanel.plans import jobs
 
 from .conftest import data_root
 
-STORING = {"raw_ingest", "export_all", "audit_storage", "full_refresh", "feed_validation", "quarantined_rows"}
+STORING = {
+    "raw_ingest", "export_all", "audit_storage", "full_refresh", "feed_validation", "quarantined_rows", "clean_feed",
+    "monthly_rollup", "quarterly_rollup", "yearly_rollup", "risk_mart", "growth_mart", "ranking_mart", "yearly_mart", "peak_mart",
+}
 # Fitting k-means runs Spark jobs while the plan is built; it is covered elsewhere.
 EAGER = {"country_curve_clusters"}
 GROUPED_PANDAS = {"monotone_cumulative_repair"}
 # Jobs whose plans list more than one feed scan: three independent period
-# rollups and five stage counts (the shared cleaning shuffle is reused at
-# run time), and hot_keys, whose total is a scalar subquery that reuses the
+# rollups (the shared cleaning shuffle is reused at run time), and hot_keys, whose total is a scalar subquery that reuses the
 # query's shuffle at run time (checked below).
-MULTI_SCAN = {"rollup_consistency", "stage_counts", "hot_keys"}
+MULTI_SCAN = {"rollup_consistency", "hot_keys"}
 
 READ_ONLY = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -53,7 +55,7 @@ def test_plan_shape(spark, name):
 def test_scans_read_only_needed_columns(spark):
     scans = FEED_SCAN.findall(_plan(spark, "level_counts"))
     assert [s.split("#")[0] for s in scans] == ["location_key"]
-    assert "PushedFilters: [IsNotNull(location_key)]" in _plan(spark, "clean_feed")
+    assert "PushedFilters: [IsNotNull(location_key)]" in _plan(spark, "preview")
 
 
 def test_hot_keys_reads_the_feed_once(spark):

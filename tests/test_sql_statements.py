@@ -12,6 +12,7 @@ from dailypanel.operators import (
     peaks,
     quality,
     ranking,
+    reporting,
     risk,
     rollups,
     validation,
@@ -77,6 +78,10 @@ PAIRS = {
     "raw_ingest": (jobs.raw_ingest, feed.RAW_ZONE_SQL),
     "feed_validation": (jobs.feed_validation, validation.FEED_VALIDATION_SQL),
     "quarantined_rows": (jobs.quarantined_rows, validation.QUARANTINED_ROWS_SQL),
+    "reporting_delay_profile": (jobs.reporting_delay_profile, reporting.REPORTING_DELAY_PROFILE_SQL),
+    "gap_free_daily_series": (jobs.gap_free_daily_series, reporting.GAP_FREE_DAILY_SERIES_SQL),
+    "test_positivity": (jobs.test_positivity, reporting.TEST_POSITIVITY_SQL),
+    "epidemic_arrival": (jobs.epidemic_arrival, reporting.EPIDEMIC_ARRIVAL_SQL),
     "weekly_rollup": (jobs.weekly_rollup, rollups.WEEKLY_ROLLUP_SQL),
     "weekly_growth_mart": (jobs.weekly_growth_mart, growth.WEEKLY_GROWTH_MART_SQL),
     "province_ranking": (jobs.province_ranking, ranking.PROVINCE_RANKING_SQL),

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+from collections import Counter
 
 from dailypanel.config import LOCATION_SCHEMA
 from dailypanel.operators import validation
@@ -45,11 +46,13 @@ def test_classification_and_quarantine(spark, scratch):
     rows = feed_rows()
     feed, countries, locations = feed_frame(spark), country_frame(spark), _locations(spark)
     path = os.path.join(scratch, "validated")
-    validation.store_classified(validation.classify_feed(feed, countries, locations), path)
+    unknown = validation.orphan_locations(feed, countries, locations)
+    counts = validation.store_classified(validation.classify_feed(feed, countries, unknown), path)
     stored = validation.read_classified(spark, path)
 
     want = [(*r, _reason(r)) for r in rows]
-    assert not compare_frames([tuple(r) for r in stored.collect()], want, stored.columns)
+    in_scope = [w for w in want if w[-1] != "out_of_scope"]
+    assert not compare_frames([tuple(r) for r in stored.collect()], in_scope, stored.columns)
 
     valid = [tuple(r) for r in validation.valid_rows(stored).collect()]
     assert not compare_frames(valid, [r for r in rows if _reason(r) == "valid"], feed.columns)
@@ -59,7 +62,5 @@ def test_classification_and_quarantine(spark, scratch):
     assert not compare_frames(held, rejected, stored.columns)
     assert {w[-1] for w in rejected} == {"missing_key", "missing_date", "bad_date", "unknown_location"}
 
-    counts = {r.reason: r.rows for r in validation.stored_reason_counts(stored).collect()}
-    direct = {r.reason: r.rows for r in validation.reason_counts(feed, countries, locations).collect()}
-    assert counts == direct
+    assert counts == Counter(w[-1] for w in want)
     assert sum(counts.values()) == len(rows)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ..config import DATE, KEY
 from ..functions.shipping import pickle_package_by_value
+from .reporting import FIRST_DAY, LAST_DAY
 
 
 def _day_number(col: str = DATE) -> Column:
@@ -111,64 +112,84 @@ def monotone_cumulative_repair(clean: DataFrame) -> DataFrame:
 
 # Anomalous days: backlog dumps, corrections and broken running totals.
 
-ANOMALY_BASELINE_DAYS = 28
+ANOMALY_BASELINE_REPORTS = 14
 ANOMALY_SPIKE_FACTOR = 10.0
 ANOMALY_SPIKE_SIGMAS = 5.0
+ANOMALY_GAP_FACTOR = 2.0
 ANOMALY_MIN_CASES = 100
 
 
-def anomaly_days(clean: DataFrame, baseline_days: int = ANOMALY_BASELINE_DAYS,
+def anomaly_days(clean: DataFrame, baseline_reports: int = ANOMALY_BASELINE_REPORTS,
                  spike_factor: float = ANOMALY_SPIKE_FACTOR,
                  spike_sigmas: float = ANOMALY_SPIKE_SIGMAS,
-                 min_cases: int = ANOMALY_MIN_CASES) -> DataFrame:
+                 gap_factor: float = ANOMALY_GAP_FACTOR,
+                 min_cases: int = ANOMALY_MIN_CASES,
+                 first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
     """Clean country-days whose counts look like reporting artefacts.
 
-    ``reason`` is the first of:
+    Many countries report every few days, so a report is judged by its cases
+    per day since the one before, against the previous ``baseline_reports``
+    reports of the same country. ``reason`` is the first of:
 
+    * ``implausible_date``: outside ``first_day`` to ``last_day``, a mistyped
+      year; such rows count in no baseline;
     * ``negative_cases``: new cases below zero (a correction);
-    * ``backlog_spike``: at least ``min_cases`` new cases, more than
-      ``spike_factor`` times the mean of the previous ``baseline_days``
-      calendar days and more than ``spike_sigmas`` standard deviations above
-      it; the baseline needs at least 7 reported days;
-    * ``after_gap``: at least ``min_cases`` new cases on the first report
-      after three or more silent days, a catch-up of the skipped days;
+    * ``backlog_spike``: at least ``min_cases`` new cases and, per day, more
+      than ``spike_factor`` times the baseline's daily mean and more than
+      ``spike_sigmas`` standard deviations above it, given 7 earlier reports;
+    * ``after_gap``: at least ``min_cases`` new cases after three or more
+      silent days, where both the gap and the cases exceed ``gap_factor``
+      times what is usual for a report: a catch-up of skipped reports;
     * ``cumulative_drop``: the running total falls below the previous
-      reported day's.
+      report's.
 
-    Baselines exclude the day itself. Every clean row is classified; only
-    flagged rows are returned, with the baseline they were judged against.
+    Every clean row is classified; only flagged rows are returned, with the
+    baseline they were judged against.
     """
-    prior = _by_key_days(-baseline_days, -1)
-    ordered = Window.partitionBy(KEY).orderBy(DATE)
-    with_base = clean.select(
-        KEY, "country_name", DATE, "new_confirmed", "cumulative_confirmed",
-        F.avg("new_confirmed").over(prior).alias("baseline_mean"),
-        F.stddev_pop("new_confirmed").over(prior).alias("baseline_sd"),
-        F.count(F.lit(1)).over(prior).alias("baseline_days"),
-        F.lag("cumulative_confirmed").over(ordered).alias("prev_cumulative"),
-        F.datediff(F.col(DATE), F.lag(DATE).over(ordered)).alias("gap_days"),
-    )
+    plausible = F.col(DATE).between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    ordered = Window.partitionBy(KEY, "_plausible").orderBy(DATE)
+    prior = ordered.rowsBetween(-baseline_reports, -1)
     cases = F.col("new_confirmed")
-    mean = F.col("baseline_mean")
+    reports = clean.withColumn("_plausible", plausible).select(
+        KEY, "country_name", DATE, "new_confirmed", "cumulative_confirmed", "_plausible",
+        F.lag("cumulative_confirmed").over(ordered).alias("_before"),
+        F.datediff(DATE, F.lag(DATE).over(ordered)).alias("gap_days"),
+    ).withColumn("_days", F.coalesce("gap_days", F.lit(1))).withColumn("_rate", cases / F.col("_days"))
+    judged = reports.select(
+        "*",
+        (F.sum("new_confirmed").over(prior) / F.sum("_days").over(prior)).alias("baseline_mean"),
+        F.stddev_pop("_rate").over(prior).alias("_sd"),
+        F.count(F.lit(1)).over(prior).alias("baseline_reports"),
+        F.avg("_days").over(prior).alias("usual_gap"),
+        F.avg("new_confirmed").over(prior).alias("_usual_cases"),
+    )
+    rate, mean = F.col("_rate"), F.col("baseline_mean")
     spike = (
         (cases >= min_cases)
-        & (F.col("baseline_days") >= 7)
-        & (cases > F.greatest(mean, F.lit(1.0)) * spike_factor)
-        & (cases > mean + F.col("baseline_sd") * spike_sigmas)
+        & (F.col("baseline_reports") >= 7)
+        & (rate > F.greatest(mean, F.lit(1.0)) * spike_factor)
+        & (rate > mean + F.col("_sd") * spike_sigmas)
+    )
+    catch_up = (
+        (cases >= min_cases)
+        & (F.col("gap_days") > 3)
+        & (F.col("gap_days") > F.col("usual_gap") * gap_factor)
+        & (cases > F.col("_usual_cases") * gap_factor)
     )
     reason = (
-        F.when(cases < 0, F.lit("negative_cases"))
+        F.when(~F.col("_plausible"), F.lit("implausible_date"))
+        .when(cases < 0, F.lit("negative_cases"))
         .when(spike, F.lit("backlog_spike"))
-        .when((F.col("gap_days") > 3) & (cases >= min_cases), F.lit("after_gap"))
-        .when(F.col("cumulative_confirmed") < F.col("prev_cumulative"), F.lit("cumulative_drop"))
+        .when(catch_up, F.lit("after_gap"))
+        .when(F.col("cumulative_confirmed") < F.col("_before"), F.lit("cumulative_drop"))
     )
     return (
-        with_base.withColumn("reason", reason)
+        judged.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select(
             KEY, "country_name", DATE, "new_confirmed", "cumulative_confirmed",
-            F.round("baseline_mean", 1).alias("baseline_mean"),
-            "baseline_days", "gap_days", "reason",
+            F.round("baseline_mean", 1).alias("baseline_mean"), "baseline_reports",
+            "gap_days", F.round("usual_gap", 1).alias("usual_gap"), "reason",
         )
     )
 

@@ -94,34 +94,44 @@ def test_monotone_cumulative_repair(spark):
 
 
 def test_anomaly_days(spark):
-    got = sorted(tuple(r) for r in series.anomaly_days(clean_frame(spark)).collect())
+    got = sorted((r.location_key, r.date, r.baseline_reports, r.gap_days, r.reason)
+                 for r in series.anomaly_days(clean_frame(spark)).collect())
     want = []
     for key, rows in by_key(clean_rows()).items():
+        gaps = [None] + [(b[DATE] - a[DATE]).days for a, b in zip(rows, rows[1:])]
+        rates = [r[NEW] / (g or 1) for r, g in zip(rows, gaps)]
         for i, r in enumerate(rows):
-            prior = [x[NEW] for x in _window(rows, i, -28, -1)]
-            mean = sum(prior) / len(prior) if prior else None
-            sd = math.sqrt(sum((x - mean) ** 2 for x in prior) / len(prior)) if prior else None
-            prev = rows[i - 1] if i else None
-            gap = (r[DATE] - prev[DATE]).days if prev else None
-            cases = r[NEW]
-            spike = (cases >= 100 and len(prior) >= 7 and cases > max(mean, 1.0) * 10
-                     and cases > mean + sd * 5)
+            span, n, cases = range(max(0, i - 14), i), min(i, 14), r[NEW]
+            days = sum(gaps[k] or 1 for k in span)
+            total = sum(rows[k][NEW] for k in span)
+            mean_rate = sum(rates[k] for k in span) / max(n, 1)
+            sd = math.sqrt(sum((rates[k] - mean_rate) ** 2 for k in span) / max(n, 1))
             if cases < 0:
                 reason = "negative_cases"
-            elif spike:
+            elif cases >= 100 and n >= 7 and rates[i] > max(total / days, 1.0) * 10 and rates[i] > total / days + sd * 5:
                 reason = "backlog_spike"
-            elif gap is not None and gap > 3 and cases >= 100:
+            elif cases >= 100 and i and gaps[i] > 3 and gaps[i] > 2 * days / n and cases > 2 * total / n:
                 reason = "after_gap"
-            elif prev is not None and r[CUM] < prev[CUM]:
+            elif i and r[CUM] < rows[i - 1][CUM]:
                 reason = "cumulative_drop"
             else:
                 continue
-            want.append((key, r[NAME], r[DATE], cases, r[CUM],
-                         half_up(mean, 1) if mean is not None else None, len(prior), gap, reason))
-    want.sort()
-    assert got == want
-    reasons = {w[-1] for w in want}
-    assert {"negative_cases", "backlog_spike", "after_gap", "cumulative_drop"} <= reasons
+            want.append((key, r[DATE], n, gaps[i], reason))
+    assert got == sorted(want)
+    assert {"negative_cases", "backlog_spike", "after_gap", "cumulative_drop"} <= {w[-1] for w in want}
+
+
+def test_sparse_reports_are_routine_and_backlogs_are_not(spark):
+    # Made-up series: 200 cases every 4 days, one catch-up after 20 days, one mistyped year.
+    start = dt.date(2021, 1, 1)
+    rows = [(start + dt.timedelta(4 * k), 200) for k in range(20)]
+    rows += [(rows[-1][0] + dt.timedelta(20), 1000), (dt.date(2202, 7, 1), 200)]
+    frame = spark.createDataFrame(
+        [("AA", "A", d, n, 0) for d, n in rows],
+        "location_key string, country_name string, date date, new_confirmed long, cumulative_confirmed long",
+    )
+    flagged = {r.date: r.reason for r in series.anomaly_days(frame).collect()}
+    assert flagged == {rows[-2][0]: "after_gap", rows[-1][0]: "implausible_date"}
 
 
 def _smoothed(rows):

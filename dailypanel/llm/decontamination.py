@@ -1,9 +1,12 @@
 """Benchmark passages in documents, exact or with a few edits.
 
-Benchmark items are cut into parts of about a hundred characters. If a part
-of ``m`` characters occurs with at most ``k`` edits, then at least
-``m + 1 - (k + 1) q`` of its ``q``-grams occur unchanged, on diagonals (place
-in the text minus place in the part) that differ by at most ``k``. Shared
+Benchmark items are cut into short parts that overlap by half, so that any
+excerpt of about ninety characters holds a whole one, wherever it begins and
+ends. Longer parts beside them find copies whose edits lie so close together
+that every short part has too many. If a part of ``m`` characters
+occurs with at most ``k`` edits, then at least ``m + 1 - (k + 1) q`` of its
+``q``-grams occur unchanged, on diagonals (place in the text minus place in
+the part) that differ by at most ``k``. Shared
 q-grams are counted in overlapping bands of diagonals, bands that reach the
 bound are kept, and banded alignment gives their true edit distance.
 """
@@ -17,8 +20,13 @@ from pyspark.sql import functions as F
 from .common import id_and_text, map_columns
 
 Q = 10
+#: Characters of a short part, and the most between the starts of two.
+SHORT, STRIDE = 60, 30
+#: Least characters of a long part; two of them make two parts.
 PART = 100
 EDIT_RATE = 0.06
+#: Parts aligned in one go.
+TOGETHER = 64
 #: Characters looked at together; longer texts make larger groups.
 GROUP_CHARS = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -49,24 +57,39 @@ def gram_hashes(codes: np.ndarray) -> np.ndarray:
     return (ten ^ (ten >> np.uint64(29))) * _FACTOR
 
 
+def edit_distances(parts: list[np.ndarray], text: np.ndarray, lows: np.ndarray, width: int) -> np.ndarray:
+    """For each part the fewest edits that turn it into a stretch of ``text``,
+    over alignments on the ``width`` diagonals from its entry of ``lows``."""
+    steps, lengths = np.arange(width), np.array([len(p) for p in parts])
+    longest = int(lengths.max())
+    own = np.zeros((len(parts), longest), np.int64)
+    for row, part in zip(own, parts):
+        row[: len(part)] = part
+    at = lows[:, None, None] + np.arange(longest)[:, None] + steps
+    # Outside the text nothing is equal; behind the end of a shorter part everything is.
+    equal = (at >= 0) & (at < len(text)) & (np.append(text, 0)[at.clip(0, len(text))] == own[:, :, None])
+    differs = ~(equal | (np.arange(longest) >= lengths[:, None])[:, :, None])
+    best = np.zeros((len(parts), width), np.int64)
+    for i in range(longest):
+        step = best + differs[:, i]
+        step[:, :-1] = np.minimum(step[:, :-1], best[:, 1:] + 1)  # a character of the part is missing in the text
+        best = np.minimum.accumulate(step - steps, axis=1) + steps  # the text has a character more
+    return best.min(axis=1)
+
+
 def edit_distance(part: np.ndarray, text: np.ndarray, low: int, high: int) -> int:
     """Fewest edits that turn ``part`` into a stretch of ``text``, over
     alignments whose diagonals lie from ``low`` to ``high``."""
-    width = high - low + 1
-    steps = np.arange(width)
-    far = len(part) + width + 1
-    place = low + steps  # column of the text that each diagonal has reached
-    best = np.where((place >= 0) & (place <= len(text)), 0, far)
-    for i, code in enumerate(part):
-        at = i + place
-        inside = (at >= 0) & (at < len(text))
-        same = np.zeros(width, bool)
-        same[inside] = text[at[inside]] == code
-        step = np.where(inside, best + ~same, far)
-        step[:-1] = np.minimum(step[:-1], best[1:] + 1)  # a character of the part is missing in the text
-        best = np.minimum.accumulate(step - steps) + steps  # the text has a character more
-        best[(at + 1 < 0) | (at + 1 > len(text))] = far
-    return int(best.min())
+    return int(edit_distances([part], text, np.array([low]), high - low + 1)[0])
+
+
+def cut(codes: np.ndarray) -> list[np.ndarray]:
+    """The long and the short parts of an item."""
+    parts = np.array_split(codes, max(1, len(codes) // PART))
+    if len(codes) > SHORT:
+        last = len(codes) - SHORT
+        parts += [codes[at : at + SHORT] for at in np.linspace(0, last, -(-last // STRIDE) + 1).astype(int)]
+    return parts
 
 
 class BenchmarkIndex:
@@ -80,7 +103,7 @@ class BenchmarkIndex:
             codes = normalised(text)[0]
             codes = codes[1:] if len(codes) and codes[0] == 32 else codes
             codes = codes[:-1] if len(codes) and codes[-1] == 32 else codes
-            for part in np.array_split(codes, max(1, len(codes) // PART)):
+            for part in cut(codes):
                 if len(part) >= 2 * Q:
                     h = gram_hashes(part)
                     grams.append(h)
@@ -100,7 +123,7 @@ class BenchmarkIndex:
         self.edits = (lengths * EDIT_RATE).astype(int)
         self.bound = np.maximum(lengths + 1 - (self.edits + 1) * Q, 1)
         #: Bands are twice as wide as their distance, so diagonals that differ by up to this lie in one.
-        self.step = int(self.edits.max(initial=0)) + 1
+        self.step = self.edits + 1
 
     def shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Part and diagonal of every q-gram that ``codes`` share with a part."""
@@ -120,25 +143,28 @@ class BenchmarkIndex:
         part, diagonal = self.shared(codes)
         if not len(part):
             return []
-        band = diagonal // self.step
-        span = len(codes) // self.step + PART + 4
+        band = diagonal // self.step[part]
+        span = len(codes) // int(self.step.min()) + PART + 4
         keys = np.concatenate([part * span + band + PART, part * span + band + PART - 1])
         keys, counts = np.unique(keys, return_counts=True)
+        keys = keys[counts >= self.bound[keys // span]]
+        parts = keys // span
+        lows = (keys % span - PART) * self.step[parts]
         out: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for key in keys[counts >= self.bound[keys // span]].tolist():
-            p, low = key // span, (key % span - PART) * self.step
-            high = low + 2 * self.step - 1
-            at, own = max(0, low - self.step), self.parts[p]
-            window = codes[at : high + len(own) + self.step]
-            distance = edit_distance(own, window, low - at, high - at)
-            if distance <= self.edits[p]:
-                near = [out.pop(k) for k in ((p, low - self.step), (p, low)) if k in out]
-                out[p, low] = min([*near, (p, max(low, 0), distance)], key=lambda m: (m[2], m[1]))
+        for first in range(0, len(keys), TOGETHER):
+            some = slice(first, first + TOGETHER)
+            width = 2 * int(self.step[parts[some]].max())
+            distances = edit_distances([self.parts[p] for p in parts[some]], codes, lows[some], width)
+            for p, low, distance in zip(parts[some].tolist(), lows[some].tolist(), distances.tolist()):
+                if distance <= self.edits[p]:
+                    match = (p, max(low, 0), distance)
+                    before = out.pop((p, low - int(self.step[p])), match)  # the same place, seen from the band before
+                    out[p, low] = min(before, match, key=lambda m: (m[2], m[1]))
         return list(out.values())
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   item_id_col: str = "item_id", item_text_col: str = "text", block_chars: int = 4_000_000) -> DataFrame:
+                   item_id_col: str = "item_id", item_text_col: str = "text", block_chars: int = 1_500_000) -> DataFrame:
     """One row per document and benchmark item of which it holds a part:
     ``doc_id``, ``item_id``, ``parts_found``, ``parts`` (of the item), ``edits``
     (of the closest part) and ``first_char``, near which the first part starts.

@@ -202,6 +202,25 @@ def test_benchmark_passages_are_found(spark):
         assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 0), (2, 1), (3, 2), (4, 3)}
 
 
+def test_excerpts_of_benchmark_items_are_found(spark):
+    rng = random.Random(12)
+    items = [(k, prose(rng, rng.randint(30, 60))) for k in range(40)]
+    excerpts = [(k, " ".join(text.split()[cut:-cut])) for k, text in items for cut in (2, 3, 5)]
+    excerpts = [(k, text) for k, text in excerpts if len(text) >= 90]
+    rows = [(n, f"{prose(rng, 30)} {text} {prose(rng, 30)}") for n, (_, text) in enumerate(excerpts)]
+    found = find_benchmark(table(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(excerpts) > 80 and {(r["doc_id"], r["item_id"]) for r in found} == {(n, k) for n, (k, _) in enumerate(excerpts)}
+
+
+def test_bunched_edits_of_a_benchmark_item_are_found(spark):
+    rng = random.Random(13)
+    item = "".join(rng.choices("abcdefghij klmnopqr", k=170)).replace("  ", "xy").strip().ljust(170, "z")
+    edited = item[:55] + "99999" + item[60:110] + "99999" + item[115:]  # every stretch of 60 characters has 5 edits
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    (found,) = find_benchmark(table(spark, [(5, f"{prose(rng, 30)} {edited} {prose(rng, 30)}")]), benchmark).collect()
+    assert (found["doc_id"], found["item_id"]) == (5, 1)
+
+
 def test_licence_notices(spark):
     rng = random.Random(2)
     matcher = LicenceMatcher()

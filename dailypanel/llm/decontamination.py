@@ -35,8 +35,8 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 def normalised(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case code points with every run of other characters than letters
     and digits as one space, and each one's place in ``text``."""
-    lower = text.lower()
-    codes = np.frombuffer((lower if len(lower) == len(text) else text).encode("utf-32-le"), np.uint32)
+    lower = text.replace("İ", "i").lower()  # the only letter that lower() makes two of
+    codes = np.frombuffer(lower.encode("utf-32-le"), np.uint32)
     letter = (codes > 127) | (codes - 48 < 10) | (codes - 97 < 26) | (codes == 0)
     keep = letter.copy()
     keep[1:] |= letter[:-1]

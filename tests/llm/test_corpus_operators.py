@@ -12,7 +12,7 @@ import pytest
 
 from dailypanel.llm import common
 from dailypanel.llm.components import connected_components
-from dailypanel.llm.decontamination import edit_distance, find_benchmark
+from dailypanel.llm.decontamination import edit_distance, find_benchmark, normalised
 from dailypanel.llm.licence_scan import LicenceMatcher, scan_licences
 from dailypanel.llm.licence_templates import TEMPLATES
 from dailypanel.llm.near_duplicates import near_duplicates
@@ -212,6 +212,13 @@ def test_excerpts_of_benchmark_items_are_found(spark):
     assert len(excerpts) > 80 and {(r["doc_id"], r["item_id"]) for r in found} == {(n, k) for n, (k, _) in enumerate(excerpts)}
 
 
+def test_capitals_are_lowered_in_every_text():
+    text = "İstanbul HOLDS One Item"
+    codes, places = normalised(text)
+    assert "".join(map(chr, codes)) == "istanbul holds one item" and places.tolist() == list(range(len(text)))
+    assert [c for c in map(chr, range(0x110000)) if len(c.lower()) != 1] == ["İ"]
+
+
 def test_bunched_edits_of_a_benchmark_item_are_found(spark):
     rng = random.Random(13)
     item = "".join(rng.choices("abcdefghij klmnopqr", k=170)).replace("  ", "xy").strip().ljust(170, "z")

@@ -26,6 +26,7 @@ class LicenceMatcher:
         self.names = [name for name, _ in templates]
         texts = [plain_words(text) for _, text in templates]
         self.bigrams = [Counter(zip(w, w[1:])) for w in texts]
+        self.any_bigram = frozenset().union(*self.bigrams)
         self.sizes = [len(w) - 1 for w in texts]
         self.places = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}))}
         self.known = frozenset(self.places)
@@ -47,7 +48,8 @@ class LicenceMatcher:
         candidates = np.flatnonzero(possible >= self.least).tolist()
         if not candidates:
             return []
-        pairs, found = list(zip(words, words[1:])), []
+        pairs = {i: pair for i, pair in enumerate(zip(words, words[1:])) if pair in self.any_bigram}
+        found = []
         for t in candidates:
             found += self._passages(pairs, t)
         kept: list[tuple[float, int, int, int]] = []
@@ -56,12 +58,12 @@ class LicenceMatcher:
                 kept.append(match)
         return [(self.names[t], dice, at, n) for dice, at, n, t in sorted(kept, key=lambda m: m[1])]
 
-    def _passages(self, pairs: list[tuple[bytes, bytes]], t: int) -> list[tuple[float, int, int, int]]:
+    def _passages(self, pairs: dict[int, tuple[bytes, bytes]], t: int) -> list[tuple[float, int, int, int]]:
         """The best passage that starts at each shared bigram, if it reaches
         the threshold: (dice, first word, words, template)."""
         template, size, least = self.bigrams[t], self.sizes[t], self.least[t]
         longest = size * (2 - self.threshold) / self.threshold
-        hits = [i for i, pair in enumerate(pairs) if pair in template]
+        hits = [i for i, pair in pairs.items() if pair in template]
         out = []
         for k, start in enumerate(hits):
             end = bisect_right(hits, start + longest - 1, k)

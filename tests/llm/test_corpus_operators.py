@@ -239,6 +239,27 @@ def test_licence_notices(spark):
     assert (found["doc_id"], found["licence"]) == (1, "MIT")
 
 
+@pytest.mark.parametrize("licence, notice", [
+    *((f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for code, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    )),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+    ("CC-BY-NC-SA-3.0", "licensed under the Creative Commons Attribution-Noncommercial-Share Alike 3.0 Unported License"),
+    *((licence, f"This file is free software; you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+       f"License as published by the Free Software Foundation; either version {version} of the License, or (at your option) any "
+       "later version.") for licence, name, version in (
+        ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+        ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+    )),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+])
+def test_licences_of_a_family_are_told_apart(licence, notice):
+    rng = random.Random(4)
+    assert [m[0] for m in LicenceMatcher().find(f"{prose(rng, 30)} {notice} {prose(rng, 30)}")] == [licence]
+
+
 def test_nearest_examples_match_a_full_search():
     rng = np.random.default_rng(4)
     vectors = rng.random((300, 12)) * (rng.random((300, 12)) < 0.3)

@@ -20,27 +20,51 @@ from dailypanel.llm.tokenizing import default_tokenizer
 from dailypanel.llm.toxicity import score_toxicity
 
 
+#: Names a row by its id and text: ids may be missing, or shared by several texts.
+KEY = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key that only rows with the same id and text share."""
+    return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``rejected``; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose key is not in the first column of ``rejected``."""
+    keys = rejected.toDF(KEY).distinct()
+    return _keyed(docs).join(keys, KEY, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely not toxic than toxic."""
-    scored = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    scored = score_toxicity(_keyed(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"), key_col=KEY)
     return _without(docs, stored(scored.where("score >= 0.5").select("doc_id"), "toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    grouped = near_duplicates(docs)
-    kept = _without(docs, stored(grouped.where("doc_id <> component_id").select("doc_id"), "near-copies"))
-    return kept
+    """One document, that with the smallest id, of each group of near copies,
+    and one of the rows that repeat an id and text."""
+    grouped = near_duplicates(_keyed(docs), id_col=KEY).withColumnRenamed("doc_id", KEY)
+    copies = stored(
+        grouped.groupBy(KEY).agg(F.min("component_id").alias("component"), F.count("*").alias("n"))
+        .where((F.col("n") > 1) | (F.col(KEY) != F.col("component"))), "copies",
+    )
+    # Components are named after their smallest key; the smallest id is looked up for their members.
+    moved = copies.where(F.col(KEY) != F.col("component")).select(KEY, "component")
+    members = stored(moved.union(moved.select("component", "component").distinct()), "members")
+    named = _keyed(docs).select(KEY, "doc_id").join(members, KEY)
+    first = named.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY)).alias("first"))
+    rejected = stored(members.join(first.select(f"first.{KEY}"), KEY, "left_anti").select(KEY), "near-copies")
+    # Only rows that are repeated are shuffled with their texts.
+    repeated = copies.where("n > 1").select(KEY)
+    kept = _without(docs, rejected)
+    once = _keyed(kept).join(repeated, KEY, "left_semi").dropDuplicates([KEY]).select(*docs.columns)
+    return _without(kept, repeated).union(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    leaks = find_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    leaks = find_benchmark(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=KEY)
     return _without(docs, stored(leaks.select("doc_id"), "leaks"))
 
 

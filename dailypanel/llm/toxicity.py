@@ -172,16 +172,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", s
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", key_col: str | None = None) -> DataFrame:
     """``doc_id``, ``score`` and its evidence (``example_ids`` and
     ``similarities``) for every document.
 
     NULL and empty texts, and texts without a telling term, get the share of
     toxic examples among such texts. Without labels every score is one half.
+    Labels are found by ``id_col``; where ids don't tell rows apart, ``key_col``
+    names a column whose values stand for them in the result's ``doc_id``.
     """
     rows = id_and_text(docs, id_col, text_col)
     model = fit_toxicity(rows, labels, label_col)
-    id_type = rows.schema["doc_id"].dataType.simpleString()
+    keyed = id_and_text(docs, key_col or id_col, text_col)
+    key_type, id_type = (t.schema["doc_id"].dataType.simpleString() for t in (keyed, rows))
 
     def scorer():
         def columns(ids: list, texts: list) -> list:
@@ -189,7 +192,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
 
         return columns
 
-    return map_columns(rows, scorer, f"doc_id {id_type}, score double, example_ids array<{id_type}>, similarities array<double>")
+    return map_columns(keyed, scorer, f"doc_id {key_type}, score double, example_ids array<{id_type}>, similarities array<double>")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,7 +153,8 @@ def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, best: int
     cuts = found.select("lang", "words", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
     cuts = cuts.withColumns({"left": F.slice("words", F.lit(1), F.col("k")), "right": F.expr("slice(words, k + 1, size(words) - k)")})
     cuts = cuts.join(part.toDF("lang", "left", "l"), ["lang", "left"]).join(part.toDF("lang", "right", "r"), ["lang", "right"])
-    total = counts.where("size = 0").select("lang", F.col("f").alias("n"))
+    # A table of its own, so that the planner sees how small it is.
+    total = stored(counts.where("size = 0").select("lang", F.col("f").alias("n")), "words-per-language")
     # Products of three counts need more than 64 bits.
     score = F.expr("(1000 * CAST(a AS DECIMAL(38, 0)) * n) div (CAST(l AS DECIMAL(38, 0)) * r)")
     scored = cuts.join(total, "lang").withColumn("score", score).groupBy("lang", "words").agg(

@@ -337,73 +337,3 @@ def reproduction_number(clean: DataFrame, window_days: int = R_WINDOW_DAYS,
         F.round(F.greatest(r - sd * 1.96, F.lit(0.0)), 4).alias("r_low"),
         F.round(r + sd * 1.96, 4).alias("r_high"),
     )
-
-
-# Four-week case forecast from the recent weekly trend.
-
-#: A week's weight in the fit halves with every so many weeks of age.
-FORECAST_HALF_LIFE_WEEKS = 3.0
-#: Days of one country this long after most countries' last report are mistyped.
-LATEST_REPORT_DAYS = 180
-FORECAST_HORIZON_WEEKS = 4
-
-
-def weekly_cases(clean: DataFrame) -> DataFrame:
-    """Cases per key and ISO week (weeks start on Monday); only weeks that
-    end on or before the key's last reported day count as complete."""
-    last = Window.partitionBy(KEY)
-    week = F.date_trunc("week", F.col(DATE)).cast("date")
-    weeks = clean.groupBy(KEY, "country_name", week.alias("week_start")).agg(
-        F.sum("new_confirmed").alias("cases"), F.max(DATE).alias("_last_in_week")
-    )
-    return weeks.withColumn("_key_last", F.max("_last_in_week").over(last)).where(
-        F.date_add("week_start", 6) <= F.col("_key_last")
-    ).select(KEY, "country_name", "week_start", "cases")
-
-
-def plausible_days(clean: DataFrame, slack_days: int = LATEST_REPORT_DAYS) -> DataFrame:
-    """Clean rows up to ``slack_days`` after the day that half of the keys'
-    series have ended by: mistyped years far in the future end one series, not
-    most. One date reaches the driver."""
-    ends = clean.groupBy(KEY).agg(F.max(_day_number()).alias("end"))
-    middle = ends.agg(F.percentile_approx("end", 0.5)).first()[0]
-    return clean if middle is None else clean.where(_day_number() <= middle + slack_days)
-
-
-def case_forecast(clean: DataFrame, half_life_weeks: float = FORECAST_HALF_LIFE_WEEKS,
-                  horizon_weeks: int = FORECAST_HORIZON_WEEKS) -> DataFrame:
-    """Weekly case forecast for the ``horizon_weeks`` weeks after each key's
-    last complete week.
-
-    The model is a log-linear trend: ``ln(1 + weekly cases)`` regressed on the
-    week number over all complete weeks, whose weights halve with every
-    ``half_life_weeks`` of age, so each key's fit is one grouped aggregation.
-    ``weekly_growth`` is the fitted factor from one week to the next; forecasts
-    are never negative. Days with a mistyped future year take no part.
-    """
-    weeks = weekly_cases(plausible_days(clean))
-    age = F.datediff(F.max("week_start").over(Window.partitionBy(KEY)), F.col("week_start")) / 7
-    weighted = weeks.select(
-        "*", (-age).alias("_t"), F.log1p(F.greatest(F.col("cases"), F.lit(0))).alias("_y"),
-        F.pow(F.lit(0.5), age / half_life_weeks).alias("_w"),
-    )
-    total = lambda *x: F.sum(F.expr(" * ".join(x)))
-    sums = weighted.groupBy(KEY, "country_name").agg(
-        total("_w").alias("w"), total("_w", "_t").alias("wt"), total("_w", "_y").alias("wy"),
-        total("_w", "_t", "_t").alias("wtt"), total("_w", "_t", "_y").alias("wty"),
-        F.max("week_start").alias("last_week"), F.count(F.lit(1)).alias("fit_weeks"),
-    )
-    fit = sums.withColumn(
-        "_slope", F.expr("CASE WHEN fit_weeks > 1 THEN (w * wty - wt * wy) / (w * wtt - wt * wt) ELSE 0D END")
-    ).withColumn("_icept", F.expr("(wy - _slope * wt) / w"))
-    slope, icept = F.col("_slope"), F.col("_icept")
-    horizon = F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("horizon")
-    ahead = fit.select("*", horizon)
-    value = F.greatest(F.expm1(icept + slope * F.col("horizon")), F.lit(0.0))
-    return ahead.select(
-        KEY, "country_name", "horizon",
-        F.date_add("last_week", F.col("horizon") * 7).alias("week_start"),
-        F.round(value, 0).alias("forecast_cases"),
-        F.round(F.exp(slope), 4).alias("weekly_growth"),
-        "fit_weeks",
-    )

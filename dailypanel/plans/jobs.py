@@ -28,10 +28,13 @@ from ..operators import (
     cleaning,
     clustering,
     consistency,
+    fatality_lag as lags,
+    forecasting,
     growth,
     peaks,
     quality,
     ranking,
+    repair,
     reporting,
     risk,
     rollups,
@@ -375,6 +378,16 @@ def orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.orphan_locations(src.feed, src.countries, src.locations)
 
 
+def orphan_location_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return repair.orphan_location_matches(src.feed, src.locations)
+
+
+def rejected_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return repair.rejected_row_repair(src.feed, src.countries, src.locations)
+
+
 def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.hot_keys(load_sources(spark, data_dir).feed)
 
@@ -462,7 +475,15 @@ def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.case_forecast(_clean(load_sources(spark, data_dir)))
+    return forecasting.case_forecast(_clean(load_sources(spark, data_dir)))
+
+
+def fatality_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lags.fatality_lag(_clean(load_sources(spark, data_dir)))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.forecast_backtest(_clean(load_sources(spark, data_dir)))
 
 
 def country_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

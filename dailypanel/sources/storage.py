@@ -57,9 +57,9 @@ CSV_READ = {
 def _restore_empty(df: DataFrame) -> DataFrame:
     """Text columns with EMPTY_MARK replaced by the empty text."""
     cols = [
-        F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in df.schema.fields
+        F.when(column == F.lit(EMPTY_MARK), F.lit("")).otherwise(column).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else column
+        for f, column in ((f, F.col("`" + f.name.replace("`", "``") + "`")) for f in df.schema.fields)
     ]
     return df.select(*cols)
 

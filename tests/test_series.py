@@ -210,37 +210,6 @@ def test_reproduction_number(spark):
                 assert row.r_eff is None
 
 
-def test_case_forecast(spark):
-    got = {(r.location_key, r.horizon): r for r in series.case_forecast(clean_frame(spark)).collect()}
-    epoch_monday = dt.date(1970, 1, 5)
-    want_keys = set()
-    for key, rows in by_key(clean_rows()).items():
-        last_day = rows[-1][DATE]
-        weeks: dict[dt.date, int] = {}
-        for r in rows:
-            ws = r[DATE] - dt.timedelta(days=r[DATE].weekday())
-            weeks[ws] = weeks.get(ws, 0) + r[NEW]
-        complete = sorted(w for w in weeks if w + dt.timedelta(days=6) <= last_day)
-        if not complete:
-            continue
-        want_keys.add(key)
-        t = np.array([(w - epoch_monday).days // 7 for w in complete], dtype="float64")
-        y = np.log1p(np.maximum([weeks[w] for w in complete], 0))
-        if len(t) >= 2:
-            slope, icept = np.polyfit(t, y, 1, w=0.5 ** ((t[-1] - t) / 6))  # polyfit squares the weights
-        else:
-            slope, icept = 0.0, float(y.mean())
-        for h in range(1, 5):
-            row = got[(key, h)]
-            value = max(math.expm1(icept + slope * (t[-1] + h)), 0.0)
-            assert row.week_start == complete[-1] + dt.timedelta(days=7 * h)
-            assert row.fit_weeks == len(complete)
-            assert math.isclose(row.forecast_cases, round(value), rel_tol=1e-6, abs_tol=1.0)
-            assert math.isclose(row.weekly_growth, math.exp(slope), rel_tol=1e-6, abs_tol=1e-4)
-    assert {k for k, _ in got} == want_keys
-    assert "CC" not in want_keys
-
-
 def test_country_curve_clusters(spark):
     # Made-up monthly tables: three keys peak early, three late, at
     # different sizes; one key never has a case.
@@ -265,26 +234,6 @@ def test_country_curve_clusters(spark):
     assert got["E2"].peak_month == 3 and got["L3"].peak_month == 7
 
 
-def test_case_forecast_held_out_weeks(spark):
-    # Made-up series whose weekly totals grow by half each week; the last
-    # four weeks are held out and must be forecast from the weeks before.
-    weekly = [round(700 * 1.5 ** w) for w in range(14)]
-    rows, cum = [], 0
-    for w, total in enumerate(weekly):
-        for d in range(7):
-            n = total // 7 + (1 if d < total % 7 else 0)
-            cum += n
-            rows.append(("GR", "Growth", day(w * 7 + d), n, cum))
-    history = [r for r in rows if r[DATE] < day(10 * 7)]
-    got = {r.horizon: r for r in series.case_forecast(clean_frame(spark, history)).collect()}
-    assert sorted(got) == [1, 2, 3, 4]
-    for h in range(1, 5):
-        actual = weekly[9 + h]
-        assert got[h].week_start == day((9 + h) * 7)
-        assert abs(got[h].forecast_cases - actual) / actual < 0.02
-    assert got[1].weekly_growth == pytest.approx(1.5, rel=0.01)
-
-
 def test_reproduction_number_of_steady_and_growing_curves(spark):
     # Made-up curves: a flat one (R near 1) and one doubling every week
     # (R above 1 by the renewal equation's Euler-Lotka relation).
@@ -306,13 +255,6 @@ def test_reproduction_number_of_sparse_reports(spark, every):
     assert all(r.r_eff == pytest.approx(1.0, abs=0.05) for r in got if r.date >= day(50))
 
 
-def test_mistyped_year_does_not_move_the_forecast(spark):
-    rows = [(k, k, day(n), 100 + n, 0) for k in ("AA", "BB", "CC") for n in range(90)]
-    typo = [("AA", "AA", dt.date(2202, 6, 1), 5, 0)]
-    forecast = lambda r: sorted(map(tuple, series.case_forecast(clean_frame(spark, r)).collect()))
-    assert forecast(rows + typo) == forecast(rows)
-
-
 def test_mistyped_year_does_not_move_the_clusters(spark):
     curves = {"AA": range(1, 13), "BB": range(2, 14), "CC": range(12, 0, -1)}
     rows = [(k, k, 2021, m, 10 * c) for k, cases in curves.items() for m, c in enumerate(cases, 1)]

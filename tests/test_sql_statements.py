@@ -8,10 +8,12 @@ import pytest
 from dailypanel.operators import (
     cleaning,
     consistency,
+    fatality_lag,
     growth,
     peaks,
     quality,
     ranking,
+    repair,
     reporting,
     risk,
     rollups,
@@ -86,6 +88,9 @@ PAIRS = {
     "weekly_growth_mart": (jobs.weekly_growth_mart, growth.WEEKLY_GROWTH_MART_SQL),
     "province_ranking": (jobs.province_ranking, ranking.PROVINCE_RANKING_SQL),
     "orphan_locations": (jobs.orphan_locations, validation.ORPHAN_LOCATIONS_SQL),
+    "orphan_location_matches": (jobs.orphan_location_matches, repair.ORPHAN_LOCATION_MATCHES_SQL),
+    "rejected_row_repair": (jobs.rejected_row_repair, repair.REJECTED_ROW_REPAIR_SQL),
+    "fatality_lag": (jobs.fatality_lag, fatality_lag.FATALITY_LAG_SQL),
     "hot_keys": (jobs.hot_keys, validation.HOT_KEYS_SQL),
     "province_monthly_rollup": (jobs.province_monthly_rollup, consistency.PROVINCE_MONTHLY_ROLLUP_SQL),
     "district_monthly_rollup": (jobs.district_monthly_rollup, consistency.DISTRICT_MONTHLY_ROLLUP_SQL),

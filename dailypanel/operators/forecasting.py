@@ -1,9 +1,9 @@
 """Weekly case forecasts, and how well they would have done in the past.
 
 A forecast starts from a level and a weekly growth. Both come from the
-logarithms of the weeks before, whose weights halve quickly with age. Growth
-is bounded and fades from week to week, as neither a rise nor a fall goes on
-for long.
+logarithms of the weeks before, whose weights halve quickly with age; the level
+is brought up to the last week by the growth. Growth is bounded and fades from
+week to week, as neither a rise nor a fall goes on for long.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ LEVEL_HALF_LIFE_WEEKS = 0.55
 #: Weeks that a forecast looks back on.
 MEMORY_WEEKS = 26
 #: Growth left after every week ahead, as a share of the week before.
-DAMPING = 0.6
+DAMPING = 0.5
 #: Largest logarithm of the growth in a week, up or down.
 MOST_LOG_GROWTH = 0.25
 #: Days of one country this long after most countries' last report are mistyped.
@@ -59,12 +59,15 @@ def _fitted(points: DataFrame) -> DataFrame:
         F.pow(F.lit(0.5), F.col("age") / LEVEL_HALF_LIFE_WEEKS).alias("v"),
     ).groupBy(KEY, "country_name", "origin").agg(
         total("w").alias("w"), total("w * -age").alias("wt"), total("w * y").alias("wy"), total("w * age * age").alias("wtt"),
-        total("w * -age * y").alias("wty"), (total("v * y") / total("v")).alias("level"),
+        total("w * -age * y").alias("wty"), (total("v * y") / total("v")).alias("mean"), (total("v * age") / total("v")).alias("mean_age"),
         F.max(F.when(F.col("age") == 0, F.col("cases"))).alias("last_cases"), F.count("*").alias("fit_weeks"),
     )
     slope = F.when(F.col("fit_weeks") > 1, F.expr("(w * wty - wt * wy) / (w * wtt - wt * wt)")).otherwise(0.0)
     growth = F.greatest(F.least(slope, F.lit(MOST_LOG_GROWTH)), F.lit(-MOST_LOG_GROWTH))
-    return sums.select(KEY, "country_name", "origin", "level", growth.alias("growth"), "last_cases", "fit_weeks")
+    return sums.withColumn("growth", growth).select(
+        KEY, "country_name", "origin", (F.col("mean") + F.col("growth") * F.col("mean_age")).alias("level"), "growth",
+        "last_cases", "fit_weeks",
+    )
 
 
 def _ahead(fitted: DataFrame, horizon_weeks: int) -> DataFrame:

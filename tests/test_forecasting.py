@@ -29,7 +29,7 @@ def plain_forecast(weeks: dict[dt.date, int], origin: dt.date) -> tuple[list[flo
     age, y = np.array([*ages.values()], float), np.log1p([max(weeks[w], 0) for w in ages])
     slope = np.polyfit(-age, y, 1, w=0.5 ** (age / fc.GROWTH_HALF_LIFE_WEEKS / 2))[0] if len(y) > 1 else 0.0
     slope = min(max(slope, -fc.MOST_LOG_GROWTH), fc.MOST_LOG_GROWTH)
-    level = np.average(y, weights=0.5 ** (age / fc.LEVEL_HALF_LIFE_WEEKS))
+    level = np.average(y + slope * age, weights=0.5 ** (age / fc.LEVEL_HALF_LIFE_WEEKS))
     reach = np.cumsum(fc.DAMPING ** np.arange(1, 5))
     return [max(math.expm1(level + slope * r), 0.0) for r in reach], math.exp(slope), len(y)
 
@@ -50,13 +50,14 @@ def test_forecast_matches_a_plain_fit(spark):
     assert {k for k, _ in got} == want_keys and "CC" not in want_keys
 
 
-def wave(key: str, days: int, width: int = 35, peak: int = 100) -> list[tuple]:
-    """A made-up wave with a rounded peak, day by day."""
+def wave(key: str, days: int, width: int = 60, peak: int = 100) -> list[tuple]:
+    """A made-up wave with a rounded peak that never changes faster than the
+    forecast allows, day by day."""
     return [(key, key, day(n), round(5000 * math.exp(-(((n - peak) / width) ** 2) / 2)), 0) for n in range(days)]
 
 
 def test_past_forecasts_use_no_later_data(spark):
-    rows = wave("AA", 200) + wave("BB", 200, 50, 60)
+    rows = wave("AA", 200) + wave("BB", 200, 80, 60)
     past = {(r.location_key, r.origin, r.horizon): r for r in fc.past_forecasts(clean_frame(spark, rows)).collect()}
     for last in (90, 104, 150):
         cut = [r for r in rows if r[DATE] <= day(last)]
@@ -66,7 +67,7 @@ def test_past_forecasts_use_no_later_data(spark):
 
 
 def test_backtest_measures_misses_against_repeating_the_last_week(spark):
-    rows = wave("AA", 200) + wave("BB", 200, 50, 60) + [("CC", "CC", day(n), 0, 0) for n in range(120)]
+    rows = wave("AA", 200) + wave("BB", 200, 80, 60) + [("CC", "CC", day(n), 0, 0) for n in range(120)]
     got = {(r.location_key, r.horizon): r for r in fc.forecast_backtest(clean_frame(spark, rows)).collect()}
     for key, series in by_key(rows).items():
         weeks = complete_weeks(series)

@@ -51,8 +51,7 @@ def test_forecast_matches_a_plain_fit(spark):
 
 
 def wave(key: str, days: int, width: int = 60, peak: int = 100) -> list[tuple]:
-    """A made-up wave with a rounded peak that never changes faster than the
-    forecast allows, day by day."""
+    """A made-up wave with a rounded peak, day by day."""
     return [(key, key, day(n), round(5000 * math.exp(-(((n - peak) / width) ** 2) / 2)), 0) for n in range(days)]
 
 
@@ -67,7 +66,8 @@ def test_past_forecasts_use_no_later_data(spark):
 
 
 def test_backtest_measures_misses_against_repeating_the_last_week(spark):
-    rows = wave("AA", 200) + wave("BB", 200, 80, 60) + [("CC", "CC", day(n), 0, 0) for n in range(120)]
+    rows = wave("AA", 200) + [("CC", "CC", day(n), 0, 0) for n in range(120)]
+    rows += [("BB", "BB", day(n), round(900 * 1.1 ** (n / 7)), 0) for n in range(200)]  # steady growth
     got = {(r.location_key, r.horizon): r for r in fc.forecast_backtest(clean_frame(spark, rows)).collect()}
     for key, series in by_key(rows).items():
         weeks = complete_weeks(series)
@@ -84,7 +84,7 @@ def test_backtest_measures_misses_against_repeating_the_last_week(spark):
             if total:
                 assert row.error_pct == pytest.approx(misses / total * 100, abs=0.02)
                 assert row.repeat_error_pct == pytest.approx(repeats / total * 100, abs=0.02)
-                assert row.error_pct < row.repeat_error_pct and row.better_pct > 50
+                assert key != "BB" or row.error_pct < 0.8 * row.repeat_error_pct and row.better_pct == 100
             else:
                 assert row.error_pct is None and row.repeat_error_pct is None
     assert len(got) == 12

@@ -7,6 +7,11 @@ reach the match threshold with anything leave early. The lists of the first
 coordinates, the prefix, then bring the rest together; lists with the same
 members are merged once. There, pairs above the match threshold are confirmed
 on their full shingle sets, and confirmed links are joined into components.
+
+A long list is cut into blocks, and only entries of a block are compared at
+first. Near copies of one text mostly end up in one component that way. What
+lies outside of a list's largest component is then compared with the whole
+list, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -29,8 +34,7 @@ from .sequence_hashes import sequence_hashes
 COORDINATES = 32
 LEAST_MATCHES = 14
 PREFIX = 10
-#: Entries compared in one piece; longer lists are cut into blocks, and each
-#: pair of blocks is a piece.
+#: Entries compared with each other at once; longer lists are cut into blocks.
 BLOCK = 1024
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -143,6 +147,36 @@ def _linker(percent: int):
     return run
 
 
+def _links(pieces: DataFrame, ready: DataFrame, percent: int) -> DataFrame:
+    """Links ``a`` and ``b`` between the entries of each ``piece``."""
+    return (
+        pieces.join(ready, "key").select("piece", "entry", "signature", "shingles")
+        .repartition("piece").sortWithinPartitions("piece").mapInArrow(_linker(percent), "a long, b long")
+    )
+
+
+def _across_blocks(listed: DataFrame, ready: DataFrame, found: DataFrame) -> DataFrame:
+    """Pieces that bring entries outside of a long list's largest component
+    together with all entries of the list."""
+    components = ready.select("key", "entry").join(found.withColumnRenamed("id", "entry"), "entry", "left").select(
+        "key", F.coalesce("component_id", "entry").alias("component")
+    )
+    listed = stored(listed.where(F.col("n") > BLOCK).join(components, "key"), "long-lists")
+    sizes = listed.groupBy("list", "component").count().groupBy("list").agg(
+        F.max(F.struct("count", "component")).alias("most"), (F.sum("count") - F.max("count")).alias("rest")
+    ).where("rest > 0")
+    blocks = lambda c: F.ceil(F.col(c) / BLOCK).cast("int")
+    # Every entry is in one row of a grid, which it fills; the rest also fill a column.
+    placed = listed.join(sizes, "list").withColumns(
+        {"row": F.pmod("key", blocks("n")).cast("int"), "column": F.pmod(F.hash("key"), blocks("rest")).cast("int")}
+    )
+    row = placed.select("key", "list", "row", F.explode(F.sequence(F.lit(0), blocks("rest") - 1)).alias("column"))
+    column = placed.where("component <> most.component").select(
+        "key", "list", F.explode(F.sequence(F.lit(0), blocks("n") - 1)).alias("row"), "column"
+    )
+    return row.union(column).distinct().select("key", F.xxhash64("list", "row", "column").alias("piece"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
@@ -175,13 +209,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     members = posts.groupBy("list").agg(
         F.count("*").alias("n"), F.sum(F.col("key").cast("decimal(38,0)")).alias("members")
     ).where("n > 1")
-    merged = members.groupBy("n", "members").agg(F.min("list").alias("list")).select("list", "n")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    pieces = (
-        posts.join(merged, "list").withColumn("own", F.pmod("key", blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("key", F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other")).alias("piece"))
-    )
+    merged = stored(members.groupBy("n", "members").agg(F.min("list").alias("list")).select("list", "n"), "lists")
+    listed = posts.join(merged, "list")
+    pieces = listed.select("key", F.xxhash64("list", F.pmod("key", F.ceil(F.col("n") / BLOCK))).alias("piece"))
     # The full sets of the entries that are left, made again from their texts.
     # Their ids are stored first: the planner then knows how few they are and
     # leaves the texts where they lie, unless there are too many to broadcast.
@@ -190,11 +220,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     sets = map_columns(texts, _set_maker(width), "set_key binary, shingles binary").dropDuplicates(["set_key"])
     ready = stored(colliding.join(sets, "set_key"), "shingle-sets")
     pickle_package_by_value()
-    links = (
-        pieces.join(ready, "key").select("piece", "entry", "signature", "shingles")
-        .repartition("piece").sortWithinPartitions("piece").mapInArrow(_linker(percent), "a long, b long")
-    )
-    found = connected_components(links).withColumnRenamed("id", "entry")
+    found = connected_components(_links(pieces, ready, percent))
+    if not merged.where(F.col("n") > BLOCK).isEmpty():
+        further = _links(_across_blocks(listed, ready, found), ready, percent)
+        found = connected_components(found.toDF("a", "b").union(further))
+    found = found.withColumnRenamed("id", "entry")
     of_set = entries.join(found, "entry", "left").select("set_key", F.coalesce("component_id", "entry").alias("component_id"))
     return signed.join(of_set, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")

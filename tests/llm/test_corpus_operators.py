@@ -10,7 +10,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from dailypanel.llm import common
+import dailypanel.llm.near_duplicates as near_duplicates_module
+from dailypanel.llm import common, components
 from dailypanel.llm.components import connected_components
 from dailypanel.llm.decontamination import edit_distance, find_benchmark, normalised
 from dailypanel.llm.licence_scan import LicenceMatcher, scan_licences
@@ -73,7 +74,19 @@ def test_components_of_a_chain(spark):
     assert found == {**{k: 1 for k in range(1, 41)}, 50: 50, 60: 50, 70: 50}
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    written = []
+    keep = components.stored
+    monkeypatch.setattr(components, "stored", lambda df, label: written.append(label) or keep(df, label))
+    links = [(k, k + 1) for k in range(1000)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(found) == 1001 and {r.component_id for r in found} == {0}
+    assert written.count("moves") <= 20
+
+
+@pytest.mark.parametrize("block", [1024, 3])
+def test_near_duplicates_match_all_pairs(docs, rows, block, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", block)  # with 3, most lists are cut
     low = lambda text: re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     sets = []
     for _, text in rows:

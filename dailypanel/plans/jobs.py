@@ -28,9 +28,11 @@ from ..operators import (
     cleaning,
     clustering,
     consistency,
+    cube,
     fatality_lag as lags,
     forecasting,
     growth,
+    overlaps,
     peaks,
     quality,
     ranking,
@@ -404,6 +406,11 @@ def province_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.province_monthly_rollup(src.feed, src.countries)
 
 
+def case_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return cube.case_cube(consistency.province_monthly_rollup(src.feed, src.countries), src.locations)
+
+
 def province_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     src = load_sources(spark, data_dir)
     return ranking.rank_provinces(consistency.province_monthly_rollup(src.feed, src.countries))
@@ -470,6 +477,11 @@ def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.epidemic_waves(_clean(load_sources(spark, data_dir)))
 
 
+def overlapping_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    population = spark.read.parquet(f"{data_dir}/population.parquet")
+    return overlaps.overlapping_waves(gap_free_daily_series(spark, data_dir), population)
+
+
 def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.reproduction_number(_clean(load_sources(spark, data_dir)))
 

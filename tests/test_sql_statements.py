@@ -8,8 +8,10 @@ import pytest
 from dailypanel.operators import (
     cleaning,
     consistency,
+    cube,
     fatality_lag,
     growth,
+    overlaps,
     peaks,
     quality,
     ranking,
@@ -91,6 +93,8 @@ PAIRS = {
     "orphan_location_matches": (jobs.orphan_location_matches, repair.ORPHAN_LOCATION_MATCHES_SQL),
     "rejected_row_repair": (jobs.rejected_row_repair, repair.REJECTED_ROW_REPAIR_SQL),
     "fatality_lag": (jobs.fatality_lag, fatality_lag.FATALITY_LAG_SQL),
+    "case_cube": (jobs.case_cube, cube.CASE_CUBE_SQL),
+    "overlapping_waves": (jobs.overlapping_waves, overlaps.OVERLAPPING_WAVES_SQL),
     "hot_keys": (jobs.hot_keys, validation.HOT_KEYS_SQL),
     "province_monthly_rollup": (jobs.province_monthly_rollup, consistency.PROVINCE_MONTHLY_ROLLUP_SQL),
     "district_monthly_rollup": (jobs.district_monthly_rollup, consistency.DISTRICT_MONTHLY_ROLLUP_SQL),

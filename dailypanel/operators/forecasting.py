@@ -49,24 +49,27 @@ def plausible_days(clean: DataFrame, slack_days: int = LATEST_REPORT_DAYS) -> Da
     return clean if middle is None else clean.where(F.unix_date(DATE) <= middle + slack_days)
 
 
-def _fitted(points: DataFrame) -> DataFrame:
+def _fitted(points: DataFrame, horizon_weeks: int = 0) -> DataFrame:
     """Level and growth (both logarithms) per key and ``origin``, the last week
     known to the forecast. ``points`` pairs each origin with the ``cases`` of
-    the weeks up to it and their ``age`` in weeks."""
-    total = lambda expr: F.sum(F.expr(expr))
+    the weeks up to it and their ``age`` in weeks. Weeks of negative age come
+    later: they take no part and are returned in order as ``later_cases``."""
+    total = lambda expr: F.sum(F.when(F.col("age") >= 0, F.expr(expr)))
+    later = F.array(*[F.max(F.when(F.col("age") == -h, F.col("cases"))) for h in range(1, horizon_weeks + 1)])
     sums = points.select(
         "*", F.log1p(F.greatest("cases", F.lit(0))).alias("y"), F.pow(F.lit(0.5), F.col("age") / GROWTH_HALF_LIFE_WEEKS).alias("w"),
         F.pow(F.lit(0.5), F.col("age") / LEVEL_HALF_LIFE_WEEKS).alias("v"),
     ).groupBy(KEY, "country_name", "origin").agg(
         total("w").alias("w"), total("w * -age").alias("wt"), total("w * y").alias("wy"), total("w * age * age").alias("wtt"),
         total("w * -age * y").alias("wty"), (total("v * y") / total("v")).alias("mean"), (total("v * age") / total("v")).alias("mean_age"),
-        F.max(F.when(F.col("age") == 0, F.col("cases"))).alias("last_cases"), F.count("*").alias("fit_weeks"),
+        F.max(F.when(F.col("age") == 0, F.col("cases"))).alias("last_cases"), F.count_if(F.col("age") >= 0).alias("fit_weeks"),
+        later.alias("later_cases"),
     )
     slope = F.when(F.col("fit_weeks") > 1, F.expr("(w * wty - wt * wy) / (w * wtt - wt * wt)")).otherwise(0.0)
     growth = F.greatest(F.least(slope, F.lit(MOST_LOG_GROWTH)), F.lit(-MOST_LOG_GROWTH))
     return sums.withColumn("growth", growth).select(
         KEY, "country_name", "origin", (F.col("mean") + F.col("growth") * F.col("mean_age")).alias("level"), "growth",
-        "last_cases", "fit_weeks",
+        "last_cases", "fit_weeks", "later_cases",
     )
 
 
@@ -108,13 +111,13 @@ def past_forecasts(clean: DataFrame, horizon_weeks: int = HORIZON_WEEKS, least_w
     number, so all forecasts come from one grouped aggregate.
     """
     weeks = weekly_cases(plausible_days(clean))
-    points = weeks.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(MEMORY_WEEKS - 1)))).withColumn(
+    points = weeks.withColumn("age", F.explode(F.sequence(F.lit(-horizon_weeks), F.lit(MEMORY_WEEKS - 1)))).withColumn(
         "origin", F.date_add("week_start", F.col("age") * 7)
     )
     # An origin without reports of its own has no last week to start from.
-    fitted = _fitted(points).where(F.col("last_cases").isNotNull() & (F.col("fit_weeks") >= least_weeks))
-    actual = weeks.select(KEY, "week_start", F.col("cases").alias("actual_cases"))
-    return _ahead(fitted, horizon_weeks).join(actual, [KEY, "week_start"]).select(
+    fitted = _fitted(points, horizon_weeks).where(F.col("last_cases").isNotNull() & (F.col("fit_weeks") >= least_weeks))
+    ahead = _ahead(fitted, horizon_weeks).withColumn("actual_cases", F.get("later_cases", F.col("horizon") - 1))
+    return ahead.where("actual_cases IS NOT NULL").select(
         KEY, "country_name", "origin", "horizon", "week_start", "forecast_cases", "last_cases", "actual_cases"
     )
 

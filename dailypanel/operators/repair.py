@@ -103,20 +103,17 @@ def orphan_location_matches(feed: DataFrame, locations: DataFrame, max_distance:
     listed = locations.select(F.col(KEY).alias("matched_key")).distinct()
     # Run-on keys are longer than any listed one could become.
     longest = listed.select(F.max(F.length("matched_key"))).scalar()
-    near = orphans.where(F.length(KEY) <= longest + max_distance).select(
-        KEY, F.explode(shortened(F.col(KEY), max_distance)).alias("_short")
-    )
+    short = F.when(F.length(KEY) <= longest + max_distance, shortened(F.col(KEY), max_distance)).otherwise(F.array(KEY))
     index = listed.select("matched_key", F.explode(shortened(F.col("matched_key"), max_distance)).alias("_short"))
-    pairs = near.join(index, "_short").select(KEY, "matched_key").distinct().withColumn(
+    pairs = orphans.select(KEY, "rows", F.explode(short).alias("_short")).join(index, "_short", "left").withColumn(
         "distance", F.levenshtein(KEY, "matched_key")
-    ).where(F.col("distance") <= max_distance)
-    closest = pairs.groupBy(KEY, "distance").agg(F.collect_list("matched_key").alias("_keys")).groupBy(KEY).agg(
-        F.min(F.struct("distance", "_keys")).alias("_best")
-    )
-    return orphans.join(closest, KEY, "left").select(
-        KEY, F.explode_outer("_best._keys").alias("matched_key"), F.col("_best.distance").alias("distance"), "rows",
-        F.coalesce(F.size("_best._keys"), F.lit(0)).cast("long").alias("candidates"),
     )
+    near = F.when(F.col("distance") <= max_distance, F.struct("distance", "matched_key"))
+    found = pairs.groupBy(KEY, "rows").agg(F.collect_set(near).alias("_near"))
+    closest = F.filter("_near", lambda pair: pair["distance"] == F.array_min("_near")["distance"])
+    return found.withColumn("_near", closest).select(
+        KEY, "rows", F.size("_near").cast("long").alias("candidates"), F.explode_outer("_near").alias("_pair")
+    ).select(KEY, "_pair.matched_key", "_pair.distance", "rows", "candidates")
 
 
 # Plain-SQL statements (DuckDB, over the input tables) for the tests.

@@ -25,8 +25,9 @@ EAGER = {"country_curve_clusters"}
 GROUPED_PANDAS = {"monotone_cumulative_repair"}
 # Jobs whose plans list more than one feed scan: three independent period
 # rollups (the shared cleaning shuffle is reused at run time), and hot_keys, whose total is a scalar subquery that reuses the
-# query's shuffle at run time (checked below).
-MULTI_SCAN = {"rollup_consistency", "hot_keys"}
+# query's shuffle at run time (checked below). overlapping_waves joins the waves with
+# themselves; rejected_row_repair looks at the distinct keys first, then at the rows.
+MULTI_SCAN = {"rollup_consistency", "hot_keys", "overlapping_waves", "rejected_row_repair"}
 
 READ_ONLY = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)

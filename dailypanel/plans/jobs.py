@@ -36,11 +36,13 @@ from ..operators import (
     peaks,
     quality,
     ranking,
+    reconciled,
     repair,
     reporting,
     risk,
     rollups,
     series,
+    trend_breaks as breaks,
     validation,
 )
 from ..sources import storage
@@ -421,6 +423,11 @@ def district_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.district_monthly_rollup(src.feed, src.countries)
 
 
+def reconciled_district_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return reconciled.reconciled_district_cases(src.feed, src.countries, src.locations)
+
+
 def location_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     src = load_sources(spark, data_dir)
     return consistency.reconcile_levels(src.feed, src.countries)
@@ -490,6 +497,11 @@ def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.case_forecast(_clean(load_sources(spark, data_dir)))
 
 
+def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return breaks.trend_breaks(src.feed, src.countries, src.locations)
+
+
 def fatality_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lags.fatality_lag(_clean(load_sources(spark, data_dir)))
 

@@ -15,6 +15,7 @@ from dailypanel.operators import (
     peaks,
     quality,
     ranking,
+    reconciled,
     repair,
     reporting,
     risk,
@@ -94,6 +95,7 @@ PAIRS = {
     "rejected_row_repair": (jobs.rejected_row_repair, repair.REJECTED_ROW_REPAIR_SQL),
     "fatality_lag": (jobs.fatality_lag, fatality_lag.FATALITY_LAG_SQL),
     "case_cube": (jobs.case_cube, cube.CASE_CUBE_SQL),
+    "reconciled_district_cases": (jobs.reconciled_district_cases, reconciled.RECONCILED_DISTRICT_CASES_SQL),
     "overlapping_waves": (jobs.overlapping_waves, overlaps.OVERLAPPING_WAVES_SQL),
     "hot_keys": (jobs.hot_keys, validation.HOT_KEYS_SQL),
     "province_monthly_rollup": (jobs.province_monthly_rollup, consistency.PROVINCE_MONTHLY_ROLLUP_SQL),

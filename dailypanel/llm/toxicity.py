@@ -3,8 +3,10 @@
 A document is compared with labelled examples by the cosine of their TF-IDF
 vectors. The nearest examples vote, weighted by similarity, and the vote is
 calibrated to a probability. The examples behind a score are returned as its
-evidence. The terms of the vectors are those whose presence in labelled texts
-differs between toxic and other texts by more than chance.
+evidence. Vectors hold all words but the rarest and the most common ones.
+Words whose presence in labelled texts differs between toxic and other texts
+by more than chance count in full, all others by a tenth, so that a text is
+near to those with the same insults, and then to those on the same subject.
 """
 
 from __future__ import annotations
@@ -18,76 +20,108 @@ from pyspark.sql import functions as F
 
 from .common import id_and_text, map_columns, plain_words, stored
 
+#: What a word that says nothing about toxicity weighs beside one that does.
+OTHER_WORDS = 0.1
+
+
+def spans(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The places ``first`` to ``first + count - 1`` of every pair, in a row."""
+    return np.repeat(first - count.cumsum() + count, count) + np.arange(count.sum())
+
+
 class ExampleIndex:
     """Exact nearest examples by cosine, from an inverted index in blocks.
 
-    Examples with equal vectors are one entry that carries their numbers of
-    votes. Every term lists the entries that have it, cut into blocks of
-    ``block`` entries with the largest weight of each. The blocks' upper
+    ``vectors`` are pairs of terms and weights, each of length 1. Every term
+    lists the entries that have it, cut into runs of the same block of
+    ``block`` entries, with the largest weight of each run. The blocks' upper
     bounds rule out those that cannot hold one of the nearest ``k``.
     """
 
-    def __init__(self, weights: np.ndarray, votes: np.ndarray, toxic: np.ndarray, names: list, k: int, block: int = 32):
-        order = np.lexsort(np.vstack([-weights.T, -weights.max(axis=1, initial=0)])) if len(weights) else []
-        self.weights = weights[order]  # similar entries share blocks
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], votes: np.ndarray, toxic: np.ndarray, names: list,
+                 terms: int, k: int, block: int = 64):
+        # Entries with the same heaviest term share blocks.
+        order = sorted(range(len(vectors)), key=lambda i: (vectors[i][0][vectors[i][1].argmax()], -vectors[i][1].max()))
+        self.vectors = [vectors[i] for i in order]
         self.votes, self.toxic, self.names = votes[order], toxic[order], [names[i] for i in order]
-        self.k, self.block = k, block
-        n_blocks = -(-len(weights) // block)
-        self.largest = np.zeros((weights.shape[1], n_blocks))
-        self.postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        for b in range(n_blocks):
-            part = self.weights[b * block : (b + 1) * block]
-            self.largest[:, b] = part.max(axis=0)
-            for term in np.flatnonzero(part.any(axis=0)):
-                rows = np.flatnonzero(part[:, term])
-                self.postings[int(term), b] = rows, part[rows, term]
-
-    def nearest(self, terms: list[int], weights: list[float], without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        self.k, self.blocks, self.block = k, -(-len(vectors) // block), block
+        entry = np.repeat(np.arange(len(order), dtype=np.int32), [len(t) for t, _ in self.vectors])
+        term = np.concatenate([t for t, _ in self.vectors] or [np.zeros(0, int)])
+        by_term = np.lexsort((entry, term))
+        self.entry = entry[by_term]
+        self.value = np.concatenate([w for _, w in self.vectors] or [np.zeros(0)])[by_term]
+        run = term[by_term] * self.blocks + self.entry // block
+        runs, self.start, self.count = np.unique(run, return_index=True, return_counts=True)
+        self.run_block = runs % max(self.blocks, 1)
+        self.largest = np.maximum.reduceat(self.value, self.start) if len(runs) else np.zeros(0)
+        self.first_run = np.searchsorted(runs, np.arange(terms + 1) * self.blocks)
+
+    def _cosines(self, runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the given runs add to each entry's cosine."""
+        count = self.count[runs]
+        at = spans(self.start[runs], count)
+        return np.bincount(self.entry[at], self.value[at] * np.repeat(weights, count), len(self.vectors))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar entries (index, cosine); ties go to the
         lower index. ``without`` leaves one entry out."""
-        bounds = np.asarray(weights) @ self.largest[terms]
-        found: list[tuple[float, int]] = []
-        for b in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[b] <= 0 or len(found) == self.k and bounds[b] < -found[-1][0] - 1e-12:
-                break
-            scores = np.zeros(self.block)
-            for term, weight in zip(terms, weights):
-                rows, values = self.postings.get((term, b), ((), 0.0))
-                if len(rows):
-                    scores[rows] += weight * values
-            hits = [(-round(float(scores[i]), 12), b * self.block + int(i)) for i in np.flatnonzero(scores)]
-            found = sorted(found + [h for h in hits if h[1] != without])[: self.k]
-        return np.array([i for _, i in found], int), np.array([-s for s, _ in found])
+        count = self.first_run[terms + 1] - self.first_run[terms]
+        runs, weights = spans(self.first_run[terms], count), np.repeat(weights, count)
+        block = self.run_block[runs]
+        bounds = np.bincount(block, weights * self.largest[runs], self.blocks)
+        few = 1 + 2 * self.k // self.block
+        wanted = np.zeros(self.blocks, bool)
+        wanted[np.argsort(-bounds, kind="stable")[:few]] = True
+        cosines = np.zeros(len(self.vectors))
+        for _ in range(2):
+            some = wanted[block]
+            cosines += self._cosines(runs[some], weights[some])
+            if 0 <= without:
+                cosines[without] = 0
+            # Only blocks that could still hold one of the nearest are looked at in the second step.
+            least = np.partition(cosines, -self.k)[-self.k] if len(cosines) > self.k else 0
+            wanted = ~wanted & (bounds > 0) & (bounds >= least - 1e-9)
+        cosines = cosines.round(12)
+        hits = np.flatnonzero((cosines > 0) & (cosines >= round(least, 12) - 1e-11))
+        hits = hits[np.argsort(-cosines[hits], kind="stable")][: self.k]
+        return hits, cosines[hits]
 
 
 class ToxicityModel:
     """Examples, their index and the calibration of their votes.
 
-    ``counts`` has the term counts of each example over ``vocabulary``.
+    ``weights`` belong to the terms of ``vocabulary``; ``examples`` are pairs of
+    places in it and the terms' counts.
     """
 
-    def __init__(self, vocabulary: list[bytes], counts: np.ndarray, toxic: np.ndarray, ids: list, k: int = 8):
+    def __init__(self, vocabulary: list[bytes], weights: np.ndarray, examples: list[tuple[np.ndarray, np.ndarray]],
+                 toxic: np.ndarray, ids: list, k: int = 16):
         self.places = {t: i for i, t in enumerate(vocabulary)}
-        self.known = frozenset(vocabulary)
-        self.idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
+        self.weights = weights
         self.share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-        weights = (np.log(np.maximum(counts, 1)) + (counts > 0)) * self.idf
-        lengths = np.linalg.norm(weights, axis=1) if len(weights) else np.zeros(0)
-        bare = lengths == 0  # nothing to compare: such texts get the share of toxic ones among their like
+        bare = np.array([not len(t) for t, _ in examples], bool)
+        # With nothing to compare, a text gets the share of toxic ones among its like.
         self.bare_score = float((toxic[bare].sum() + self.share) / (bare.sum() + 1))
-        unit = weights[~bare] / lengths[~bare, None]
-        distinct, first, entry = np.unique(unit.round(12), axis=0, return_index=True, return_inverse=True)
-        entry = entry.ravel()
-        names = [ids[i] for i in np.flatnonzero(~bare)[first]]
-        votes = np.bincount(entry, minlength=len(distinct)).astype(float)
-        self.index = ExampleIndex(distinct, votes, np.bincount(entry, toxic[~bare], len(distinct)), names, k)
+        # Equal examples are one entry with their numbers of votes.
+        entries: dict[bytes, list[int]] = {}
+        for i in np.flatnonzero(~bare).tolist():
+            entries.setdefault(examples[i][0].tobytes() + examples[i][1].tobytes(), []).append(i)
+        groups = list(entries.values())
+        self.index = ExampleIndex(
+            [self._unit(*examples[g[0]]) for g in groups], np.array([len(g) for g in groups], float),
+            np.array([toxic[g].sum() for g in groups], float), [ids[g[0]] for g in groups], len(vocabulary), k,
+        )
         self.slope, self.offset = 1.0, 0.0
         self._calibrate()
 
+    def _unit(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = (np.log(counts) + 1) * self.weights[places]
+        return places, weights / np.linalg.norm(weights)
+
     def _vote(self, at: np.ndarray, cosine: np.ndarray, own: tuple[float, float] = (0.0, 0.0)) -> float:
         """Log-odds of the weighted vote, with one vote of the overall share;
         ``own`` are votes (all, toxic) added with full weight."""
-        weight = cosine**4
+        weight = cosine**2
         all_, toxic = weight @ self.index.votes[at] + own[0], weight @ self.index.toxic[at] + own[1]
         share = (toxic + self.share) / (all_ + 1)
         return math.log(share / (1 - share))
@@ -96,9 +130,8 @@ class ToxicityModel:
         """Fit score = sigmoid(slope * vote + offset) on the examples, each
         judged without its own vote."""
         x, y, n = [], [], []
-        for i, row in enumerate(self.index.weights):
-            terms = np.flatnonzero(row)
-            at, cosine = self.index.nearest(terms.tolist(), row[terms].tolist(), without=i)
+        for i, vector in enumerate(self.index.vectors):
+            at, cosine = self.index.nearest(*vector, without=i)
             votes, toxic = self.index.votes[i], self.index.toxic[i]
             for label, count in ((1, toxic), (0, votes - toxic)):
                 if count:
@@ -114,61 +147,98 @@ class ToxicityModel:
             w = w + np.linalg.solve(np.array([[bend @ x**2 + 1, bend @ x], [bend @ x, bend.sum() + 1]]), slope)
         self.slope, self.offset = max(float(w[0]), 0.1), float(w[1])
 
+    def terms(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Places of a text's known terms, ascending, and their counts."""
+        places = self.places
+        known = sorted((places[t], n) for t, n in Counter(plain_words(text)).items() if t in places)
+        return tuple(np.array(known, np.int64).reshape(-1, 2).T)
+
     def score(self, text: str | None) -> tuple[float, list, list[float]]:
         """Probability of being toxic, and the nearest examples' ids and
         similarities."""
-        words = plain_words(text)
-        found = self.known.intersection(words)
-        if not found:
+        places, counts = self.terms(text)
+        if not len(places):
             return self.bare_score, [], []
-        counts = Counter(w for w in words if w in found)
-        terms = sorted(self.places[t] for t in found)
-        tf = {self.places[t]: c for t, c in counts.items()}
-        weights = np.array([(math.log(tf[t]) + 1) * self.idf[t] for t in terms])
-        at, cosine = self.index.nearest(terms, (weights / np.linalg.norm(weights)).tolist())
+        at, cosine = self.index.nearest(*self._unit(places, counts))
         score = 1 / (1 + math.exp(-(self.slope * self._vote(at, cosine) + self.offset)))
         return score, [self.index.names[i] for i in at[:3]], cosine[:3].tolist()
 
 
+def term_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """In how many documents each term occurs (``documents``), in how many
+    labelled ones (``texts``) and in how many toxic ones (``toxic``). The empty
+    term stands for the documents themselves."""
+
+    def counter():
+        def columns(texts: list, labels_: list) -> list:
+            documents, known, toxic = Counter(), Counter(), Counter()
+            for text, label in zip(texts, labels_):
+                terms = {b"", *plain_words(text)}
+                documents.update(terms)
+                if label is not None:
+                    known.update(terms)
+                if label:
+                    toxic.update(terms)
+            return [list(documents), list(documents.values()), [known[t] for t in documents], [toxic[t] for t in documents]]
+
+        return columns
+
+    labelled = docs.join(labels, "doc_id", "left").select("text", "label")
+    counts = map_columns(labelled, counter, "term binary, documents long, texts long, toxic long", rows=5_000)
+    return counts.groupBy("term").agg(*[F.sum(c).alias(c) for c in ("documents", "texts", "toxic")])
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample_rows: int = 8_000,
-                 least_texts: int = 5, significance: float = 30.0) -> ToxicityModel:
-    """Fit on at most ``sample_rows`` labelled documents, chosen by a hash of
-    their id. A term counts if ``least_texts`` of them have it and its
-    chi-square statistic against the label reaches ``significance``."""
-    chosen = (
+                 least_documents: int = 3, most_share: float = 0.02, significance: float = 30.0) -> ToxicityModel:
+    """Fit on the labelled documents.
+
+    Terms are counted over all documents and all labels. A term counts if
+    ``least_documents`` have it, and not more than ``most_share`` of all. It
+    tells toxic texts apart, and counts in full, if five labelled texts have it
+    and its chi-square statistic against the label reaches ``significance``;
+    such terms may be common. At most ``sample_rows`` labelled documents, chosen
+    by a hash of their id, are kept as examples.
+    """
+    known = (
         labels.where(F.col(label_col).isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.max(label_col).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     )
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    terms = stored(term_statistics(docs, known), "term-statistics")
+    total = terms.where(F.length("term") == 0).first() or {"documents": 0, "texts": 0, "toxic": 0}
+    n, toxic = total["texts"], total["toxic"]
+    a, b = F.col("toxic"), F.col("texts")
+    chi = n * F.pow(a * F.lit(n) - b * F.lit(toxic), 2) / (b * (n - b) * F.lit(max(toxic * (n - toxic), 1)).cast("double"))
+    telling = F.coalesce((b >= 5) & (b < n) & (F.when(b < n, chi) >= significance), F.lit(False))
+    common = F.col("documents") > most_share * total["documents"]
+    words = (
+        terms.where((F.length("term") > 0) & (b > 0)).select("term", "documents", telling.alias("telling"), common.alias("common"))
+        .where(F.col("telling") | (F.col("documents") >= least_documents) & ~F.col("common")).orderBy("term").toPandas()
+    )
+    idf = np.log((1 + total["documents"]) / (1 + words["documents"].to_numpy(float))) + 1
+    vocabulary = [bytes(t) for t in words["term"]]
+    weights = idf * np.where(words["telling"].to_numpy(bool), 1.0, OTHER_WORDS)
+    return ToxicityModel(vocabulary, weights, *_examples(docs.join(chosen, "doc_id"), vocabulary))
+
+
+def _examples(labelled: DataFrame, vocabulary: list[bytes]) -> tuple[list, np.ndarray, list]:
+    """Term places and counts, labels and ids of the examples, by id."""
 
     def counter():
-        def columns(ids: list, texts: list, labels_: list) -> list:
-            counted = [(i, y, Counter(plain_words(t))) for i, t, y in zip(ids, texts, labels_)]
-            rows = [(i, y, t, c) for i, y, terms in counted for t, c in [(b"", 1), *terms.items()]]
-            return list(zip(*rows)) if rows else [[], [], [], []]
+        places = {t: i for i, t in enumerate(vocabulary)}
+
+        def columns(ids: list, texts: list, labels: list) -> list:
+            known = [sorted((places[t], n) for t, n in Counter(plain_words(x)).items() if t in places) for x in texts]
+            return [ids, labels, [[p for p, _ in k] for k in known], [[n for _, n in k] for k in known]]
 
         return columns
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    terms = stored(
-        map_columns(docs.join(chosen, "doc_id"), counter, f"doc_id {id_type}, label int, term binary, n int"), "example-terms"
-    )
-    # The empty term stands for the example itself.
-    examples = terms.where(F.length("term") == 0).groupBy("doc_id").agg(F.max("label").alias("label")).orderBy("doc_id").collect()
-    n, toxic = len(examples), sum(r["label"] for r in examples)
-    a, b = F.col("toxic"), F.col("texts")
-    chi = n * F.pow(a * F.lit(n) - b * F.lit(toxic), 2) / (b * (n - b) * F.lit(max(toxic * (n - toxic), 1)).cast("double"))
-    vocabulary = [
-        bytes(r["term"])
-        for r in terms.where(F.length("term") > 0).groupBy("term")
-        .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-        .where((b >= least_texts) & (b < n)).where(chi >= significance).orderBy("term").collect()
-    ]
-    places, rows = {t: i for i, t in enumerate(vocabulary)}, {r["doc_id"]: i for i, r in enumerate(examples)}
-    counts = np.zeros((n, len(vocabulary)))
-    for r in terms.where(F.col("term").isin(vocabulary)).select("doc_id", "term", "n").collect() if vocabulary else []:
-        counts[rows[r["doc_id"]], places[bytes(r["term"])]] += r["n"]
-    return ToxicityModel(vocabulary, counts, np.array([r["label"] for r in examples], float), [r["doc_id"] for r in examples])
+    id_type = labelled.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, label int, places array<long>, counts array<long>"
+    found = map_columns(labelled.select("doc_id", "text", "label"), counter, schema).toPandas()
+    found = found.assign(size=found["places"].map(len)).sort_values(["doc_id", "size"], kind="stable")
+    vectors = [(np.array(p, np.int64), np.array(c, np.int64)) for p, c in zip(found["places"], found["counts"])]
+    return vectors, found["label"].to_numpy(float), found["doc_id"].tolist()
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
@@ -176,7 +246,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     """``doc_id``, ``score`` and its evidence (``example_ids`` and
     ``similarities``) for every document.
 
-    NULL and empty texts, and texts without a telling term, get the share of
+    NULL and empty texts, and texts without a known term, get the share of
     toxic examples among such texts. Without labels every score is one half.
     Labels are found by ``id_col``; where ids don't tell rows apart, ``key_col``
     names a column whose values stand for them in the result's ``doc_id``.

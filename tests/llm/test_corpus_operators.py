@@ -278,11 +278,12 @@ def test_nearest_examples_match_a_full_search():
     vectors = rng.random((300, 12)) * (rng.random((300, 12)) < 0.3)
     vectors = vectors[vectors.any(axis=1)]
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-    index = ExampleIndex(vectors, np.ones(len(vectors)), np.zeros(len(vectors)), list(range(len(vectors))), k=7, block=16)
-    for query in vectors[:60]:
-        terms = np.flatnonzero(query)
-        _, cosine = index.nearest(terms.tolist(), query[terms].tolist())
+    sparse = [(np.flatnonzero(v), v[v > 0]) for v in vectors]
+    index = ExampleIndex(sparse, np.ones(len(vectors)), np.zeros(len(vectors)), list(range(len(vectors))), terms=12, k=7, block=16)
+    for query, (terms, weights) in zip(vectors[:60], sparse):
+        at, cosine = index.nearest(terms, weights)
         assert cosine == pytest.approx(np.sort(vectors @ query)[::-1][: len(cosine)]) and len(cosine) == 7
+        assert vectors[[index.names[i] for i in at]] @ query == pytest.approx(cosine)
 
 
 def test_toxic_texts_are_told_apart(spark):

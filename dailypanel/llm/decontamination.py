@@ -8,7 +8,8 @@ occurs with at most ``k`` edits, then at least ``m + 1 - (k + 1) q`` of its
 ``q``-grams occur unchanged, on diagonals (place in the text minus place in
 the part) that differ by at most ``k``. Shared
 q-grams are counted in overlapping bands of diagonals, bands that reach the
-bound are kept, and banded alignment gives their true edit distance.
+bound are kept, and banded alignment gives their true edit distance. Items too
+short for that are found as they are, between word boundaries.
 """
 
 from __future__ import annotations
@@ -99,10 +100,14 @@ class BenchmarkIndex:
         self.items = [i for i, _ in items]
         self.parts: list[np.ndarray] = []
         owner, grams, part_of, place = [], [], [], []
+        #: Items of ``Q`` to ``2 Q - 1`` characters by the hash of their first q-gram.
+        self.short: dict[int, list[tuple[int, np.ndarray]]] = {}
         for k, (_, text) in enumerate(items):
             codes = normalised(text)[0]
             codes = codes[1:] if len(codes) and codes[0] == 32 else codes
             codes = codes[:-1] if len(codes) and codes[-1] == 32 else codes
+            if Q <= len(codes) < 2 * Q:
+                self.short.setdefault(int(gram_hashes(codes)[0]), []).append((k, codes))
             for part in cut(codes):
                 if len(part) >= 2 * Q:
                     h = gram_hashes(part)
@@ -138,6 +143,19 @@ class BenchmarkIndex:
         row = np.repeat(self.first[found] - np.concatenate([[0], n.cumsum()[:-1]]), n) + np.arange(n.sum())
         return self.part_of[row], np.repeat(at, n) - self.place[row]
 
+    def short_matches(self, codes: np.ndarray) -> dict[int, int]:
+        """The short items that stand in ``codes`` as whole words, and where first."""
+        found: dict[int, int] = {}
+        if not self.short:
+            return found
+        h, bounded = gram_hashes(codes), np.concatenate([[32], codes, [32]])
+        for at in np.flatnonzero(np.isin(h, np.fromiter(self.short, np.uint64))).tolist():
+            for k, item in self.short[int(h[at])]:
+                around = bounded[at : at + len(item) + 2]
+                if k not in found and len(around) == len(item) + 2 and around[0] == around[-1] == 32 and (around[1:-1] == item).all():
+                    found[k] = at
+        return found
+
     def matches(self, codes: np.ndarray) -> list[tuple[int, int, int]]:
         """Part, place in ``codes`` and edit distance of every match."""
         part, diagonal = self.shared(codes)
@@ -171,7 +189,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
 
     The benchmark is held against all documents in blocks of about
     ``block_chars`` characters, each small enough to send to every task. Items
-    under 20 characters, NULL and empty texts match nothing. Repeated rows each
+    under 20 characters (letters, digits and single spaces) must occur unchanged
+    and as whole words; those under 10 would be met by chance and match nothing,
+    as do NULL and empty texts. Repeated rows each
     give their matches.
     """
     rows = id_and_text(docs, id_col, text_col)
@@ -210,7 +230,8 @@ def _item_matches(index: BenchmarkIndex, text: str | None) -> list[tuple]:
     by_item: dict[int, list[tuple[int, int, int]]] = {}
     for part, at, distance in index.matches(codes):
         by_item.setdefault(int(index.owner[part]), []).append((part, at, distance))
-    return [
+    short = [(index.items[k], 1, 1, 0, int(places[at])) for k, at in sorted(index.short_matches(codes).items())]
+    return short + [
         (index.items[k], len({p for p, _, _ in m}), int(index.parts_of_item[k]), min(d for _, _, d in m),
          int(places[min(min(a for _, a, _ in m), len(places) - 1)]))
         for k, m in sorted(by_item.items())

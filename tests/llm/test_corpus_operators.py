@@ -225,6 +225,15 @@ def test_excerpts_of_benchmark_items_are_found(spark):
     assert len(excerpts) > 80 and {(r["doc_id"], r["item_id"]) for r in found} == {(n, k) for n, (k, _) in enumerate(excerpts)}
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    # Made-up questions; "Yes, it is." is too short to tell a copy from chance.
+    benchmark = spark.createDataFrame([(1, "What is 17 times 23?"), (2, "Yes, it is."), (3, "Name a colour")], "item_id long, text string")
+    rows = [(1, "Q: what is 17\ntimes 23"), (2, "what is 17 times 234"), (3, "yes it is"), (4, "Rename a colour. Name a colour!"),
+            (5, "name a colours"), (6, None), (7, "What is 17 times 23? What is 17 times 23?")]
+    found = {(r["doc_id"], r["item_id"]): r["first_char"] for r in find_benchmark(table(spark, rows), benchmark).collect()}
+    assert found == {(1, 1): 3, (4, 3): 17, (7, 1): 0}
+
+
 def test_capitals_are_lowered_in_every_text():
     text = "İstanbul HOLDS One Item"
     codes, places = normalised(text)

@@ -39,7 +39,7 @@ class ExampleIndex:
     """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], votes: np.ndarray, toxic: np.ndarray, names: list,
-                 terms: int, k: int, block: int = 64):
+                 terms: int, k: int, block: int = 256):
         # Entries with the same heaviest term share blocks.
         order = sorted(range(len(vectors)), key=lambda i: (vectors[i][0][vectors[i][1].argmax()], -vectors[i][1].max()))
         self.vectors = [vectors[i] for i in order]
@@ -79,7 +79,8 @@ class ExampleIndex:
             if 0 <= without:
                 cosines[without] = 0
             # Only blocks that could still hold one of the nearest are looked at in the second step.
-            least = np.partition(cosines, -self.k)[-self.k] if len(cosines) > self.k else 0
+            found = cosines[cosines > 0]
+            least = np.partition(found, -self.k)[-self.k] if len(found) > self.k else 0
             wanted = ~wanted & (bounds > 0) & (bounds >= least - 1e-9)
         cosines = cosines.round(12)
         hits = np.flatnonzero((cosines > 0) & (cosines >= round(least, 12) - 1e-11))

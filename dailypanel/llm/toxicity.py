@@ -191,21 +191,21 @@ def term_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample_rows: int = 8_000,
                  least_documents: int = 3, most_share: float = 0.02, significance: float = 30.0) -> ToxicityModel:
-    """Fit on the labelled documents.
+    """Fit on at most ``sample_rows`` labelled documents, the examples, chosen by
+    a hash of their id.
 
-    Terms are counted over all documents and all labels. A term counts if
+    The examples' words are counted over all documents. A word is a term if
     ``least_documents`` have it, and not more than ``most_share`` of all. It
-    tells toxic texts apart, and counts in full, if five labelled texts have it
-    and its chi-square statistic against the label reaches ``significance``;
-    such terms may be common. At most ``sample_rows`` labelled documents, chosen
-    by a hash of their id, are kept as examples.
+    tells toxic texts apart, and counts in full, if five examples have it and
+    its chi-square statistic against the label reaches ``significance``; such
+    terms may be common.
     """
-    known = (
+    chosen = (
         labels.where(F.col(label_col).isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.max(label_col).cast("int").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     )
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    terms = stored(term_statistics(docs, known), "term-statistics")
+    terms = stored(term_statistics(docs, chosen).where("texts > 0 OR length(term) = 0"), "term-statistics")
     total = terms.where(F.length("term") == 0).first() or {"documents": 0, "texts": 0, "toxic": 0}
     n, toxic = total["texts"], total["toxic"]
     a, b = F.col("toxic"), F.col("texts")
@@ -213,7 +213,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", s
     telling = F.coalesce((b >= 5) & (b < n) & (F.when(b < n, chi) >= significance), F.lit(False))
     common = F.col("documents") > most_share * total["documents"]
     words = (
-        terms.where((F.length("term") > 0) & (b > 0)).select("term", "documents", telling.alias("telling"), common.alias("common"))
+        terms.where(F.length("term") > 0).select("term", "documents", telling.alias("telling"), common.alias("common"))
         .where(F.col("telling") | (F.col("documents") >= least_documents) & ~F.col("common")).orderBy("term").toPandas()
     )
     idf = np.log((1 + total["documents"]) / (1 + words["documents"].to_numpy(float))) + 1

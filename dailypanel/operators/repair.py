@@ -88,6 +88,28 @@ def shortened(key: Column, deletions: int) -> Column:
     return F.array_distinct(found)
 
 
+def _near_pairs(orphans: DataFrame, listed: DataFrame, distance: int) -> DataFrame:
+    """``orphans`` with the listed keys within ``distance`` edits added to
+    ``_near``, for those whose ``_near`` is still empty.
+
+    The index holds many shortened texts per listed key, far more than its few
+    columns suggest to the planner, so it is shuffled and never broadcast.
+    """
+    index = listed.select("matched_key", F.explode_outer(shortened(F.col("matched_key"), distance)).alias("_short"))
+    # Run-on keys are longer than any listed one could become.
+    longest = listed.select(F.max(F.length("matched_key"))).scalar()
+    open_key = (F.size("_near") == 0) & (F.length(KEY) <= longest + distance)
+    short = F.when(open_key, shortened(F.col(KEY), distance)).otherwise(F.array(KEY))
+    pairs = orphans.select("*", F.explode_outer(short).alias("_short")).select(
+        "*", F.xxhash64("_short").alias("_hash")
+    ).drop("_short").join(
+        index.select("matched_key", F.xxhash64("_short").alias("_hash")).hint("merge"), "_hash", "left"
+    )
+    edits = F.levenshtein(KEY, "matched_key", distance)  # -1 beyond the distance
+    near = F.when(edits >= 0, F.struct(edits.alias("distance"), "matched_key"))
+    return pairs.groupBy(KEY, "rows").agg(F.array_union(F.any_value("_near"), F.collect_set(near)).alias("_near"))
+
+
 def orphan_location_matches(feed: DataFrame, locations: DataFrame, max_distance: int = 2) -> DataFrame:
     """Feed keys that the index doesn't list, with the listed keys closest to
     them by edits of single characters.
@@ -95,21 +117,20 @@ def orphan_location_matches(feed: DataFrame, locations: DataFrame, max_distance:
     All listed keys at the smallest distance appear, if it is at most
     ``max_distance``; otherwise one row with NULL. ``rows`` counts the key's feed
     rows and ``candidates`` its matches. Keys meet only where deleting a few
-    characters makes them equal, so not all are compared with all.
+    characters makes them equal, so not all are compared with all, and keys
+    with a match at one edit aren't compared at two.
     """
+    # Keys are few bytes but much work each: all cores take part.
+    tasks = feed.sparkSession.sparkContext.defaultParallelism
     orphans = feed.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count("*").alias("rows")).join(
         locations.select(KEY), KEY, "left_anti"
     )
-    listed = locations.select(F.col(KEY).alias("matched_key")).distinct()
-    # Run-on keys are longer than any listed one could become.
-    longest = listed.select(F.max(F.length("matched_key"))).scalar()
-    short = F.when(F.length(KEY) <= longest + max_distance, shortened(F.col(KEY), max_distance)).otherwise(F.array(KEY))
-    index = listed.select("matched_key", F.explode(shortened(F.col("matched_key"), max_distance)).alias("_short"))
-    pairs = orphans.select(KEY, "rows", F.explode(short).alias("_short")).join(index, "_short", "left").withColumn(
-        "distance", F.levenshtein(KEY, "matched_key")
+    listed = locations.select(F.col(KEY).alias("matched_key")).distinct().repartition(tasks, "matched_key")
+    found = orphans.repartition(tasks, KEY).withColumn(
+        "_near", F.array().cast("array<struct<distance:int,matched_key:string>>")
     )
-    near = F.when(F.col("distance") <= max_distance, F.struct("distance", "matched_key"))
-    found = pairs.groupBy(KEY, "rows").agg(F.collect_set(near).alias("_near"))
+    for distance in range(1, max_distance + 1):
+        found = _near_pairs(found, listed, distance)
     closest = F.filter("_near", lambda pair: pair["distance"] == F.array_min("_near")["distance"])
     return found.withColumn("_near", closest).select(
         KEY, "rows", F.size("_near").cast("long").alias("candidates"), F.explode_outer("_near").alias("_pair")

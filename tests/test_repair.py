@@ -66,6 +66,12 @@ def test_unknown_keys_get_the_closest_listed_ones(spark):
     assert [r.candidates for r in orphan_location_matches(feed(spark, [("d", "A")]), locations.limit(0)).collect()] == [0]
 
 
+def test_shortened_keys_are_not_broadcast(spark):
+    found = orphan_location_matches(feed(spark, [("d", "VN_2")]), index(spark, ["VN_1"]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_hash" in plan and "BroadcastHashJoin [_hash" not in plan
+
+
 def test_delivered_columns_are_checked(spark, scratch):
     rows = [
         ("2021-01-01", "VN", "5", "1", None, "9223372036854775807", "1.0", " 7", ""),

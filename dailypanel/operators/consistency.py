@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from ..config import DATE, KEY
 from ..functions import country_prefix, is_country_key
 from ..functions.sqltext import with_ctes
-from .cleaning import clean_level, clean_sql_ctes
+from .cleaning import (
+    add_calendar,
+    clean_level,
+    clean_sql_ctes,
+    deduplicate,
+    drop_null_keys,
+    fill_measures,
+    parse_dates,
+    scope_keys,
+)
 from .rollups import MONTHLY_CTE, monthly_rollup
 
 
@@ -33,16 +42,18 @@ def reconcile_levels(feed: DataFrame, countries: DataFrame) -> DataFrame:
     """Country monthly cases next to the sum over the country's provinces.
 
     Country and province rows are cleaned together (one scan, one
-    deduplication) and rolled up by month; a second aggregate per country
-    and month then sums the country row and the province rows side by side.
-    A side without rows sums to NULL, as the full join of the two tables
-    would leave it, and no join is needed.
+    deduplication), by the rules of the monthly tables but for cases alone. One
+    aggregate per country and month then sums the country's days and those of
+    its provinces side by side. A side without rows sums to NULL, as the full
+    join of the two tables would leave it, and no join is needed.
     """
-    monthly = monthly_rollup(clean_level(feed, countries, ("country", "province")))
+    cases = feed.select(DATE, KEY, "new_confirmed")
+    scoped = drop_null_keys(parse_dates(scope_keys(cases, countries, ("country", "province")))).drop("country_name")
+    daily = add_calendar(fill_measures(deduplicate(scoped, measures=["new_confirmed"]), ["new_confirmed"]))
     is_country = is_country_key(KEY)
-    sums = monthly.groupBy(country_prefix(KEY).alias(KEY), "year", "month").agg(
-        F.sum(F.when(is_country, F.col("cases"))).alias("country_cases"),
-        F.sum(F.when(~is_country, F.col("cases"))).alias("province_cases"),
+    sums = daily.groupBy(country_prefix(KEY).alias(KEY), "year", "month").agg(
+        F.sum(F.when(is_country, F.col("new_confirmed"))).alias("country_cases"),
+        F.sum(F.when(~is_country, F.col("new_confirmed"))).alias("province_cases"),
     )
     return sums.select(
         KEY, "year", "month", "country_cases", "province_cases",

@@ -3,10 +3,14 @@ stretches of steady growth."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..config import DATE, KEY
 from ..functions import valid_date
@@ -30,7 +34,8 @@ def weekly_cases(feed: DataFrame, countries: DataFrame, locations: DataFrame,
         F.col(DATE).between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
     )
     week = F.floor(F.datediff(DATE, F.lit("1970-01-05").cast("date")) / 7).cast("int")
-    return deduplicate(dated).groupBy(KEY, week.alias("week")).agg(
+    daily = deduplicate(dated.select(DATE, KEY, "new_confirmed"), measures=["new_confirmed"])
+    return daily.groupBy(KEY, week.alias("week")).agg(
         F.sum(F.coalesce("new_confirmed", F.lit(0))).alias("cases")
     )
 
@@ -67,6 +72,38 @@ def best_segments(x: np.ndarray, y: np.ndarray, least: int = LEAST_WEEKS, penalt
     return list(zip(cuts[:0:-1], cuts[-2::-1]))
 
 
+SEGMENTS = T.StructType([
+    T.StructField(KEY, T.StringType()),
+    *[T.StructField(name, T.IntegerType()) for name in ("segment", "first", "last", "weeks")],
+    T.StructField("slope", T.DoubleType()),
+])
+
+
+def _segments_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segments of each location's ``weeks`` and ``cases``.
+
+    A batch's numbers stay in Arrow's own arrays, of which each location takes
+    its slice, so memory doesn't grow with the number of locations.
+    """
+    schema = to_arrow_schema(SEGMENTS)
+    for batch in batches:
+        keys, series = batch.columns
+        ends = series.offsets.to_numpy()
+        points = series.values
+        weeks, cases = (points.field(name).to_numpy(zero_copy_only=False) for name in ("week", "cases"))
+        place, rows = [], []
+        for k, (begin, end) in enumerate(zip(ends[:-1], ends[1:])):
+            x = weeks[begin:end].astype(float)
+            y = np.log1p(np.maximum(cases[begin:end], 0))
+            for number, (i, j) in enumerate(best_segments(x, y), 1):
+                slope = float(np.polyfit(x[i:j] - x[i], y[i:j], 1)[0]) if j - i > 1 else None
+                place.append(k)
+                rows.append((number, int(x[i]), int(x[j - 1]), j - i, slope))
+        columns = zip(*rows) if rows else [[]] * 5
+        found = [keys.take(pa.array(place, pa.int64())), *columns]
+        yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(found, schema)], schema=schema)
+
+
 def trend_breaks(feed: DataFrame, countries: DataFrame, locations: DataFrame) -> DataFrame:
     """A row per location and segment of steady growth, numbered in time order,
     with the growth per week on the segment's own line through the logarithms
@@ -76,26 +113,11 @@ def trend_breaks(feed: DataFrame, countries: DataFrame, locations: DataFrame) ->
     segments of many locations are found in one Arrow batch.
     """
     pickle_package_by_value()
-
-    @F.pandas_udf("array<struct<first:int,last:int,weeks:int,slope:double>>")
-    def segments(series: pd.Series) -> pd.Series:
-        out = []
-        for weeks in series:
-            x = np.array([w["week"] for w in weeks], float)
-            y = np.log1p(np.maximum([w["cases"] for w in weeks], 0))
-            out.append([
-                {"first": int(x[i]), "last": int(x[j - 1]), "weeks": j - i,
-                 "slope": float(np.polyfit(x[i:j] - x[i], y[i:j], 1)[0]) if j - i > 1 else None}
-                for i, j in best_segments(x, y)
-            ])
-        return pd.Series(out)
-
     series = weekly_cases(feed, countries, locations).groupBy(KEY).agg(
         F.sort_array(F.collect_list(F.struct("week", "cases"))).alias("weeks")
     )
-    cut = series.select(KEY, F.posexplode(segments("weeks")).alias("place", "s"))
     monday = lambda week: F.date_add(F.lit("1970-01-05").cast("date"), F.col(week) * 7)
-    return cut.select(
-        KEY, (F.col("place") + 1).alias("segment"), monday("s.first").alias("start_week"), monday("s.last").alias("end_week"),
-        F.col("s.weeks").alias("weeks"), F.round((F.exp("s.slope") - 1) * 100, 3).alias("weekly_growth_pct"),
+    return series.mapInArrow(_segments_of, SEGMENTS).select(
+        KEY, "segment", monday("first").alias("start_week"), monday("last").alias("end_week"),
+        "weeks", F.round((F.exp("slope") - 1) * 100, 3).alias("weekly_growth_pct"),
     )

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from dailypanel.config import LOCATION_SCHEMA
-from dailypanel.operators.trend_breaks import best_segments, line_errors, trend_breaks
+from dailypanel.operators.consistency import reconcile_levels
+from dailypanel.operators.trend_breaks import best_segments, line_errors, trend_breaks, weekly_cases
 
 from .builders import country_frame, feed_frame
 
@@ -61,3 +62,15 @@ def test_growth_turns_where_the_series_does(spark):
     assert up["weeks"] + down["weeks"] == 24 and up["weeks"] in (11, 12)
     assert up["weekly_growth_pct"] == pytest.approx(100, abs=5) and math.isclose(down["weekly_growth_pct"], -50, abs_tol=3)
     assert (single["weeks"], single["weekly_growth_pct"], single["end_week"]) == (1, None, monday)
+
+
+def test_daily_cases_are_chosen_without_sorting_whole_rows(spark):
+    rows = [(f"2021-01-0{d}", key, cases, *[None] * 7) for d, key, cases in [
+        (4, "AA", None), (4, "AA", -3), (5, "AA", None), (6, "AA", 7), (6, "AA", 2), (4, "AA_01", 5), (4, "AA_01", 5)]]
+    feed, countries = feed_frame(spark, rows), country_frame(spark)
+    weekly = weekly_cases(feed, countries, location_frame(spark, ["AA", "AA_01"]))
+    assert {(r["location_key"], r["cases"]) for r in weekly.collect()} == {("AA", 4), ("AA_01", 5)}
+    months = reconcile_levels(feed, countries)
+    assert [tuple(r) for r in months.collect()] == [("AA", 2021, 1, 4, 5, -1)]
+    for found in (weekly, months):
+        assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()

@@ -64,3 +64,20 @@ def test_classification_and_quarantine(spark, scratch):
 
     assert counts == Counter(w[-1] for w in want)
     assert sum(counts.values()) == len(rows)
+
+
+def test_rows_are_stored_by_reason_without_sorting(spark, scratch, monkeypatch):
+    writers = type(spark.range(0).write)
+    during, write = [], writers.parquet
+
+    def parquet(writer, *args, **options):
+        during.append(int(spark.conf.get(validation.OPEN_FILES)))
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(writers, "parquet", parquet)
+    before = spark.conf.get(validation.OPEN_FILES)
+    reasons = ["valid", "bad_date", "valid", "out_of_scope"]
+    rows = spark.createDataFrame([(r, n) for n, r in enumerate(reasons)], "reason string, n int")
+    assert validation.store_classified(rows, f"{scratch}/feed") == {"bad_date": 1, "out_of_scope": 1, "valid": 2}
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/feed").collect()} == {(0, "valid"), (1, "bad_date"), (2, "valid")}
+    assert during == [len(validation.REASONS)] and spark.conf.get(validation.OPEN_FILES) == before

@@ -41,32 +41,41 @@ def repaired_key(key: Column) -> Column:
     return F.translate(F.rtrim(F.trim(key), F.lit("_")), string.ascii_lowercase, string.ascii_uppercase)
 
 
-def rejected_row_repair(feed: DataFrame, countries: DataFrame, locations: DataFrame) -> DataFrame:
+def _listed_in_scope(countries: DataFrame, locations: DataFrame) -> DataFrame:
+    codes = region_codes(countries).select("country_code").distinct()
+    listed = locations.select(F.col(KEY).alias("_listed")).distinct()
+    return listed.join(codes, country_prefix(F.col("_listed")) == F.col("country_code"), "left_semi")
+
+
+def misspelt_keys(feed: DataFrame, countries: DataFrame, locations: DataFrame) -> DataFrame:
+    """Distinct feed keys that aren't listed as given but, once repaired, name
+    a listed location in scope: ``given_key`` and the repaired ``_key``."""
+    keys = feed.select(F.col(KEY).alias("given_key")).where("given_key IS NOT NULL").distinct()
+    unlisted = keys.join(locations.select(F.col(KEY).alias("given_key")), "given_key", "left_anti")
+    fixed = unlisted.withColumn("_key", repaired_key(F.col("given_key")))
+    return fixed.join(_listed_in_scope(countries, locations), F.col("_key") == F.col("_listed"), "left_semi")
+
+
+def rejected_row_repair(feed: DataFrame, countries: DataFrame, locations: DataFrame,
+                        misspelt: DataFrame | None = None) -> DataFrame:
     """Feed rows that validation rejects as given but accepts once their date
     or key is written as it should be, copies included.
 
-    The repaired values come with the texts given. Keys are repaired per
-    distinct key, not per row, and only those that lead to a listed location
-    in scope meet the feed again.
+    The repaired values come with the texts given. ``misspelt`` may bring the
+    stored result of :func:`misspelt_keys`: the planner then knows how short
+    it is, and the feed's rows stay where they are. Only rows with such a key
+    or without an exact date are repaired and looked up in the index.
     """
-    listed = locations.select(F.col(KEY).alias("_listed")).distinct()
-    codes = region_codes(countries).select("country_code").distinct()
-    keys = feed.select(F.col(KEY).alias("given_key")).where("given_key IS NOT NULL").distinct()
-    known = keys.join(listed, F.col("given_key") == F.col("_listed"), "left")
-    fixed = known.select(
-        "given_key", F.col("_listed").isNotNull().alias("_known"),
-        F.coalesce("_listed", repaired_key(F.col("given_key"))).alias("_key"),
-    )
-    usable = fixed.join(listed, F.col("_key") == F.col("_listed"), "left_semi").join(
-        codes, country_prefix(F.col("_key")) == F.col("country_code"), "left_semi"
-    )
-    rows = feed.withColumnsRenamed({KEY: "given_key", DATE: "given_date"})
-    day = repaired_date(F.col("given_date"))
-    # A valid row has a listed key and an exact date; every other one here needed a repair.
-    rejected = (~F.col("_known")) | valid_date("given_date").isNull()
-    return rows.where(day.isNotNull()).join(usable, "given_key").where(rejected).select(
-        day.alias(DATE), F.col("_key").alias(KEY), "given_date", "given_key", *MEASURES
+    if misspelt is None:
+        misspelt = misspelt_keys(feed, countries, locations)
+    rows = feed.withColumnsRenamed({KEY: "given_key", DATE: "given_date"}).join(misspelt, "given_key", "left")
+    # One condition over both sides of the join, so that valid rows never reach the date's repair.
+    rejected = F.col("_key").isNotNull() | valid_date("given_date").isNull()
+    day = F.when(rejected, repaired_date(F.col("given_date")))
+    repaired = rows.where(day.isNotNull()).select(
+        day.alias(DATE), F.coalesce("_key", "given_key").alias(KEY), "given_date", "given_key", *MEASURES
     )
+    return repaired.join(_listed_in_scope(countries, locations), F.col(KEY) == F.col("_listed"), "left_semi")
 
 
 def _one_less(texts: Column) -> Column:

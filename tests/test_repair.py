@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dailypanel.config import FEED_SCHEMA, LOCATION_SCHEMA, MEASURES
 from dailypanel.operators.fatality_lag import fatality_lag
 from dailypanel.operators.repair import orphan_location_matches, rejected_row_repair, repaired_date
+from dailypanel.plans import jobs
 from dailypanel.sources import storage
 from dailypanel.sources.schema_check import check_schema
 
@@ -53,6 +54,11 @@ def test_only_rejected_rows_are_repaired(spark):
     assert {r.date for r in got} == {dt.date(2021, 1, 1)}
 
 
+def test_rows_stay_in_place_for_repair(spark, sf0001):
+    plan = jobs.rejected_row_repair(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [given_key" not in plan and "BroadcastHashJoin [given_key" in plan
+
+
 def test_unknown_keys_get_the_closest_listed_ones(spark):
     locations = index(spark, ["VN_44_704", "VN_44_705", "VN_4", "ÿé", "TH_1"])
     rows = [("d", k) for k in ("VN_44_70", "VN_44_70", "VN_44_706", "VN_47_04", "éé", "TH_1", "x" * 500, "", None, "TH1 ")]

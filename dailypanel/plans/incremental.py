@@ -124,6 +124,14 @@ def batch_best_rows(batch: DataFrame, countries: DataFrame) -> DataFrame:
     return add_calendar(best)
 
 
+def _store_incoming(spark: SparkSession, best: DataFrame, staging: str) -> DataFrame:
+    """The batch's best rows, stored. The merge uses them twice, and they are
+    few beside the batch, which is thus read once."""
+    path = f"{staging}_incoming"
+    best.write.mode("overwrite").parquet(path)
+    return spark.read.schema(best.schema).parquet(path)
+
+
 def _filled(reported: str = "reported") -> list:
     return [F.coalesce(F.col(f"{reported}.{m}"), F.lit(0)).alias(m) for m in MEASURES]
 
@@ -139,7 +147,7 @@ def merge_clean_batch(spark: SparkSession, batch: DataFrame, countries: DataFram
     the next merge into the same staging folder.
     """
     _finish_pending(spark, staging, "clean", table)
-    incoming = batch_best_rows(batch, countries)
+    incoming = _store_incoming(spark, batch_best_rows(batch, countries), staging)
     stored = _read_or_empty(spark, table, MERGED_SCHEMA)
     parts = incoming.select(*PARTITIONS).distinct()
     old = stored.join(parts, on=list(PARTITIONS), how="left_semi").select(

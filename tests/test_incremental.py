@@ -106,6 +106,15 @@ def test_merge_stopped_anywhere_and_run_again(spark, scratch, monkeypatch, stop_
     assert alerted.count() == alerted.distinct().count() and final.subtract(alerted).count() == 0
 
 
+def test_merge_reads_its_batch_once(spark, scratch, monkeypatch):
+    feed_frame(spark, feed_rows()).write.parquet(f"{scratch}/delivered")
+    staged = []
+    monkeypatch.setattr(incremental, "_replace_staged", lambda spark, df, *_: staged.append(df) or df.write.parquet(f"{scratch}/staging/clean"))
+    incremental.merge_clean_batch(spark, spark.read.parquet(f"{scratch}/delivered"), country_frame(spark),
+                                  f"{scratch}/clean", f"{scratch}/staging")
+    assert staged[0].inputFiles() and not [f for f in staged[0].inputFiles() if "/delivered/" in f]
+
+
 def _deliver(spark, rows, source):
     feed_frame(spark, rows).write.mode("append").parquet(source)
 

@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import ALERT_MIN_CASES, FEED_COLUMNS, FEED_SCHEMA
+from ..config import ALERT_MIN_CASES, FEED_COLUMNS, FEED_SCHEMA, KEY
 from ..operators import peaks
 from ..plans import incremental
-from ..sources.feed import ingest_by_prefix
+from ..sources.feed import ingest_by_prefix, region_codes
 from ..sources.storage import CSV_WRITE
 
 ALERT_COLUMNS = ("location_key", "country_name", "year", "month", "cases", "deaths")
@@ -94,7 +94,11 @@ def start_clean_stream(stream: DataFrame, countries: DataFrame, root: str, check
                        min_cases: int = ALERT_MIN_CASES,
                        available_now: bool = True) -> StreamingQuery:
     """Maintain ``root/clean`` (and ``root/monthly``, ``root/alerts``) from
-    the stream, one merge per micro-batch."""
+    the stream, one merge per micro-batch.
+
+    Rows of other keys are dropped in the stream's own plan: what a merge does
+    with its micro-batch can't reach back into the scan.
+    """
     spark = stream.sparkSession
     clean_table = os.path.join(root, "clean")
     monthly_table = os.path.join(root, "monthly")
@@ -109,7 +113,8 @@ def start_clean_stream(stream: DataFrame, countries: DataFrame, root: str, check
         if alerts:
             emit_alerts(spark, monthly_table, alert_path, batch_id, touched, min_cases)
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    codes = region_codes(countries).select(F.col("country_code").alias(KEY))
+    writer = stream.join(codes, KEY, "left_semi").writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -145,6 +145,22 @@ def test_clean_stream_survives_restart(spark, scratch):
     assert final.subtract(alerted).count() == 0
 
 
+def test_clean_stream_merges_only_country_rows(spark, scratch, monkeypatch):
+    seen, merge = set(), incremental.merge_clean_batch
+
+    def recorded(spark, batch, *rest):
+        seen.update(r[0] for r in batch.select("location_key").distinct().collect())
+        return merge(spark, batch, *rest)
+
+    monkeypatch.setattr(incremental, "merge_clean_batch", recorded)
+    countries = country_frame(spark)
+    _deliver(spark, feed_rows() + [("2021-01-04", "AA_01", *[1] * 8), ("2021-01-04", None, *[1] * 8)], f"{scratch}/source")
+    feed_streams.start_clean_stream(
+        feed_streams.feed_stream(spark, f"{scratch}/source"), countries, scratch, f"{scratch}/checkpoint"
+    ).awaitTermination()
+    assert seen and seen <= {r["country_code"] for r in countries.where("in_region").collect()}
+
+
 def test_raw_stream_is_exactly_once(spark, scratch):
     rows = feed_rows()
     countries = country_frame(spark)

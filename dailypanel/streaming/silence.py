@@ -34,10 +34,12 @@ def report_days(feed: DataFrame, countries: DataFrame, locations: DataFrame,
                 first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
     """The days on which listed in-scope locations reported, as stretches of
     one day."""
-    day = valid_date(DATE)
-    reports = ingest_by_prefix(feed, countries).where(day.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
-    days = reports.select(KEY, day.alias("first_report")).distinct()
-    return days.join(locations.select(KEY).distinct(), KEY, "left_semi").withColumn("last_report", F.col("first_report"))
+    reports = ingest_by_prefix(feed, countries).select(KEY, valid_date(DATE).alias("first_report"))
+    # The period is tested on the aggregate, so that each row's day is parsed once.
+    days = reports.groupBy(KEY, "first_report").agg(F.max("first_report").alias("last_report")).where(
+        F.col("last_report").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    )
+    return days.join(locations.select(KEY).distinct(), KEY, "left_semi")
 
 
 def join_stretches(stretches: DataFrame, least_days: int = SILENT_DAYS) -> DataFrame:
@@ -94,7 +96,8 @@ def start_silence_alerts(stream: DataFrame, countries: DataFrame, locations: Dat
             os.path.join(root, "alerts", f"batch={batch_id}")
         )
 
-    writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    # Chosen here, as a micro-batch is scanned with all columns of the stream.
+    writer = stream.select(KEY, DATE).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

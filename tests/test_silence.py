@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from dailypanel.streaming import silence
 from dailypanel.streaming.feed_streams import feed_stream
 from dailypanel.streaming.silence import current_silences, start_silence_alerts
 
@@ -38,3 +39,14 @@ def test_each_silence_is_alerted_once(spark, scratch):
         for r in current_silences(spark, f"{scratch}/tables").collect()
     )
     assert found == [("AA", 1, START + dt.timedelta(61), 59), ("AA", 61, None, 39), ("BB", 60, START + dt.timedelta(100), 39)]
+
+
+def test_only_keys_and_days_are_scanned(spark, scratch, monkeypatch):
+    columns, report_days = [], silence.report_days
+    monkeypatch.setattr(silence, "report_days", lambda batch, *rest: columns.append(batch.columns) or report_days(batch, *rest))
+    feed_frame(spark, [(day(0).isoformat(), "AA", *[None] * 8)]).write.parquet(f"{scratch}/feed")
+    start_silence_alerts(
+        feed_stream(spark, f"{scratch}/feed"), country_frame(spark), location_frame(spark, ["AA"]),
+        f"{scratch}/tables", f"{scratch}/checkpoint",
+    ).awaitTermination()
+    assert columns == [["location_key", "date"]]

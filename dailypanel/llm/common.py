@@ -41,14 +41,25 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
 
-def map_columns(df: DataFrame, prepare: Callable[[], Callable], schema: str, rows: int = 1000) -> DataFrame:
+def _parts(batch: pa.RecordBatch, rows: int, most_bytes: int | None) -> Iterator[pa.RecordBatch]:
+    for first in range(0, batch.num_rows, rows):
+        part = batch.slice(first, rows)
+        if most_bytes and part.num_rows > 1 and part.nbytes > most_bytes:
+            yield from _parts(part, (part.num_rows + 1) // 2, most_bytes)
+        else:
+            yield part
+
+
+def map_columns(df: DataFrame, prepare: Callable[[], Callable], schema: str, rows: int = 1000,
+                most_bytes: int | None = None) -> DataFrame:
     """Run a Python function over ``df`` in Arrow batches.
 
     ``prepare`` runs once per task and returns the function, which takes the
     batch's columns as lists and returns the output columns as lists or
     arrays in the order of ``schema``. It may return more or fewer rows than
     it was given. It sees at most ``rows`` rows at a time, which bounds the
-    Python objects alive in a task.
+    Python objects alive in a task. Where it makes many objects of a long text,
+    ``most_bytes`` also bounds the rows' size, unless a single row exceeds it.
     """
     pickle_package_by_value()
     out = to_arrow_schema(T.StructType.fromDDL(schema))
@@ -56,8 +67,8 @@ def map_columns(df: DataFrame, prepare: Callable[[], Callable], schema: str, row
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = prepare()
         for batch in batches:
-            for first in range(0, batch.num_rows, rows):
-                columns = function(*(c.to_pylist() for c in batch.slice(first, rows).columns))
+            for part in _parts(batch, rows, most_bytes):
+                columns = function(*(c.to_pylist() for c in part.columns))
                 yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, out)], schema=out)
 
     return df.mapInArrow(run, schema)

@@ -27,6 +27,8 @@ from .sequence_hashes import sequence_hashes
 #: Lower-cases A to Z and turns what ends a piece of text into a byte that UTF-8 never uses.
 PIECES = bytes(b + 32 if 65 <= b <= 90 else 255 if chr(b) in ".,;:!?\n\v\f\r" else b for b in range(256))
 END = b"\xff"
+#: Text that a task cuts into windows at a time; they take many times its memory.
+WINDOWED_BYTES = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,7 +115,7 @@ def lead_windows(rows: DataFrame, longest: int, least: int, most_bits: int) -> D
 
     names = [f"w{k + 1}" for k in range(longest)]
     schema = ", ".join(["lang string", *(f"{name} string" for name in names), "times long"])
-    return map_columns(rows, windower, schema).groupBy("lang", *names).agg(F.sum("times").alias("times"))
+    return map_columns(rows, windower, schema, most_bytes=WINDOWED_BYTES).groupBy("lang", *names).agg(F.sum("times").alias("times"))
 
 
 def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, best: int = 2000, lang_col: str = "lang",

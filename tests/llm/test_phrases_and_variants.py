@@ -6,7 +6,8 @@ import random
 import re
 from collections import Counter
 
-from dailypanel.llm.phrase_mining import mine_phrases
+from dailypanel.llm.common import map_columns
+from dailypanel.llm.phrase_mining import WINDOWED_BYTES, mine_phrases
 from dailypanel.llm.spelling_variants import group_variants, word_frequencies
 
 from .texts import corpus, table
@@ -106,3 +107,12 @@ def test_variants_match_all_pairs(spark):
     got = [(r.word, r.n, r.n_near, r.form or "", r.form_n or 0, r.root) for r in group_variants(frame).collect()]
     assert sorted(got) == variants(counts, 5, 3) and sum(g[3] > "" for g in got) > 40
     assert group_variants(frame.limit(0)).collect() == []
+
+
+def test_long_texts_come_few_at_a_time(spark):
+    rows = spark.range(0, 64, 1, 1).selectExpr("repeat('word ', 20000) AS text")
+    sizes = map_columns(
+        rows, lambda: lambda texts: [[len(texts)], [sum(map(len, texts))]], "texts long, size long", most_bytes=WINDOWED_BYTES
+    ).collect()
+    assert sum(r["texts"] for r in sizes) == 64
+    assert max(r["size"] for r in sizes) <= WINDOWED_BYTES

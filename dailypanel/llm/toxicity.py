@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,38 +32,46 @@ def spans(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.repeat(first - count.cumsum() + count, count) + np.arange(count.sum())
 
 
+def places_of(vocabulary: pa.Array) -> dict[bytes, int]:
+    """Each term's place in the vocabulary."""
+    return {t: i for i, t in enumerate(vocabulary.to_pylist())}
+
+
 class ExampleIndex:
     """Exact nearest examples by cosine, from an inverted index in blocks.
 
     ``vectors`` are pairs of terms and weights, each of length 1. Every term
     lists the entries that have it, cut into runs of the same block of
     ``block`` entries, with the largest weight of each run. The blocks' upper
-    bounds rule out those that cannot hold one of the nearest ``k``.
+    bounds rule out those that cannot hold one of the nearest ``k``. ``order``
+    tells which vector each entry was. The vectors themselves are not kept:
+    the index goes to every task.
     """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], votes: np.ndarray, toxic: np.ndarray, names: list,
                  terms: int, k: int, block: int = 256):
         # Entries with the same heaviest term share blocks.
         order = sorted(range(len(vectors)), key=lambda i: (vectors[i][0][vectors[i][1].argmax()], -vectors[i][1].max()))
-        self.vectors = [vectors[i] for i in order]
-        self.votes, self.toxic, self.names = votes[order], toxic[order], [names[i] for i in order]
+        self.order, self.votes, self.toxic, self.names = order, votes[order], toxic[order], [names[i] for i in order]
         self.k, self.blocks, self.block = k, -(-len(vectors) // block), block
-        entry = np.repeat(np.arange(len(order), dtype=np.int32), [len(t) for t, _ in self.vectors])
-        term = np.concatenate([t for t, _ in self.vectors] or [np.zeros(0, int)])
+        entry = np.repeat(np.arange(len(order), dtype=np.int32), [len(vectors[i][0]) for i in order])
+        term = np.concatenate([vectors[i][0] for i in order] or [np.zeros(0, np.int32)])
         by_term = np.lexsort((entry, term))
         self.entry = entry[by_term]
-        self.value = np.concatenate([w for _, w in self.vectors] or [np.zeros(0)])[by_term]
-        run = term[by_term] * self.blocks + self.entry // block
-        runs, self.start, self.count = np.unique(run, return_index=True, return_counts=True)
-        self.run_block = runs % max(self.blocks, 1)
-        self.largest = np.maximum.reduceat(self.value, self.start) if len(runs) else np.zeros(0)
+        self.value = np.concatenate([vectors[i][1] for i in order] or [np.zeros(0)])[by_term]
+        run = term[by_term].astype(np.int64) * self.blocks + self.entry // block
+        first = np.flatnonzero(np.diff(run, prepend=-1))
+        runs = run[first]
+        self.start = np.append(first, len(run)).astype(np.int32)
+        self.run_block = (runs % max(self.blocks, 1)).astype(np.int32)
+        self.largest = np.maximum.reduceat(self.value, first) if len(runs) else np.zeros(0)
         self.first_run = np.searchsorted(runs, np.arange(terms + 1) * self.blocks)
 
     def _cosines(self, runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What the given runs add to each entry's cosine."""
-        count = self.count[runs]
+        count = self.start[runs + 1] - self.start[runs]
         at = spans(self.start[runs], count)
-        return np.bincount(self.entry[at], self.value[at] * np.repeat(weights, count), len(self.vectors))
+        return np.bincount(self.entry[at], self.value[at] * np.repeat(weights, count), len(self.names))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar entries (index, cosine); ties go to the
@@ -72,7 +83,7 @@ class ExampleIndex:
         few = 1 + 2 * self.k // self.block
         wanted = np.zeros(self.blocks, bool)
         wanted[np.argsort(-bounds, kind="stable")[:few]] = True
-        cosines = np.zeros(len(self.vectors))
+        cosines = np.zeros(len(self.names))
         for _ in range(2):
             some = wanted[block]
             cosines += self._cosines(runs[some], weights[some])
@@ -92,13 +103,13 @@ class ToxicityModel:
     """Examples, their index and the calibration of their votes.
 
     ``weights`` belong to the terms of ``vocabulary``; ``examples`` are pairs of
-    places in it and the terms' counts.
+    places in it and the terms' counts. Terms are looked up in the tasks, which
+    make Python objects of them; the model is fitted and sent without.
     """
 
-    def __init__(self, vocabulary: list[bytes], weights: np.ndarray, examples: list[tuple[np.ndarray, np.ndarray]],
+    def __init__(self, vocabulary: pa.Array, weights: np.ndarray, examples: list[tuple[np.ndarray, np.ndarray]],
                  toxic: np.ndarray, ids: list, k: int = 16):
-        self.places = {t: i for i, t in enumerate(vocabulary)}
-        self.weights = weights
+        self.vocabulary, self.weights = vocabulary, weights
         self.share = (toxic.sum() + 0.5) / (len(toxic) + 1)
         bare = np.array([not len(t) for t, _ in examples], bool)
         # With nothing to compare, a text gets the share of toxic ones among its like.
@@ -108,12 +119,17 @@ class ToxicityModel:
         for i in np.flatnonzero(~bare).tolist():
             entries.setdefault(examples[i][0].tobytes() + examples[i][1].tobytes(), []).append(i)
         groups = list(entries.values())
+        vectors = [self._unit(*examples[g[0]]) for g in groups]
         self.index = ExampleIndex(
-            [self._unit(*examples[g[0]]) for g in groups], np.array([len(g) for g in groups], float),
+            vectors, np.array([len(g) for g in groups], float),
             np.array([toxic[g].sum() for g in groups], float), [ids[g[0]] for g in groups], len(vocabulary), k,
         )
         self.slope, self.offset = 1.0, 0.0
-        self._calibrate()
+        self._calibrate(vectors)
+
+    @cached_property
+    def places(self) -> dict[bytes, int]:
+        return places_of(self.vocabulary)
 
     def _unit(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = (np.log(counts) + 1) * self.weights[places]
@@ -127,12 +143,12 @@ class ToxicityModel:
         share = (toxic + self.share) / (all_ + 1)
         return math.log(share / (1 - share))
 
-    def _calibrate(self) -> None:
+    def _calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Fit score = sigmoid(slope * vote + offset) on the examples, each
         judged without its own vote."""
         x, y, n = [], [], []
-        for i, vector in enumerate(self.index.vectors):
-            at, cosine = self.index.nearest(*vector, without=i)
+        for i, vector in enumerate(self.index.order):
+            at, cosine = self.index.nearest(*vectors[vector], without=i)
             votes, toxic = self.index.votes[i], self.index.toxic[i]
             for label, count in ((1, toxic), (0, votes - toxic)):
                 if count:
@@ -214,19 +230,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", s
     common = F.col("documents") > most_share * total["documents"]
     words = (
         terms.where(F.length("term") > 0).select("term", "documents", telling.alias("telling"), common.alias("common"))
-        .where(F.col("telling") | (F.col("documents") >= least_documents) & ~F.col("common")).orderBy("term").toPandas()
+        .where(F.col("telling") | (F.col("documents") >= least_documents) & ~F.col("common")).orderBy("term").toArrow()
     )
-    idf = np.log((1 + total["documents"]) / (1 + words["documents"].to_numpy(float))) + 1
-    vocabulary = [bytes(t) for t in words["term"]]
-    weights = idf * np.where(words["telling"].to_numpy(bool), 1.0, OTHER_WORDS)
+    idf = np.log((1 + total["documents"]) / (1 + words["documents"].to_numpy().astype(float))) + 1
+    vocabulary = words["term"].combine_chunks()
+    weights = idf * np.where(words["telling"].to_numpy(), 1.0, OTHER_WORDS)
     return ToxicityModel(vocabulary, weights, *_examples(docs.join(chosen, "doc_id"), vocabulary))
 
 
-def _examples(labelled: DataFrame, vocabulary: list[bytes]) -> tuple[list, np.ndarray, list]:
+def _examples(labelled: DataFrame, vocabulary: pa.Array) -> tuple[list, np.ndarray, list]:
     """Term places and counts, labels and ids of the examples, by id."""
 
     def counter():
-        places = {t: i for i, t in enumerate(vocabulary)}
+        places = places_of(vocabulary)
 
         def columns(ids: list, texts: list, labels: list) -> list:
             known = [sorted((places[t], n) for t, n in Counter(plain_words(x)).items() if t in places) for x in texts]
@@ -235,11 +251,14 @@ def _examples(labelled: DataFrame, vocabulary: list[bytes]) -> tuple[list, np.nd
         return columns
 
     id_type = labelled.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, label int, places array<long>, counts array<long>"
-    found = map_columns(labelled.select("doc_id", "text", "label"), counter, schema).toPandas()
-    found = found.assign(size=found["places"].map(len)).sort_values(["doc_id", "size"], kind="stable")
-    vectors = [(np.array(p, np.int64), np.array(c, np.int64)) for p, c in zip(found["places"], found["counts"])]
-    return vectors, found["label"].to_numpy(float), found["doc_id"].tolist()
+    schema = f"doc_id {id_type}, label int, places array<int>, counts array<int>"
+    found = map_columns(labelled.select("doc_id", "text", "label"), counter, schema).toArrow()
+    found = found.append_column("size", pc.list_value_length(found["places"]))
+    found = found.take(pc.sort_indices(found, [("doc_id", "ascending"), ("size", "ascending")])).combine_chunks()
+    ends = found["size"].to_numpy().cumsum()
+    # Each example has its slice of the numbers of all.
+    places, counts = (np.split(pc.list_flatten(found[c]).to_numpy(), ends)[:-1] for c in ("places", "counts"))
+    return list(zip(places, counts)), found["label"].to_numpy().astype(float), found["doc_id"].to_pylist()
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",

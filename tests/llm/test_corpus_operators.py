@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import dailypanel.llm.near_duplicates as near_duplicates_module
@@ -26,7 +28,7 @@ from dailypanel.llm.token_coder import decode_ids, encode_ids
 from dailypanel.llm.token_counts import count_tokens
 from dailypanel.llm.token_files import read_token_file, write_token_file
 from dailypanel.llm.tokenizing import default_tokenizer
-from dailypanel.llm.toxicity import ExampleIndex, score_toxicity
+from dailypanel.llm.toxicity import ExampleIndex, ToxicityModel, score_toxicity
 
 from .texts import corpus, prose, table
 
@@ -295,6 +297,15 @@ def test_nearest_examples_match_a_full_search():
         assert vectors[[index.names[i] for i in at]] @ query == pytest.approx(cosine)
 
 
+def test_a_model_takes_few_bytes_per_word_of_its_examples():
+    rng = np.random.default_rng(5)
+    examples = [(np.sort(rng.choice(20_000, 100, replace=False)), np.ones(100, int)) for _ in range(1_000)]
+    terms = pa.array([b"term %d" % i for i in range(20_000)])
+    model = ToxicityModel(terms, np.ones(20_000), examples, np.arange(1_000) % 2.0, list(range(1_000)))
+    assert len(pickle.dumps(model)) < 36 * 100 * 1_000
+    assert pickle.loads(pickle.dumps(model)).score("Term 7 term 8")[1] == model.score("Term 7 term 8")[1]
+
+
 def test_toxic_texts_are_told_apart(spark):
     # "fool" and "oaf" are the insults of this made-up corpus.
     rng = random.Random(6)

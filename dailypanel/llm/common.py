@@ -51,7 +51,7 @@ def _parts(batch: pa.RecordBatch, rows: int, most_bytes: int | None) -> Iterator
 
 
 def map_columns(df: DataFrame, prepare: Callable[[], Callable], schema: str, rows: int = 1000,
-                most_bytes: int | None = None) -> DataFrame:
+                most_bytes: int | None = None, as_lists: bool = True) -> DataFrame:
     """Run a Python function over ``df`` in Arrow batches.
 
     ``prepare`` runs once per task and returns the function, which takes the
@@ -60,6 +60,7 @@ def map_columns(df: DataFrame, prepare: Callable[[], Callable], schema: str, row
     it was given. It sees at most ``rows`` rows at a time, which bounds the
     Python objects alive in a task. Where it makes many objects of a long text,
     ``most_bytes`` also bounds the rows' size, unless a single row exceeds it.
+    Without ``as_lists`` it takes the columns as Arrow arrays.
     """
     pickle_package_by_value()
     out = to_arrow_schema(T.StructType.fromDDL(schema))
@@ -68,7 +69,7 @@ def map_columns(df: DataFrame, prepare: Callable[[], Callable], schema: str, row
         function = prepare()
         for batch in batches:
             for part in _parts(batch, rows, most_bytes):
-                columns = function(*(c.to_pylist() for c in part.columns))
+                columns = function(*(c.to_pylist() if as_lists else c for c in part.columns))
                 yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, out)], schema=out)
 
     return df.mapInArrow(run, schema)

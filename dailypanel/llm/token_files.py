@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,42 +20,50 @@ from .common import map_columns, shared_path
 from .token_coder import decode_ids, encode_ids
 from .tokenizing import RunEncoder, default_tokenizer
 
-#: A block closes with the document that brings it to so many ids.
-BLOCK_IDS = 1 << 18
-#: Distinct runs whose ids a task remembers; beyond it starts anew.
-REMEMBERED = 200_000
+#: About so many ids make a block; it ends with a document.
+BLOCK_IDS = 1 << 20
+#: Texts are encoded in parts of this size, which bounds a task's memory.
+PART_BYTES = 8 << 20
+#: Distinct runs whose ids a task remembers; beyond it keeps those of the last part.
+REMEMBERED = 400_000
 
 
 def _writer(tokenizer: str, end_id: int):
     def prepare():
         encoder, known, end = RunEncoder(tokenizer), {}, np.array([end_id], "<u4").tobytes()
-        shard, state = TaskContext.get().partitionId(), {"start": 0}
-
-        def columns(ids: list, texts: list) -> list:
-            out, names, coded, size = [], [], [], 0
-
-            def close() -> None:
-                nonlocal names, coded, size
-                if names:
-                    lengths = [len(c) // 4 for c in coded]
-                    out.append((shard, state["start"], names, lengths, encode_ids(np.frombuffer(b"".join(coded), "<u4"))))
-                    state["start"] += sum(lengths)
-                names, coded, size = [], [], 0
-
-            # Texts are looked at in groups, so that new runs are encoded together.
-            for first in range(0, len(texts), 500):
-                runs = [encoder.runs(t) for t in texts[first : first + 500]]
-                if len(known) > REMEMBERED:
-                    known.clear()
-                known.update(encoder.encode(set().union(*runs).difference(known)))
-                for doc_id, own in zip(ids[first : first + 500], runs):
-                    names.append(doc_id)
-                    coded.append(b"".join(map(known.__getitem__, own)) + end)
-                    size += len(coded[-1]) // 4
-                    if size >= BLOCK_IDS:
-                        close()
-            close()
-            return list(zip(*out)) if out else [[]] * 5
+        shard, start = TaskContext.get().partitionId(), 0
+
+        def token_ids(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+            """The ids of all texts, one after another, and where each text's end."""
+            nonlocal known
+            runs, before = encoder.runs_of_all(texts)
+            runs = runs.dictionary_encode()
+            distinct = runs.dictionary.to_numpy(zero_copy_only=False).tolist()
+            known.update(encoder.encode([r for r in distinct if r not in known]))
+            coded = [known[r] for r in distinct]
+            if len(known) > REMEMBERED:
+                known = dict(zip(distinct, coded))
+            coded.append(end)
+            sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+            order = np.insert(runs.indices.to_numpy(), before[1:], len(distinct))  # the end id follows each text
+            own = sizes[order]
+            ends = own.cumsum()
+            places = np.repeat(sizes.cumsum()[order] - ends, own) + np.arange(ends[-1])
+            return np.frombuffer(b"".join(coded), "<u4")[places], ends[before[1:] + np.arange(len(texts))]
+
+        def columns(doc_ids: pa.Array, texts: pa.StringArray) -> list:
+            nonlocal start
+            ids, ends = token_ids(texts)
+            names, lengths = doc_ids.to_pylist(), np.diff(ends, prepend=0)
+            blocks = max(1, round(len(ids) / BLOCK_IDS))
+            last = np.unique(ends.searchsorted(np.arange(1, blocks + 1) * len(ids) // blocks)) + 1
+            out, first, at = [], 0, 0
+            for after in last.tolist():
+                to = int(ends[after - 1])
+                out.append((shard, start + at, names[first:after], lengths[first:after], encode_ids(ids[at:to])))
+                first, at = after, to
+            start += len(ids)
+            return list(zip(*out))
 
         return columns
 
@@ -74,7 +83,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0
     ordered = rows.repartitionByRange(shards, "doc_id", "key").sortWithinPartitions("doc_id", "key").select("doc_id", "text")
     id_type = rows.schema["doc_id"].dataType.simpleString()
     schema = f"shard int, start long, doc_ids array<{id_type}>, lengths array<long>, ids binary"
-    map_columns(ordered, _writer(tokenizer, end_id), schema, rows=2000).write.parquet(path)
+    map_columns(ordered, _writer(tokenizer, end_id), schema, 10_000, PART_BYTES, as_lists=False).write.parquet(path)
 
 
 def _reader(with_ids: bool):

@@ -27,7 +27,7 @@ from dailypanel.llm.text_statistics import COUNTS, measure
 from dailypanel.llm.token_coder import decode_ids, encode_ids
 from dailypanel.llm.token_counts import count_tokens
 from dailypanel.llm.token_files import read_token_file, write_token_file
-from dailypanel.llm.tokenizing import default_tokenizer
+from dailypanel.llm.tokenizing import RunEncoder, default_tokenizer
 from dailypanel.llm.toxicity import ExampleIndex, ToxicityModel, score_toxicity
 
 from .texts import corpus, prose, table
@@ -152,6 +152,31 @@ def test_token_files_give_back_the_ids(spark, docs, rows, scratch):
     assert [r["doc_id"] for r in got if r["doc_id"] is not None] == sorted(i for i, _ in rows if i is not None)
 
 
+def test_runs_of_many_texts_give_the_library_ids():
+    # Made-up texts that mix white space, marks and letters in every order.
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000aB.,1_é×²日🙂й\u0301\x7f", " ", "  ", "word", "'s", "'re", ",!", "23", "<|endoftext|>"]
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(4000)] + [None, " \tfirst", "  two", "end \n"]
+    encoder = RunEncoder(default_tokenizer())
+    runs, before = encoder.runs_of_all(pa.array(["cut off ", *texts, " x"]).slice(1, len(texts)))
+    runs = runs.to_pylist()
+    known = encoder.encode(set(runs))
+    got = [b"".join(known[r] for r in runs[a:b]) for a, b in zip(before, before[1:])]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == library_ids(enumerate(texts))
+
+
+def test_words_are_encoded_once_whatever_follows_them():
+    runs, _ = RunEncoder(default_tokenizer()).runs_of_all(pa.array(["one two, two. two\none two;", "two two2"]))
+    assert set(runs.to_pylist()) == {"one", " two", "two", ",", ".", "\n", ";", "2"}
+
+
+def test_coder_stays_near_the_entropy_of_unrelated_ids():
+    shares = 1 / np.arange(1, 5001)
+    ids = np.random.default_rng(2).choice(5000, 200_000, p=shares / shares.sum())
+    seen = np.bincount(ids)[np.unique(ids)] / len(ids)
+    assert 8 * len(encode_ids(ids)) < 1.08 * len(ids) * -(seen * np.log2(seen)).sum()
+
+
 @pytest.mark.parametrize("n, top", [(0, 1), (1, 1), (7, 3), (3000, 2**32), (40_000, 50), (70_000, 60_000)])
 def test_coder_round_trip_and_checksum(n, top):
     ids = np.random.default_rng(n).integers(0, top, n)
